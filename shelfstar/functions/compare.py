@@ -24,5 +24,5 @@ def differs(left: Column, right: Column) -> Column:
 def as_text(value: Column, type_name: str) -> Column:
     """A value as audit text: decimals with two places, integers in plain digits."""
     if type_name.startswith("decimal"):
-        return F.format_string("%.2f", value.cast("decimal(38,2)"))
+        return value.cast("decimal(38,2)").cast("string")
     return value.cast("string")

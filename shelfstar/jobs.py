@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfstar.operators import checks, merge
+from shelfstar.operators import checks, merge, quality, reports, sketches
 from shelfstar.plans import loads
 from shelfstar.schemas import PRODUCTS, SALES, USERS
 from shelfstar.session import DEFAULT_RUN_ID, DEFAULT_RUN_TS, configure, read_table
@@ -114,3 +114,146 @@ def fact_key_audit(spark, source_dir):
     audit = checks.fact_key_audit(fact)
     checks.require_healthy_fact(audit)
     return audit
+
+
+# -- audits of a load ---------------------------------------------------------
+
+
+
+def _staged(spark, source_dir, entity):
+    return merge.stage_projection(_t(spark, source_dir, entity.staging_table), entity)
+
+
+def dimension_change_summary(spark, source_dir):
+    """Inserted, changed, unchanged, untouched and quarantined keys per dimension."""
+    return quality.dimension_change_summary(
+        _staged(spark, source_dir, PRODUCTS), _t(spark, source_dir, "dim_products"), PRODUCTS
+    ).unionByName(
+        quality.dimension_change_summary(
+            _staged(spark, source_dir, USERS), _t(spark, source_dir, "dim_users"), USERS
+        )
+    )
+
+
+def dimension_changes(spark, source_dir):
+    """Old and new text of every product attribute an upsert changes."""
+    return quality.dimension_changes(
+        _staged(spark, source_dir, PRODUCTS), _t(spark, source_dir, "dim_products"), PRODUCTS
+    )
+
+
+def ignored_fact_corrections(spark, source_dir):
+    """Staged lines for stored keys with other values, which the load ignores."""
+    return quality.ignored_fact_corrections(
+        _staged(spark, source_dir, SALES),
+        _t(spark, source_dir, "dim_products"),
+        _t(spark, source_dir, "fact_sales"),
+    )
+
+
+def price_fill_audit(spark, source_dir):
+    """Prices filled, totals derived and values still missing, per source system."""
+    return quality.price_fill_audit(_staged(spark, source_dir, SALES), _t(spark, source_dir, "dim_products"))
+
+
+def inconsistent_totals(spark, source_dir):
+    """Kept lines whose supplied total is not quantity x unit price."""
+    return quality.inconsistent_totals(_staged(spark, source_dir, SALES), _t(spark, source_dir, "dim_products"))
+
+
+def orphan_sale_products(spark, source_dir):
+    """Products that staged sales reference but no product table holds."""
+    return quality.orphan_sale_products(
+        _staged(spark, source_dir, SALES),
+        _staged(spark, source_dir, PRODUCTS),
+        _t(spark, source_dir, "dim_products"),
+    )
+
+
+def orphan_sale_customers(spark, source_dir):
+    """Customers that staged sales reference but no user table holds."""
+    return quality.orphan_sale_customers(
+        _staged(spark, source_dir, SALES),
+        _staged(spark, source_dir, USERS),
+        _t(spark, source_dir, "dim_users"),
+    )
+
+
+def redelivery_report(spark, source_dir):
+    """Sale-line keys staged more than once, with versions and sources."""
+    return quality.redelivery_report(_staged(spark, source_dir, SALES))
+
+
+def sales_load_reconciliation(spark, source_dir):
+    """Staged lines accounted for: quarantined, collapsed, stored, inserted."""
+    return quality.sales_load_reconciliation(_staged(spark, source_dir, SALES), _t(spark, source_dir, "fact_sales"))
+
+
+def late_arriving_sales(spark, source_dir):
+    """Latest staged lines loaded more than 30 days after their sale date."""
+    return quality.late_arriving_sales(_staged(spark, source_dir, SALES), 30)
+
+
+def column_null_profile(spark, source_dir):
+    """Rows, NULLs and distinct values of every staged column."""
+    out = None
+    for entity in (PRODUCTS, USERS, SALES):
+        part = quality.column_null_profile(_staged(spark, source_dir, entity), entity.staging_table)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def staged_rows_summary(spark, source_dir):
+    """Rows, NULL keys, repeated keys, exact repeats and undated rows per source."""
+    out = None
+    for entity in (PRODUCTS, USERS, SALES):
+        part = quality.staged_rows_summary(_staged(spark, source_dir, entity), entity)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# -- star-schema reports ------------------------------------------------------
+def daily_revenue_by_category(spark, source_dir):
+    """Lines, quantity and revenue per sale date and product category."""
+    return reports.daily_revenue_by_category(_t(spark, source_dir, "fact_sales"), _t(spark, source_dir, "dim_products"))
+
+
+def top_products_by_revenue(spark, source_dir):
+    """The ten products with the highest stored revenue."""
+    return reports.top_products_by_revenue(_t(spark, source_dir, "fact_sales"), _t(spark, source_dir, "dim_products"))
+
+
+def store_daily_sales(spark, source_dir):
+    """Sales, lines, customers and revenue per store and day."""
+    return reports.store_daily_sales(_t(spark, source_dir, "fact_sales"))
+
+
+def customer_purchase_summary(spark, source_dir):
+    """Sales, lines, revenue and purchase dates per customer, with country."""
+    return reports.customer_purchase_summary(_t(spark, source_dir, "fact_sales"), _t(spark, source_dir, "dim_users"))
+
+
+def monthly_sales_by_country(spark, source_dir):
+    """Customers, lines and revenue per month and customer country."""
+    return reports.monthly_sales_by_country(_t(spark, source_dir, "fact_sales"), _t(spark, source_dir, "dim_users"))
+
+
+# -- estimates ----------------------------------------------------------------
+def approx_distinct_customers_per_store(spark, source_dir):
+    """Estimated distinct customers per store (within 5%)."""
+    return sketches.approx_distinct_customers_per_store(_t(spark, source_dir, "fact_sales"))
+
+
+def approx_line_total_quantiles(spark, source_dir):
+    """Median, 90th and 99th percentile of stored line totals (1% rank error)."""
+    return sketches.approx_line_total_quantiles(_t(spark, source_dir, "fact_sales"))
+
+
+def approx_new_fact_keys(spark, source_dir):
+    """Estimated distinct staged keys and new keys (within 2%)."""
+    return sketches.approx_new_fact_keys(_staged(spark, source_dir, SALES), _t(spark, source_dir, "fact_sales"))
+
+
+def heavy_hitter_products(spark, source_dir):
+    """Products holding a large share of staged sale lines."""
+    return sketches.heavy_hitter_products(_staged(spark, source_dir, SALES))
