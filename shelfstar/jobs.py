@@ -9,12 +9,18 @@ they read back from the written tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfstar.functions import headers
 
 from shelfstar.operators import checks, merge, quality, reports, sketches
-from shelfstar.plans import loads
+from shelfstar.operators import objects as quality_objects
+from shelfstar.plans import conform, landing, loads, staging
 from shelfstar.schemas import PRODUCTS, SALES, USERS
-from shelfstar.session import DEFAULT_RUN_ID, DEFAULT_RUN_TS, configure, read_table
+from shelfstar.session import DEFAULT_RUN_ID, DEFAULT_RUN_TS, configure, materialize, read_table
 from shelfstar.sinks.warehouse import Warehouse
+from shelfstar.sources import json_docs
+from shelfstar.sources.csv_text import with_parsed_csv
 
 
 def _t(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -257,3 +263,197 @@ def approx_new_fact_keys(spark, source_dir):
 def heavy_hitter_products(spark, source_dir):
     """Products holding a large share of staged sale lines."""
     return sketches.heavy_hitter_products(_staged(spark, source_dir, SALES))
+
+
+# -- landing ------------------------------------------------------------------
+def _objects(spark, source_dir, kinds=(landing.OBJECT, landing.ENDPOINT)):
+    raw = _t(spark, source_dir, "raw_objects")
+    manifest = _t(spark, source_dir, "source_manifest")
+    return materialize(landing.classify(landing.fetched_objects(raw, manifest, kinds)))
+
+
+def _csv_objects(spark, source_dir):
+    raw = _t(spark, source_dir, "raw_objects")
+    return raw.filter(F.col("http_status").between(200, 299) & F.col("location").endswith(".csv"))
+
+
+def normalize_headers(spark, source_dir):
+    """Every header name of fetched CSV bodies and its landing form."""
+    parsed = with_parsed_csv(_csv_objects(spark, source_dir), "body", "_p")
+    return parsed.select("object_id", F.posexplode("_p_header").alias("_pos", "header")).select(
+        "object_id",
+        (F.col("_pos") + 1).cast("int").alias("position"),
+        "header",
+        headers.normalize_header(F.col("header")).alias("normalized"),
+    )
+
+
+def csv_source(spark, source_dir):
+    """Every field of every record of fetched CSV bodies, tokens as NULL."""
+    parsed = with_parsed_csv(_csv_objects(spark, source_dir), "body", "_p")
+    records = parsed.filter("_p_ok").select(
+        "object_id", F.col("_p_header").alias("_h"), F.posexplode("_p_records").alias("_i", "_r")
+    )
+    return records.select(
+        "object_id",
+        (F.col("_i") + 1).cast("bigint").alias("record_no"),
+        "_r",
+        F.posexplode("_h").alias("_j", "column_name"),
+    ).select(
+        "object_id",
+        "record_no",
+        "column_name",
+        F.try_element_at("_r", (F.col("_j") + 1).cast("int")).alias("value"),
+    )
+
+
+def json_document_source(spark, source_dir):
+    """Every fetched JSON body that is exactly one JSON value, parsed."""
+    raw = _t(spark, source_dir, "raw_objects")
+    wanted = F.col("http_status").between(200, 299) & (
+        F.col("location").endswith(".json") | F.col("source_name").isin("products_api", "users_api")
+    )
+    docs = raw.filter(wanted).select("object_id", "body", json_docs.parse_document(F.col("body")).alias("doc"))
+    return docs.filter(F.col("doc").isNotNull()).select(
+        "object_id", json_docs.json_type(F.col("body")).alias("json_type"), "doc"
+    )
+
+
+def extract_report(spark, source_dir):
+    """Land or reject every fetched object without writing (the classification)."""
+    return landing.extract_report(_objects(spark, source_dir))
+
+
+def _refresh(spark, source_dir, kinds):
+    wh = Warehouse.fresh(configure(spark), "extract")
+    raw = _t(spark, source_dir, "raw_objects")
+    manifest = _t(spark, source_dir, "source_manifest")
+    return wh, landing.refresh_landing(wh, raw, manifest, kinds, DEFAULT_RUN_ID)
+
+
+def extract_all(spark, source_dir):
+    """Refresh every landing table; one status row per fetched object."""
+    return _refresh(spark, source_dir, (landing.OBJECT, landing.ENDPOINT))[1].report
+
+
+def extract_objects(spark, source_dir):
+    """Refresh only the landing tables fed by bucket objects."""
+    return _refresh(spark, source_dir, (landing.OBJECT,))[1].report
+
+
+def extract_endpoints(spark, source_dir):
+    """Refresh only the landing tables fed by REST endpoints."""
+    return _refresh(spark, source_dir, (landing.ENDPOINT,))[1].report
+
+
+def load_row_counts(spark, source_dir):
+    """Objects landed and rejected, and rows written, per landing table."""
+    wh, result = _refresh(spark, source_dir, (landing.OBJECT, landing.ENDPOINT))
+    return landing.load_row_counts(wh, result)
+
+
+def quarantined_objects(spark, source_dir):
+    """Rejected objects with reason and a body excerpt."""
+    return landing.quarantine_rows(_objects(spark, source_dir))
+
+
+def refetched_objects(spark, source_dir):
+    """Locations fetched more than once and whether the body changed."""
+    return quality_objects.refetched_objects(_t(spark, source_dir, "raw_objects"))
+
+
+def reject_unknown_formats(spark, source_dir):
+    """Enabled object sources with keys in no supported format."""
+    return landing.reject_unknown_formats(
+        _t(spark, source_dir, "raw_objects"), _t(spark, source_dir, "source_manifest")
+    )
+
+
+def land_json(spark, source_dir):
+    """One raw landing row per landed JSON document."""
+    return landing.json_landing_rows(_objects(spark, source_dir))
+
+
+def _land_csv(spark, source_dir, source_name, entity):
+    classified = _objects(spark, source_dir).filter(F.col("source_name") == source_name)
+    return landing.csv_landing_rows(classified, entity)
+
+
+def land_csv(spark, source_dir):
+    """Typed landing rows of the customer CSV files."""
+    return _land_csv(spark, source_dir, "customers_csv", USERS)
+
+
+def land_sales_csv(spark, source_dir):
+    """Typed landing rows of the sales CSV files."""
+    return _land_csv(spark, source_dir, "sales_csv", SALES)
+
+
+def land_products_csv(spark, source_dir):
+    """Typed landing rows of the product CSV files."""
+    return _land_csv(spark, source_dir, "products_csv", PRODUCTS)
+
+
+def _json_table(spark, source_dir, table):
+    return landing.json_landing_rows(_objects(spark, source_dir), table)
+
+
+def json_flatten_products(spark, source_dir):
+    """Product rows of the landed product documents."""
+    docs = _json_table(spark, source_dir, "lnd_products_json").unionByName(
+        _json_table(spark, source_dir, "lnd_products_api")
+    )
+    return staging.flatten_products(docs).drop("loaded_at")
+
+
+def json_flatten_users(spark, source_dir):
+    """User rows of the landed user pages."""
+    return staging.flatten_users(_json_table(spark, source_dir, "lnd_users_api")).drop("loaded_at")
+
+
+def json_flatten_sales(spark, source_dir):
+    """Sale-line rows of the landed sales documents."""
+    return staging.flatten_sales(_json_table(spark, source_dir, "lnd_sales_json")).drop("loaded_at")
+
+
+def stage_products(spark, source_dir):
+    """Staged products from the product CSV, JSON and API landing tables."""
+    classified = _objects(spark, source_dir)
+    return staging.stage_products(
+        landing.csv_landing_rows(classified, PRODUCTS, "lnd_products_csv"),
+        landing.json_landing_rows(classified, "lnd_products_json"),
+        landing.json_landing_rows(classified, "lnd_products_api"),
+    )
+
+
+def stage_users(spark, source_dir):
+    """Staged users from the customer CSV and users API landing tables."""
+    classified = _objects(spark, source_dir)
+    return staging.stage_users(
+        landing.csv_landing_rows(classified, USERS, "lnd_customers_csv"),
+        landing.json_landing_rows(classified, "lnd_users_api"),
+    )
+
+
+def stage_sales(spark, source_dir):
+    """Staged sale lines from the sales CSV and JSON landing tables."""
+    classified = _objects(spark, source_dir)
+    return staging.stage_sales(
+        landing.csv_landing_rows(classified, SALES, "lnd_sales_csv"),
+        landing.json_landing_rows(classified, "lnd_sales_json"),
+    )
+
+
+def conform_to_table(spark, source_dir):
+    """For each CSV object and landing column, the header position feeding it."""
+    return conform.conform_to_table(_objects(spark, source_dir, (landing.OBJECT,)))
+
+
+def schema_drift_report(spark, source_dir):
+    """Kept, skipped and absent columns of each CSV object, with non-NULL counts."""
+    return conform.schema_drift_report(_objects(spark, source_dir, (landing.OBJECT,)))
+
+
+def coerce_types(spark, source_dir):
+    """Per CSV object and kept column: values that fail to convert."""
+    return conform.coerce_types(_objects(spark, source_dir, (landing.OBJECT,)))

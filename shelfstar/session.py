@@ -70,3 +70,14 @@ def configure(spark: SparkSession) -> SparkSession:
     # Run ids name partition folders; keep them text even when they look like dates.
     spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     return spark
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's reliable checkpoint folder and read it back.
+
+    Used after wide per-row projections (the object classification): filters
+    on the result then start from stored columns instead of being pushed down
+    and re-expanded into the projection's expressions.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
