@@ -166,7 +166,11 @@ def classify(objects: DataFrame) -> DataFrame:
     """Add format, status, reason, rows and the parsed payload to every object.
 
     ``doc`` holds a JSON document, ``csv_<entity>`` the typed CSV records.
+    Repeated keys in a JSON object keep their last value, which needs the
+    session setting ``spark.sql.variant.allowDuplicateKeys``; it is switched on
+    here.
     """
+    objects.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fmt = object_format(F.col("kind"), F.col("location"))
     http_ok = F.col("http_status").between(200, 299)
     staged = objects.withColumn("format", fmt).withColumn("_http_ok", http_ok)
