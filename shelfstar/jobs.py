@@ -8,6 +8,8 @@ they read back from the written tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from shelfstar.functions import headers
 
 from shelfstar.operators import checks, merge, quality, reports, sketches
 from shelfstar.operators import objects as quality_objects
-from shelfstar.plans import conform, landing, loads, staging
+from shelfstar.plans import archive, conform, daily, landing, loads, staging
 from shelfstar.schemas import PRODUCTS, SALES, USERS
 from shelfstar.session import DEFAULT_RUN_ID, DEFAULT_RUN_TS, configure, materialize, read_table
 from shelfstar.sinks.warehouse import Warehouse
@@ -457,3 +459,52 @@ def schema_drift_report(spark, source_dir):
 def coerce_types(spark, source_dir):
     """Per CSV object and kept column: values that fail to convert."""
     return conform.coerce_types(_objects(spark, source_dir, (landing.OBJECT,)))
+
+
+# -- archives and whole runs ---------------------------------------------------
+def archive_snapshot(spark, source_dir):
+    """lnd_sales_csv archived as run r1, then r2 twice (a retry): each row twice."""
+    wh, _ = _refresh(spark, source_dir, (landing.OBJECT,))
+    archive.archive_snapshot(wh, "lnd_sales_csv", "r1", dt.datetime(2024, 7, 1))
+    archive.archive_snapshot(wh, "lnd_sales_csv", "r2", dt.datetime(2024, 7, 2))
+    archive.archive_snapshot(wh, "lnd_sales_csv", "r2", dt.datetime(2024, 7, 2))
+    return wh.read_partitioned(archive.archive_name("lnd_sales_csv"))
+
+
+def archive_all(spark, source_dir):
+    """Archive every landing table of the manifest after a refresh."""
+    wh, _ = _refresh(spark, source_dir, (landing.OBJECT, landing.ENDPOINT))
+    sources = landing.read_manifest(_t(spark, source_dir, "source_manifest"))
+    done = archive.archive_all(wh, sources, DEFAULT_RUN_ID, DEFAULT_RUN_TS)
+    return archive.outcomes_frame(wh, done)
+
+
+def _daily_warehouse(spark, source_dir, purpose):
+    wh = Warehouse.fresh(configure(spark), purpose)
+    daily.seed_targets(
+        wh,
+        _t(spark, source_dir, "dim_products"),
+        _t(spark, source_dir, "dim_users"),
+        _t(spark, source_dir, "fact_sales"),
+    )
+    return wh, _t(spark, source_dir, "raw_objects"), _t(spark, source_dir, "source_manifest")
+
+
+def run_daily_load(spark, source_dir):
+    """One whole daily load with repeated staged keys failing the dimension loads."""
+    wh, raw, manifest = _daily_warehouse(spark, source_dir, "daily")
+    outcomes = daily.run_daily_load(wh, raw, manifest, DEFAULT_RUN_ID, DEFAULT_RUN_TS, "fail")
+    return daily.outcomes_frame(wh, outcomes)
+
+
+def run_daily_load_latest(spark, source_dir):
+    """One whole daily load resolving repeated staged keys to their newest row."""
+    wh, raw, manifest = _daily_warehouse(spark, source_dir, "daily")
+    outcomes = daily.run_daily_load(wh, raw, manifest, DEFAULT_RUN_ID, DEFAULT_RUN_TS, "latest")
+    return daily.outcomes_frame(wh, outcomes)
+
+
+def rerun_after_failure(spark, source_dir):
+    """A daily load stopped after the sales load, then run again: the fact table."""
+    wh, raw, manifest = _daily_warehouse(spark, source_dir, "rerun")
+    return daily.rerun_after_failure(wh, raw, manifest, DEFAULT_RUN_ID, DEFAULT_RUN_TS, "load_sales")

@@ -294,7 +294,7 @@ def refresh_landing(
     wh.write_partition("quarantine_objects", quarantine_rows(classified), "run_id", run_id)
     counts: dict[str, int] = {}
     for table, layout, entity in landing_tables(sources, kinds):
-        observation = Observation(f"landing_{table}_{run_id}")
+        observation = Observation()
         rows = landing_rows(classified, table, layout, entity).observe(
             observation, F.count(F.lit(1)).alias("rows")
         )

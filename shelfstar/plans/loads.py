@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfstar.operators.checks import require_unique_keys
@@ -38,10 +38,12 @@ class LoadResult:
 
 
 def quarantine(wh: Warehouse, entity: Entity, rows: DataFrame, run_id: str) -> int:
-    """Keep rows with a NULL key aside, in the run's partition of a quarantine table."""
-    name = f"quarantine_{entity.staging_table}"
-    wh.write_partition(name, rows, "run_id", run_id)
-    return wh.read_partitioned(name).filter(F.col("run_id") == run_id).count()
+    """Keep rows with a NULL key aside, in the run's partition of a quarantine
+    table; the count is observed during the write."""
+    observation = Observation()
+    counted = rows.observe(observation, F.count(F.lit(1)).alias("n"))
+    wh.write_partition(f"quarantine_{entity.staging_table}", counted, "run_id", run_id)
+    return int(observation.get.get("n", 0))
 
 
 def load_dimension(
@@ -119,10 +121,12 @@ def load_sales(
     new_rows = new_fact_rows(staged, wh.table(PRODUCTS.target_table), stored)
     # Materialize before writing into the table the plan reads.
     staging = wh.staging_folder(f"{FACT_TABLE}-{run_id}")
-    new_rows.write.parquet(staging)
-    written = wh.spark.read.parquet(staging)
-    wh.write_partition(FACT_TABLE, written, LOAD_PARTITION, run_id)
-    inserted = wh.read_partitioned(FACT_TABLE).filter(F.col(LOAD_PARTITION) == run_id).count()
+    observation = Observation()
+    new_rows.observe(observation, F.count(F.lit(1)).alias("n")).write.parquet(staging)
+    inserted = int(observation.get.get("n", 0))
+    if inserted:
+        written = wh.spark.read.parquet(staging)
+        wh.write_partition(FACT_TABLE, written, LOAD_PARTITION, run_id)
     return LoadResult(FACT_TABLE, inserted, quarantined)
 
 
