@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfstar.functions import headers
 
 from shelfstar.operators import checks, merge, quality, reports, sketches
+from shelfstar.operators import anomaly, identity
 from shelfstar.operators import objects as quality_objects
 from shelfstar.plans import archive, conform, daily, landing, loads, staging
 from shelfstar.schemas import PRODUCTS, SALES, USERS
@@ -508,3 +509,16 @@ def rerun_after_failure(spark, source_dir):
     """A daily load stopped after the sales load, then run again: the fact table."""
     wh, raw, manifest = _daily_warehouse(spark, source_dir, "rerun")
     return daily.rerun_after_failure(wh, raw, manifest, DEFAULT_RUN_ID, DEFAULT_RUN_TS, "load_sales")
+
+
+# -- identities and anomalies --------------------------------------------------
+def link_user_identities(spark, source_dir):
+    """Person groups of users sharing a normalized e-mail or phone."""
+    return identity.link_user_identities(_t(spark, source_dir, "dim_users"), _staged(spark, source_dir, USERS))
+
+
+def sales_anomaly_scores(spark, source_dir):
+    """z-scores of staged lines against each product's stored history."""
+    return anomaly.sales_anomaly_scores(
+        _staged(spark, source_dir, SALES), _t(spark, source_dir, "dim_products"), _t(spark, source_dir, "fact_sales")
+    )
