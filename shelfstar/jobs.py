@@ -9,6 +9,7 @@ they read back from the written tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from shelfstar.plans import archive, conform, daily, landing, loads, staging
 from shelfstar.schemas import PRODUCTS, SALES, USERS
 from shelfstar.session import DEFAULT_RUN_ID, DEFAULT_RUN_TS, configure, materialize, read_table
 from shelfstar.sinks.warehouse import Warehouse
-from shelfstar.sources import json_docs
+from shelfstar.sources import jdbc, json_docs
 from shelfstar.sources.csv_text import with_parsed_csv
 
 
@@ -522,3 +523,23 @@ def sales_anomaly_scores(spark, source_dir):
     return anomaly.sales_anomaly_scores(
         _staged(spark, source_dir, SALES), _t(spark, source_dir, "dim_products"), _t(spark, source_dir, "fact_sales")
     )
+
+
+# -- connectors ----------------------------------------------------------------
+def embedded_database_url(name: str) -> str:
+    """An in-memory Derby database, visible only to this JVM."""
+    return f"jdbc:derby:memory:{name};create=true"
+
+
+def jdbc_sink(spark, source_dir):
+    """dim_products appended twice, then truncated and reloaded; read back."""
+    url = embedded_database_url(f"sink_{uuid.uuid4().hex[:10]}")
+    dim = _t(spark, source_dir, "dim_products")
+    jdbc.write_table(dim, url, "DIM_PRODUCTS", "append")
+    jdbc.write_table(dim, url, "DIM_PRODUCTS", "append")
+    twice = jdbc.read_table(spark, url, "DIM_PRODUCTS").count()
+    if twice != 2 * dim.count():
+        raise AssertionError(f"two appends hold {twice} rows")
+    jdbc.write_table(dim, url, "DIM_PRODUCTS", "reload")
+    back = jdbc.read_table(spark, url, "DIM_PRODUCTS")
+    return back.select(*[F.col(c.upper()).cast(t).alias(c) for c, t in dim.dtypes])

@@ -341,3 +341,19 @@ def reject_unknown_formats(raw: DataFrame, manifest: DataFrame) -> DataFrame:
         .select("source_name", "location", "bad_objects")
     )
 
+
+
+def table_sources(wh: Warehouse, report: DataFrame, tables: list[str]) -> DataFrame:
+    """Per refreshed landing table: distinct sources that landed rows in it, and
+    its row count after the refresh."""
+    landed = (
+        report.filter((F.col("status") == "landed") & (F.col("rows") > 0))
+        .groupBy("landing_table")
+        .agg(F.count_distinct("source_name").cast("bigint").alias("sources"))
+    )
+    counts = wh.spark.createDataFrame(
+        [(t, wh.table(t).count()) for t in tables], "landing_table string, rows bigint"
+    )
+    return counts.join(landed, on="landing_table", how="left").select(
+        "landing_table", F.coalesce("sources", F.lit(0)).cast("bigint").alias("sources"), "rows"
+    )
