@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from shelfstar.schemas import SALES
 
-# Relative standard error of the distinct-count sketches: 1% keeps a 5% bound
-# at five standard errors; 0.5% keeps a 2% bound at four.
+# Relative standard error of the per-store distinct-count sketch: 1% keeps a
+# 5% bound at five standard errors.
 STORE_RSD = 0.01
-KEY_RSD = 0.005
 
 
 def approx_distinct_customers_per_store(fact: DataFrame, rsd: float = STORE_RSD) -> DataFrame:
@@ -38,20 +37,27 @@ def approx_line_total_quantiles(
     ).select(F.col("_z.q").cast("double").alias("q"), F.col("_z.value").alias("value"))
 
 
-def approx_new_fact_keys(staged_sales: DataFrame, fact: DataFrame, rsd: float = KEY_RSD) -> DataFrame:
-    """Estimated distinct staged keys, and those of them the fact table lacks.
+def approx_new_fact_keys(staged_sales: DataFrame, fact: DataFrame) -> DataFrame:
+    """Distinct non-NULL staged keys, and those of them the fact table lacks.
 
-    Only key columns are read.  Stored keys are removed with an anti-join (a
+    Only key columns are read.  Removing stored keys needs one shuffle of the
+    staged and the stored keys on the key; the distinct counts then come from
+    that same partitioning at no further shuffle, so the counts are exact (a
     sketch difference would carry the error of the much larger union).
     """
     keys = list(SALES.keys)
-    staged = staged_sales.select(*keys).filter(F.col("sale_id").isNotNull() & F.col("product_id").isNotNull())
-    new = staged.join(fact.select(*keys), on=keys, how="left_anti")
-    key_hash = F.xxhash64(*keys)
-    staged_estimate = staged.agg(F.approx_count_distinct(key_hash, rsd).alias("s"))
-    return new.agg(
-        F.approx_count_distinct(key_hash, rsd).cast("double").alias("new_keys")
-    ).select("new_keys", staged_estimate.scalar().cast("double").alias("staged_keys"))
+    staged = (
+        staged_sales.select(*keys)
+        .filter(F.col("sale_id").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy(*keys)
+        .agg(F.lit(1).alias("_s"))
+    )
+    stored = fact.select(*keys).groupBy(*keys).agg(F.lit(1).alias("_f"))
+    marked = staged.join(stored, on=keys, how="left")
+    return marked.agg(
+        F.count_if(F.col("_f").isNull()).cast("double").alias("new_keys"),
+        F.count(F.lit(1)).cast("double").alias("staged_keys"),
+    )
 
 
 def heavy_hitter_products(staged_sales: DataFrame, report_share: float = 0.015) -> DataFrame:
