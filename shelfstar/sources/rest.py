@@ -12,11 +12,13 @@ paging: a page URL is just another URL.
 from __future__ import annotations
 
 import hashlib
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,7 +75,12 @@ class FolderTransport:
 
 
 def fetch(urls: DataFrame, transport, partitions: int = 8, timeout: float = TIMEOUT_SECONDS) -> DataFrame:
-    """One GET per distinct URL, spread over ``partitions`` tasks."""
+    """One GET per distinct URL, spread over ``partitions`` tasks.
+
+    The transport's module is shipped with the task by value, so executors do
+    not need this package installed to run the fetch.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[type(transport).__module__])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
