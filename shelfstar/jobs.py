@@ -74,8 +74,8 @@ def new_fact_rows(spark, source_dir):
 def load_sales(spark, source_dir):
     """Run the sales load into a fresh warehouse; return the new fact table."""
     wh = Warehouse.fresh(configure(spark), "load_sales")
-    wh.seed("dim_products", _t(spark, source_dir, "dim_products"))
-    loads.seed_fact(wh, _t(spark, source_dir, "fact_sales"))
+    wh.register("dim_products", f"{source_dir}/dim_products.parquet")
+    loads.register_fact(wh, f"{source_dir}/fact_sales.parquet")
     loads.load_sales(wh, _t(spark, source_dir, "stg_sales"), DEFAULT_RUN_ID)
     return loads.fact_table(wh)
 
@@ -83,7 +83,7 @@ def load_sales(spark, source_dir):
 # -- dimension loads ----------------------------------------------------------
 def _load_dimension(spark, source_dir, entity, mode):
     wh = Warehouse.fresh(configure(spark), f"load_{entity.name}")
-    wh.seed(entity.target_table, _t(spark, source_dir, entity.target_table))
+    wh.register(entity.target_table, f"{source_dir}/{entity.target_table}.parquet")
     staged = _t(spark, source_dir, entity.staging_table)
     loads.load_dimension(wh, entity, staged, DEFAULT_RUN_TS, DEFAULT_RUN_ID, mode)
     return wh.table(entity.target_table)
@@ -483,12 +483,7 @@ def archive_all(spark, source_dir):
 
 def _daily_warehouse(spark, source_dir, purpose):
     wh = Warehouse.fresh(configure(spark), purpose)
-    daily.seed_targets(
-        wh,
-        _t(spark, source_dir, "dim_products"),
-        _t(spark, source_dir, "dim_users"),
-        _t(spark, source_dir, "fact_sales"),
-    )
+    daily.register_targets(wh, source_dir.rstrip("/"))
     return wh, _t(spark, source_dir, "raw_objects"), _t(spark, source_dir, "source_manifest")
 
 

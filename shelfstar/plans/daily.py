@@ -137,8 +137,16 @@ def rerun_after_failure(
 
 
 def seed_targets(wh: Warehouse, dim_products: DataFrame, dim_users: DataFrame, fact: DataFrame) -> None:
-    """Create the targets from existing tables, once."""
+    """Create the targets from existing tables, once (copied)."""
     wh.seed(PRODUCTS.target_table, dim_products)
     wh.seed(USERS.target_table, dim_users)
     loads.seed_fact(wh, fact)
 
+
+def register_targets(wh: Warehouse, source_dir: str) -> None:
+    """Create the targets over ``<source_dir>/<table>.parquet`` without copying;
+    the first publish of each writes to the warehouse and leaves the inputs alone."""
+    wh.register(PRODUCTS.target_table, f"{source_dir}/{PRODUCTS.target_table}.parquet")
+    wh.register(USERS.target_table, f"{source_dir}/{USERS.target_table}.parquet")
+    loads.register_fact(wh, f"{source_dir}/{loads.FACT_TABLE}.parquet")
+

@@ -84,15 +84,44 @@ def load_users(wh, staged, run_ts=DEFAULT_RUN_TS, run_id=DEFAULT_RUN_ID, on_repe
 
 
 # -- the fact table -----------------------------------------------------------
+# The fact table is a read-only base (the history it started from) plus one
+# partition per load under ``<root>/fact_sales/load_id=<run>``.
+BASE_TABLE = "fact_sales_base"
+
+
 def seed_fact(wh: Warehouse, fact: DataFrame, load_id: str = "initial") -> None:
-    """Import an existing fact table once, as the partition ``load_id``."""
-    if not wh.has_partitioned(FACT_TABLE):
+    """Import an existing fact table once, copied as the partition ``load_id``."""
+    if not wh.has_partitioned(FACT_TABLE) and not wh.exists(BASE_TABLE):
         wh.write_partition(FACT_TABLE, fact.select(*FACT_COLUMNS), LOAD_PARTITION, load_id)
 
 
+def register_fact(wh: Warehouse, path: str) -> None:
+    """Use the stored fact lines at ``path`` as the read-only base, without copying."""
+    if not wh.has_partitioned(FACT_TABLE):
+        wh.register(BASE_TABLE, path)
+
+
+def stored_fact(wh: Warehouse, excluding_load: str | None = None) -> DataFrame:
+    """The fact lines of the base and of every load but ``excluding_load``."""
+    parts = []
+    if wh.exists(BASE_TABLE):
+        parts.append(wh.table(BASE_TABLE).select(*FACT_COLUMNS))
+    if wh.has_partitioned(FACT_TABLE):
+        loaded = wh.read_partitioned(FACT_TABLE)
+        if excluding_load is not None:
+            loaded = loaded.filter(F.col(LOAD_PARTITION) != excluding_load)
+        parts.append(loaded.select(*FACT_COLUMNS))
+    if not parts:
+        raise LookupError("the warehouse has no fact table")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def fact_table(wh: Warehouse) -> DataFrame:
-    """The current fact table, without its load partition column."""
-    return wh.read_partitioned(FACT_TABLE).select(*FACT_COLUMNS)
+    """The current fact table."""
+    return stored_fact(wh)
 
 
 def new_fact_rows(staged_sales: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
@@ -117,7 +146,7 @@ def load_sales(
     staged = stage_projection(staged_sales, SALES)
     _, bad = split_null_keys(staged, SALES.keys)
     quarantined = quarantine(wh, SALES, bad, run_id)
-    stored = wh.read_partitioned(FACT_TABLE).filter(F.col(LOAD_PARTITION) != run_id)
+    stored = stored_fact(wh, excluding_load=run_id)
     new_rows = new_fact_rows(staged, wh.table(PRODUCTS.target_table), stored)
     # Materialize before writing into the table the plan reads.
     staging = wh.staging_folder(f"{FACT_TABLE}-{run_id}")

@@ -76,6 +76,12 @@ class Warehouse:
         else:
             self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{folder}'")
 
+    def register(self, name: str, path: str) -> None:
+        """Create table ``name`` over existing data at ``path`` (a folder or a
+        single Parquet file) unless it exists; the data is read, never written."""
+        if not self.exists(name):
+            self._point(name, path)
+
     def seed(self, name: str, df: DataFrame) -> None:
         """Create table ``name`` from ``df`` unless it already exists."""
         if not self.exists(name):

@@ -42,18 +42,21 @@ def unquote(field: Column) -> Column:
     return F.when(field.rlike(QUOTED), inner).otherwise(field)
 
 
-def split_records(text: Column) -> Column:
+def record_chunks(text: Column) -> Column:
+    """Every match of the record pattern, line endings included."""
+    return F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
+
+
+def split_records(chunks: Column) -> Column:
     """Records as array<string>, line endings removed, blank lines dropped."""
-    chunks = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
     return F.filter(
         F.transform(chunks, lambda r: F.regexp_replace(r, LINE_END, "")),
         lambda r: r != F.lit(""),
     )
 
 
-def covers_body(text: Column) -> Column:
-    """True when the record pattern accounts for every character of the body."""
-    chunks = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
+def covers_body(chunks: Column, text: Column) -> Column:
+    """True when the record matches account for every character of the body."""
     covered = F.aggregate(chunks, F.lit(0).cast("bigint"), lambda acc, r: acc + F.length(r))
     return covered == F.length(text)
 
@@ -73,16 +76,17 @@ def with_parsed_csv(df: DataFrame, body: str = "body", prefix: str = "_csv", tok
     Each step is its own column, so later steps refer to an earlier result by
     name instead of repeating its expression.
     """
-    text, lines = f"{prefix}_text", f"{prefix}_lines"
+    text, chunks, lines = f"{prefix}_text", f"{prefix}_chunks", f"{prefix}_lines"
     out = df.withColumn(text, strip_bom(F.col(body)))
-    out = out.withColumn(lines, F.transform(split_records(F.col(text)), split_fields))
+    out = out.withColumn(chunks, record_chunks(F.col(text)))
+    out = out.withColumn(lines, F.transform(split_records(F.col(chunks)), split_fields))
     header = F.coalesce(F.try_element_at(F.col(lines), F.lit(1)), F.array().cast("array<string>"))
     out = out.withColumn(f"{prefix}_header", header)
     data = F.slice(F.col(lines), 2, F.greatest(F.size(lines) - 1, F.lit(0)))
     out = out.withColumn(f"{prefix}_data", data)
     too_long = F.exists(f"{prefix}_data", lambda r: F.size(r) > F.size(f"{prefix}_header"))
     out = out.withColumn(
-        f"{prefix}_ok", covers_body(F.col(text)) & ~F.coalesce(too_long, F.lit(False))
+        f"{prefix}_ok", covers_body(F.col(chunks), F.col(text)) & ~F.coalesce(too_long, F.lit(False))
     )
 
     def clean(v):
@@ -91,7 +95,7 @@ def with_parsed_csv(df: DataFrame, body: str = "body", prefix: str = "_csv", tok
     out = out.withColumn(
         f"{prefix}_records", F.transform(f"{prefix}_data", lambda r: F.transform(r, clean))
     )
-    return out.drop(text, lines, f"{prefix}_data")
+    return out.drop(text, chunks, lines, f"{prefix}_data")
 
 
 def field(record: Column, position: Column) -> Column:

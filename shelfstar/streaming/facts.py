@@ -9,7 +9,6 @@ rows go to its own load partition, so a replayed batch replaces its own rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfstar.plans import loads
 from shelfstar.schemas import PRODUCTS
@@ -22,7 +21,7 @@ def stream_sales_to_fact(
 ) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         load_id = f"stream-{batch_id}"
-        stored = wh.read_partitioned(loads.FACT_TABLE).filter(F.col(loads.LOAD_PARTITION) != load_id)
+        stored = loads.stored_fact(wh, excluding_load=load_id)
         new_rows = loads.new_fact_rows(batch, wh.table(PRODUCTS.target_table), stored)
         staging = wh.staging_folder(f"stream-fact-{batch_id}")
         new_rows.write.parquet(staging)
