@@ -4,10 +4,12 @@ Records are linked when they share a normalized e-mail address or phone
 number, transitively.  This is connected components on the bipartite graph
 user id -- contact token, computed by min-label propagation: each round, every
 token takes the smallest label of its users and every user the smallest label
-of its tokens.  A round is two aggregations and two equi-joins; the labels are
-checkpointed to the session's reliable checkpoint folder each round, so the
-lineage stays one round long and a lost executor recomputes at most one round.
-Rounds grow with the longest chain of links, not with the data.
+of its tokens, and then the label of its label (pointer jumping, which halves
+long chains every round).  A round is a few aggregations and equi-joins; the
+labels are checkpointed to the session's reliable checkpoint folder each round,
+so the lineage stays one round long and a lost executor recomputes at most one
+round.  Rounds grow with the logarithm of the longest chain of links, not with
+the data.
 """
 
 from __future__ import annotations
@@ -46,10 +48,20 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     for _ in range(max_rounds):
         token_label = edges.join(labels, on="user_id").groupBy("token").agg(F.min("label").alias("tl"))
         offered = edges.join(token_label, on="token").groupBy("user_id").agg(F.min("tl").alias("offer"))
-        step = labels.join(offered, on="user_id", how="left").select(
+        proposed = labels.join(offered, on="user_id", how="left").select(
             "user_id",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_moved"),
+            "label",
+            F.least("label", F.coalesce("offer", "label")).alias("_new"),
+        )
+        parents = proposed.select(F.col("user_id").alias("_new"), F.col("_new").alias("_jump"))
+        step = proposed.join(parents, on="_new", how="left").select(
+            "user_id",
+            F.least("_new", F.coalesce("_jump", "_new")).alias("_next"),
+            "label",
+        ).select(
+            "user_id",
+            F.col("_next").alias("label"),
+            (F.col("_next") < F.col("label")).alias("_moved"),
         ).checkpoint(eager=True)
         moved = step.filter("_moved").limit(1).count()
         labels = step.drop("_moved")

@@ -47,3 +47,15 @@ def test_links_match_union_find(spark, folder):
     source = f"{data_root()}/{folder}"
     got = {r.user_id: r.person_id for r in jobs.link_user_identities(spark, source).collect()}
     assert got == brute_force(source)
+
+
+def test_long_chain_links_into_one_group(spark):
+    # Made-up users: each shares a phone with the next, forming one long chain.
+    from shelfstar.operators.identity import link_user_identities
+
+    n = 200
+    rows = [(i, None, f"+1 555 {i:07d}") for i in range(n)] + [(i, None, f"+1 555 {i + 1:07d}") for i in range(n)]
+    users = spark.createDataFrame(rows[:n], "user_id bigint, email string, phone string")
+    staged = spark.createDataFrame(rows[n:], "user_id bigint, email string, phone string")
+    got = {r.user_id: r.person_id for r in link_user_identities(users, staged).collect()}
+    assert got == {i: 0 for i in range(n)}
