@@ -144,3 +144,69 @@ def classify(source_dir, kinds=("object", "endpoint")):
             entry["typed"] = []
         out[o["object_id"]] = entry
     return out
+
+
+def exact_decimal(v):
+    if v is None or isinstance(v, bool) or isinstance(v, (list, dict)):
+        return None
+    try:
+        d = decimal.Decimal(str(v).strip()) if isinstance(v, str) else decimal.Decimal(repr(v) if isinstance(v, float) else str(v))
+    except decimal.InvalidOperation:
+        return None
+    if not d.is_finite():
+        return None
+    q = d.quantize(decimal.Decimal("0.01"))
+    return q if q == d and abs(q) < decimal.Decimal(10) ** 16 else None
+
+
+def exact_int(v, bits=64):
+    if v is None or isinstance(v, bool) or isinstance(v, (list, dict)):
+        return None
+    try:
+        d = decimal.Decimal(str(v).strip()) if isinstance(v, str) else decimal.Decimal(repr(v) if isinstance(v, float) else str(v))
+    except decimal.InvalidOperation:
+        return None
+    if not d.is_finite() or d != d.to_integral_value():
+        return None
+    n = int(d)
+    return n if -(2 ** (bits - 1)) <= n < 2 ** (bits - 1) else None
+
+
+def text(v):
+    if v is None:
+        return None
+    return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+
+
+def flatten(entity, doc):
+    """Typed records of one landed document, as (record_no, values...)."""
+    if entity == "products":
+        recs = doc.get("products") if isinstance(doc, dict) else doc if isinstance(doc, list) else None
+    elif entity == "users":
+        recs = doc.get("users") if isinstance(doc, dict) else None
+    else:
+        recs = doc if isinstance(doc, list) else None
+    if not isinstance(recs, list):
+        return []
+    out = []
+    for i, r in enumerate(recs):
+        r = r if isinstance(r, dict) else {}
+        if entity == "products":
+            out.append((i, exact_int(r.get("id")), text(r.get("title")), text(r.get("category")),
+                        text(r.get("brand")), exact_decimal(r.get("price")), exact_int(r.get("stock"), 32),
+                        text(r.get("sku"))))
+        elif entity == "users":
+            a = r.get("address") if isinstance(r.get("address"), dict) else {}
+            age = r.get("age")
+            age = exact_int(age, 32) if isinstance(age, (int, float)) and not isinstance(age, bool) else None
+            out.append((i, exact_int(r.get("id")), text(r.get("firstName")), text(r.get("lastName")),
+                        text(r.get("email")), text(r.get("phone")), age, text(r.get("gender")),
+                        text(a.get("city")), text(a.get("state")), text(a.get("postalCode")), text(a.get("country"))))
+        else:
+            day = r.get("sale_date")
+            ok, day = cast(day, "date") if isinstance(day, str) else (True, None)
+            out.append((i, exact_int(r.get("sale_id")), day if ok else None, exact_int(r.get("store_id")),
+                        exact_int(r.get("product_id")), exact_int(r.get("customer_id")),
+                        exact_int(r.get("quantity"), 32), exact_decimal(r.get("unit_price")),
+                        exact_decimal(r.get("total_amount"))))
+    return out
