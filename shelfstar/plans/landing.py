@@ -288,7 +288,11 @@ def refresh_landing(
     """
     sources = read_manifest(manifest)
     classified_path = wh.staging_folder(f"classified-{run_id}")
-    classify(fetched_objects(raw, manifest, kinds)).write.parquet(classified_path)
+    # Downstream needs only the parsed payload and the excerpt of each body.
+    classified_rows = classify(fetched_objects(raw, manifest, kinds)).withColumn(
+        "body", F.substring("body", 1, EXCERPT_CHARS)
+    )
+    classified_rows.write.parquet(classified_path)
     classified = wh.spark.read.parquet(classified_path)
     wh.publish("extract_report", extract_report(classified))
     wh.write_partition("quarantine_objects", quarantine_rows(classified), "run_id", run_id)

@@ -32,7 +32,9 @@ def stream_land_objects(
     def handle(batch: DataFrame, batch_id: int) -> None:
         key = str(batch_id)
         classified_path = wh.staging_folder(f"stream-classified-{batch_id}")
-        landing.classify(landing.fetched_objects(batch, manifest)).write.parquet(classified_path)
+        landing.classify(landing.fetched_objects(batch, manifest)).withColumn(
+            "body", F.substring("body", 1, landing.EXCERPT_CHARS)
+        ).write.parquet(classified_path)
         classified = wh.spark.read.parquet(classified_path)
         wh.write_partition(REPORT_TABLE, landing.extract_report(classified), BATCH_COLUMN, key)
         wh.write_partition(QUARANTINE_TABLE, landing.quarantine_rows(classified), BATCH_COLUMN, key)
