@@ -71,8 +71,9 @@ def load_dimension(
     else:
         raise ValueError(f"on_repeated_keys must be 'fail' or 'latest', not {on_repeated_keys!r}")
     merged = upsert_scd1(wh.table(entity.target_table), kept, entity, run_ts)
-    wh.publish(entity.target_table, merged)
-    return LoadResult(entity.target_table, wh.table(entity.target_table).count(), quarantined)
+    observation = Observation()
+    wh.publish(entity.target_table, merged.observe(observation, F.count(F.lit(1)).alias("n")))
+    return LoadResult(entity.target_table, int(observation.get.get("n", 0)), quarantined)
 
 
 def load_products(wh, staged, run_ts=DEFAULT_RUN_TS, run_id=DEFAULT_RUN_ID, on_repeated_keys="fail"):
@@ -146,17 +147,14 @@ def load_sales(
     staged = stage_projection(staged_sales, SALES)
     _, bad = split_null_keys(staged, SALES.keys)
     quarantined = quarantine(wh, SALES, bad, run_id)
+    # The plan reads every load partition but this run's, and the write
+    # replaces only this run's partition, so it can write in place.
     stored = stored_fact(wh, excluding_load=run_id)
     new_rows = new_fact_rows(staged, wh.table(PRODUCTS.target_table), stored)
-    # Materialize before writing into the table the plan reads.
-    staging = wh.staging_folder(f"{FACT_TABLE}-{run_id}")
     observation = Observation()
-    new_rows.observe(observation, F.count(F.lit(1)).alias("n")).write.parquet(staging)
-    inserted = int(observation.get.get("n", 0))
-    if inserted:
-        written = wh.spark.read.parquet(staging)
-        wh.write_partition(FACT_TABLE, written, LOAD_PARTITION, run_id)
-    return LoadResult(FACT_TABLE, inserted, quarantined)
+    counted = new_rows.observe(observation, F.count(F.lit(1)).alias("n"))
+    wh.write_partition(FACT_TABLE, counted, LOAD_PARTITION, run_id)
+    return LoadResult(FACT_TABLE, int(observation.get.get("n", 0)), quarantined)
 
 
 def stamp(df: DataFrame, column: str, run_ts: dt.datetime) -> DataFrame:

@@ -23,10 +23,7 @@ def stream_sales_to_fact(
         load_id = f"stream-{batch_id}"
         stored = loads.stored_fact(wh, excluding_load=load_id)
         new_rows = loads.new_fact_rows(batch, wh.table(PRODUCTS.target_table), stored)
-        staging = wh.staging_folder(f"stream-fact-{batch_id}")
-        new_rows.write.parquet(staging)
-        written = wh.spark.read.parquet(staging)
-        wh.write_partition(loads.FACT_TABLE, written, loads.LOAD_PARTITION, load_id)
+        wh.write_partition(loads.FACT_TABLE, new_rows, loads.LOAD_PARTITION, load_id)
 
     run_available(wh.spark, folder, schema, checkpoint, handle, files_per_batch)
     return loads.fact_table(wh)
