@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstar.operators.merge import prepared_sales
+from shelfstar.operators.merge import lookup_join, prepared_sales
 
 MEASURES = ("quantity", "unit_price", "total_amount")
 ANOMALY_Z = 3.0
@@ -29,7 +29,7 @@ def product_history(fact: DataFrame) -> DataFrame:
 
 def sales_anomaly_scores(staged_sales: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
     kept = prepared_sales(staged_sales, products)
-    scored = kept.join(product_history(fact), on="product_id", how="left")
+    scored = lookup_join(kept, product_history(fact), "product_id")
     zs = []
     for m in MEASURES:
         sd = F.col(f"_sd_{m}")

@@ -30,6 +30,45 @@ def stage_projection(staged: DataFrame, entity: Entity = SALES) -> DataFrame:
     )
 
 
+# A key holding at least this share of the rows is spread over FANOUT tasks in
+# a lookup join; at most 1 / HOT_SHARE keys qualify, which bounds the broadcast
+# list of hot keys.
+HOT_SHARE = 0.01
+FANOUT = 32
+
+
+def hot_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """Non-NULL keys holding at least ``share`` of all rows (exact counts with
+    map-side partial aggregation; at most ``1 / share`` keys)."""
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.filter(F.col(key).isNotNull() & (F.col("_n") >= total * F.lit(share))).select(key)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, fanout: int = FANOUT, share: float = HOT_SHARE
+) -> DataFrame:
+    """Left join ``rows`` to ``lookup`` (one row per key) without a hot key or
+    the NULL key landing in one task.
+
+    Rows of a hot key (and rows with a NULL key, which match nothing) get a salt
+    from a hash of the whole row; the lookup row of a hot key is repeated once
+    per salt; all other keys use salt 0.  Joining on (key, salt) then spreads a
+    hot key over ``fanout`` tasks whatever join strategy is chosen.
+    """
+    hot = F.broadcast(hot_keys(rows, key, share).withColumn("_hot", F.lit(True)))
+    tagged = rows.join(hot, on=key, how="left")
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(fanout))
+    salted = tagged.withColumn(
+        "_salt", F.when(F.col("_hot") | F.col(key).isNull(), spread).otherwise(F.lit(0)).cast("int")
+    ).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(fanout - 1))).otherwise(F.array(F.lit(0)))
+    repeated = lookup.join(hot, on=key, how="left").select(
+        *[F.col(c) for c in lookup.columns], F.explode(copies).alias("_salt")
+    )
+    return salted.join(repeated, on=[key, "_salt"], how="left").drop("_salt")
+
+
 def fill_from_dimension(
     sales: DataFrame,
     products: DataFrame,
@@ -41,7 +80,8 @@ def fill_from_dimension(
 
     Supplied values (zero and negative included) are kept; an unknown key or
     a NULL dimension value leaves NULL.  The dimension must hold one row per
-    key, so the left join keeps the row count.
+    key, so the left join keeps the row count; hot keys are salted
+    (:func:`lookup_join`).
     """
     lookup = products.select(F.col(key), F.col(source).alias("_dim_value"))
     out_cols = [
@@ -50,7 +90,7 @@ def fill_from_dimension(
         else F.col(c)
         for c in sales.columns
     ]
-    return sales.join(lookup, on=key, how="left").select(*out_cols)
+    return lookup_join(sales, lookup, key).select(*out_cols)
 
 
 def line_total(quantity: Column, unit_price: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfstar.functions.compare import as_text, differs
 from shelfstar.operators.merge import (
     latest_per_key,
+    lookup_join,
     latest_staged,
     line_total,
     prepared_sales,
@@ -122,7 +123,7 @@ def ignored_fact_corrections(staged_sales: DataFrame, products: DataFrame, fact:
 def price_fill_audit(staged_sales: DataFrame, products: DataFrame) -> DataFrame:
     """Per source system: prices filled, totals derived, and what stays missing."""
     lookup = products.select("product_id", F.col("price").alias("_dim_price"), F.lit(True).alias("_known"))
-    joined = staged_sales.join(lookup, on="product_id", how="left")
+    joined = lookup_join(staged_sales, lookup, "product_id")
     price_after = F.coalesce(F.col("unit_price"), F.col("_dim_price"))
     total_after = F.coalesce(F.col("total_amount"), line_total(F.col("quantity"), price_after))
     return joined.groupBy("source_system").agg(

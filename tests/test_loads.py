@@ -130,3 +130,15 @@ def test_fill_keeps_row_count(spark):
     staged = _staged_sales(spark)
     products = _dim(spark).select(*DIMENSION_COLUMNS["products"])
     assert merge.fill_from_dimension(staged, products).count() == staged.count()
+
+
+def test_lookup_join_spreads_hot_and_null_keys(spark):
+    # Made-up lines: product 1 holds most rows, some rows have no product.
+    rows = [(i, 1) for i in range(500)] + [(1000 + i, i % 50 + 2) for i in range(100)] + [(2000 + i, None) for i in range(50)]
+    lines = spark.createDataFrame(rows, "line_id bigint, product_id bigint")
+    prices = spark.createDataFrame([(p, p * 10) for p in range(1, 40)], "product_id bigint, price bigint")
+    joined = merge.lookup_join(lines, prices, "product_id", fanout=8)
+    got = {r.line_id: r.price for r in joined.collect()}
+    want = {i: (p * 10 if p is not None and p < 40 else None) for i, p in rows}
+    assert got == want
+    assert {r.product_id for r in merge.hot_keys(lines, "product_id", 0.5).collect()} == {1}
