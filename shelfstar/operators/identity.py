@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfstar.operators.merge import FANOUT, hot_keys
 from shelfstar.session import ensure_checkpoint_dir
 
 MIN_PHONE_DIGITS = 7
@@ -44,10 +45,28 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """(user_id, person_id) with person_id the smallest user_id of its component."""
     ensure_checkpoint_dir(vertices.sparkSession)
     edges = edges.checkpoint(eager=True)
+    # Tokens shared by a large share of all links (at most 1 / HOT_SHARE of
+    # them, so the list is a bounded broadcast) are spread over FANOUT salts:
+    # their edges get a salt once, and their label is repeated per salt.
+    hot = F.broadcast(hot_keys(edges, "token").withColumn("_hot", F.lit(True)).checkpoint(eager=True))
+    spread = F.pmod(F.xxhash64("user_id", "token"), F.lit(FANOUT)).cast("int")
+    edges = (
+        edges.join(hot, on="token", how="left")
+        .select("user_id", "token", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).alias("_salt"))
+        .checkpoint(eager=True)
+    )
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(FANOUT - 1))).otherwise(F.array(F.lit(0)))
     labels = vertices.select("user_id", F.col("user_id").alias("label")).checkpoint(eager=True)
     for _ in range(max_rounds):
         token_label = edges.join(labels, on="user_id").groupBy("token").agg(F.min("label").alias("tl"))
-        offered = edges.join(token_label, on="token").groupBy("user_id").agg(F.min("tl").alias("offer"))
+        repeated = token_label.join(hot, on="token", how="left").select(
+            "token", "tl", F.explode(copies).alias("_salt")
+        )
+        offered = (
+            edges.join(repeated, on=["token", "_salt"])
+            .groupBy("user_id")
+            .agg(F.min("tl").alias("offer"))
+        )
         proposed = labels.join(offered, on="user_id", how="left").select(
             "user_id",
             "label",

@@ -59,3 +59,18 @@ def test_long_chain_links_into_one_group(spark):
     staged = spark.createDataFrame(rows[n:], "user_id bigint, email string, phone string")
     got = {r.user_id: r.person_id for r in link_user_identities(users, staged).collect()}
     assert got == {i: 0 for i in range(n)}
+
+
+def test_one_phone_shared_by_most_users(spark):
+    # Made-up users: most share one placeholder phone number.
+    from shelfstar.operators.identity import link_user_identities
+
+    users = spark.createDataFrame(
+        [(i, f"user{i}@example.com", "+1 555 0000000" if i % 10 else None) for i in range(300)],
+        "user_id bigint, email string, phone string",
+    )
+    staged = spark.createDataFrame([(5000, "USER0@example.com ", None)], "user_id bigint, email string, phone string")
+    got = {r.user_id: r.person_id for r in link_user_identities(users, staged).collect()}
+    assert all(got[i] == 1 for i in range(300) if i % 10)
+    assert got[0] == 0 and got[5000] == 0
+    assert all(got[i] == i for i in range(10, 300, 10))
