@@ -29,7 +29,7 @@ def product_history(fact: DataFrame) -> DataFrame:
 
 def sales_anomaly_scores(staged_sales: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
     kept = prepared_sales(staged_sales, products)
-    scored = lookup_join(kept, product_history(fact), "product_id")
+    scored = lookup_join(kept, product_history(fact), "product_id", hot_source=staged_sales.select("product_id"))
     zs = []
     for m in MEASURES:
         sd = F.col(f"_sd_{m}")

@@ -46,7 +46,12 @@ def hot_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, fanout: int = FANOUT, share: float = HOT_SHARE
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    fanout: int = FANOUT,
+    share: float = HOT_SHARE,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Left join ``rows`` to ``lookup`` (one row per key) without a hot key or
     the NULL key landing in one task.
@@ -54,9 +59,12 @@ def lookup_join(
     Rows of a hot key (and rows with a NULL key, which match nothing) get a salt
     from a hash of the whole row; the lookup row of a hot key is repeated once
     per salt; all other keys use salt 0.  Joining on (key, salt) then spreads a
-    hot key over ``fanout`` tasks whatever join strategy is chosen.
+    hot key over ``fanout`` tasks whatever join strategy is chosen.  Hot keys
+    are counted in ``hot_source`` when given (a cheaper input with the same key
+    distribution), else in ``rows``.
     """
-    hot = F.broadcast(hot_keys(rows, key, share).withColumn("_hot", F.lit(True)))
+    counted = rows if hot_source is None else hot_source
+    hot = F.broadcast(hot_keys(counted, key, share).withColumn("_hot", F.lit(True)))
     tagged = rows.join(hot, on=key, how="left")
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(fanout))
     salted = tagged.withColumn(
