@@ -23,7 +23,7 @@ from shelfstar.operators.merge import (
     upsert_scd1,
 )
 from shelfstar.schemas import FACT_COLUMNS, PRODUCTS, SALES, USERS, Entity
-from shelfstar.session import DEFAULT_RUN_ID, DEFAULT_RUN_TS, ts_literal
+from shelfstar.session import DEFAULT_RUN_ID, DEFAULT_RUN_TS
 from shelfstar.sinks.warehouse import Warehouse
 
 FACT_TABLE = "fact_sales"
@@ -156,6 +156,3 @@ def load_sales(
     wh.write_partition(FACT_TABLE, counted, LOAD_PARTITION, run_id)
     return LoadResult(FACT_TABLE, int(observation.get.get("n", 0)), quarantined)
 
-
-def stamp(df: DataFrame, column: str, run_ts: dt.datetime) -> DataFrame:
-    return df.withColumn(column, ts_literal(run_ts))

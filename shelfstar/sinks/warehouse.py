@@ -64,10 +64,6 @@ class Warehouse:
         self._point(name, folder)
         return folder
 
-    def publish_written(self, name: str, folder: str) -> None:
-        """Point table ``name`` at a folder that has already been written."""
-        self._point(name, folder)
-
     def _point(self, name: str, folder: str) -> None:
         qualified = self.qualified(name)
         if self.exists(name):
