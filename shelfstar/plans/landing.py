@@ -280,13 +280,17 @@ def refresh_landing(
 ) -> RefreshResult:
     """Refresh the landing tables fed by sources of ``kinds``.
 
-    The classified objects are written once (so bodies are parsed once and a
-    lost executor recomputes nothing upstream); the report and quarantine
-    follow, then each landing table is replaced by its new rows, objects
+    Sources whose keys name no supported format are recorded first, in
+    ``refused_sources``.  The classified objects are written once (so bodies
+    are parsed once and a lost executor recomputes nothing upstream); the
+    report and quarantine follow, then each landing table is replaced by its new rows, objects
     before endpoints and in run order.  Tables of other kinds are untouched.
     Row counts are observed during each table's write.
     """
     sources = read_manifest(manifest)
+    # Sources whose keys name no supported format are refused (and recorded)
+    # before any landing table is written.
+    wh.publish("refused_sources", reject_unknown_formats(raw, manifest))
     classified_path = wh.staging_folder(f"classified-{run_id}")
     # Downstream needs only the parsed payload and the excerpt of each body.
     classified_rows = classify(fetched_objects(raw, manifest, kinds)).withColumn(

@@ -175,3 +175,11 @@ def test_refresh_writes_tables_and_counts(spark):
         assert r.objects == sum(e["status"] == "landed" for e in entries)
         assert r.rejected == sum(e["status"] == "rejected" for e in entries)
         assert r.rows == sum(e["rows"] for e in entries)
+
+
+def test_refresh_records_refused_sources_before_landing(spark):
+    source = f"{data_root()}/sf0.01"
+    wh, _ = jobs._refresh(spark, source, (landing.OBJECT,))
+    refused = {r.source_name: r.bad_objects for r in wh.table("refused_sources").collect()}
+    assert refused == {r.source_name: r.bad_objects for r in jobs.reject_unknown_formats(spark, source).collect()}
+    assert "sales_csv_backfill" in refused and "returns_sheet" not in refused
