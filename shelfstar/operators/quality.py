@@ -279,7 +279,7 @@ def staged_rows_summary(staged: DataFrame, entity: Entity) -> DataFrame:
         .groupBy(*keys)
         .agg(F.sum("_n").alias("_key_rows"))
     )
-    marked = lookup_join(distinct_rows, per_key, keys)
+    marked = lookup_join(distinct_rows, per_key, keys, hot_source=staged.select(*keys))
     return marked.groupBy("source_system").agg(
         F.sum("_n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(_any_null(keys), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_key_rows"),
