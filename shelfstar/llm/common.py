@@ -34,6 +34,12 @@ def text_slices(batches: Iterator[pa.RecordBatch], limit: int = 1 << 21) -> Iter
             start = stop
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """``_row``, the whole row, beside its doc_id, source and text, so that no other column's name can clash."""
+    own = [F.col(c) for c in ("doc_id", "source", "text") if c in rows.columns]
+    return rows.select(F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("_row"), *own)
+
+
 def text_bytes(batch: pa.RecordBatch) -> list[bytes]:
     """The UTF-8 bytes of every text; a missing text has none."""
     return [x or b"" for x in batch["text"].cast(pa.binary()).to_pylist()]

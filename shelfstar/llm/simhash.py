@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstar.llm.common import components, text_bytes, text_slices
+from shelfstar.llm.common import components, packed, text_bytes, text_slices
 from shelfstar.session import materialize
 
 SEED = 42
@@ -239,15 +239,16 @@ def without_near_duplicates(docs: DataFrame, shingle: int, max_bits: int = 3) ->
     Rows without a doc_id are kept where their whole group has none.
     """
     found = near_duplicates(docs, shingle, max_bits)
-    stay = (
+    stay = materialize(
         found.filter("doc_id <=> component_id")
         .groupBy("doc_id")
         .agg((F.count("*") > 1).alias("_again"))
         .withColumnRenamed("doc_id", "_kept")
     )
-    kept = docs.join(materialize(stay), F.col("doc_id").eqNullSafe(F.col("_kept")))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    once = kept.filter("not _again").select(columns)
-    again = kept.filter("_again and doc_id is not null").select(columns).dropDuplicates(["doc_id"])
-    unnamed = kept.filter("_again and doc_id is null").select(columns).dropDuplicates(["text"])
-    return once.union(again).union(unnamed)
+    kept = packed(docs).join(stay, F.col("doc_id").eqNullSafe(F.col("_kept")))
+    if not stay.filter("_again").head(1):
+        return kept.select("_row.*")
+    once = kept.filter("not _again")
+    again = kept.filter("_again and doc_id is not null").dropDuplicates(["doc_id"])
+    unnamed = kept.filter("_again and doc_id is null").dropDuplicates(["text"])
+    return once.union(again).union(unnamed).select("_row.*")
