@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstar.llm.common import WORD, running_total
+from shelfstar.llm.common import WORD, packed, running_total
 
 
 def targets(sizes: list[int], weights: list[float], total: int, times: int) -> list[float]:
@@ -125,3 +125,23 @@ def mix(
         "quota",
         (taken_before(before + F.col("size")) - taken_before(before)).cast("long").alias("taken"),
     )
+
+
+def apply_mix(docs: DataFrame, weight_of: Callable[[int], float]) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, to the nearest whole document.
+
+    Rows that agree in doc_id, source and number of words get the same number
+    of copies, that of their mean.  Texts without words are left out.
+    """
+    key = ["doc_id", "source", "size"]
+    taken = mix(docs, weight_of).filter("taken > 0").groupBy(*key).agg(F.avg("taken").alias("taken"))
+    times = F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")
+    copies = taken.select(*(F.col(c).alias(f"_{c}") for c in key), times)
+    sized = packed(docs).withColumn("_words", F.regexp_count("text", F.lit(WORD)))
+    same = (
+        sized["doc_id"].eqNullSafe(copies["_doc_id"])
+        & sized["source"].eqNullSafe(copies["_source"])
+        & (sized["_words"] == copies["_size"])
+    )
+    joined = sized.join(copies.filter("_copies > 0"), same)
+    return joined.select("_row", F.explode(F.sequence(F.lit(1), "_copies"))).select("_row.*")
