@@ -17,16 +17,15 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="shelfstar-tests-")
-    builder = (
+    session = (
         SparkSession.builder.master("local[8]")
         .appName("shelfstar-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+        .getOrCreate()
     )
-    session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
