@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstar.session import materialize
@@ -40,6 +40,11 @@ def packed(rows: DataFrame) -> DataFrame:
     return rows.select(F.struct(*(F.col(f"`{c}`") for c in rows.columns)).alias("_row"), *own)
 
 
+def unpacked(rows: DataFrame, *more: Column) -> DataFrame:
+    """The columns of ``_row`` and ``more``, which are computed from the other columns of ``rows`` only."""
+    return rows.select(F.struct(F.col("_row.*"), *more).alias("_all")).select("_all.*")
+
+
 def text_bytes(batch: pa.RecordBatch) -> list[bytes]:
     """The UTF-8 bytes of every text; a missing text has none."""
     return [x or b"" for x in batch["text"].cast(pa.binary()).to_pylist()]

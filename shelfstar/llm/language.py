@@ -153,7 +153,7 @@ def fit(languages: list[str], places: np.ndarray, grams: np.ndarray, counts: np.
     return Model(languages, seen, left, np.zeros(width), np.full(width, np.inf))
 
 
-def learn(samples: DataFrame, quantile: float = 0.999, slack: float = 1.5) -> Model:
+def learn(samples: DataFrame, quantile: float = 0.999, slack: float = 2.75) -> Model:
     """A model of the languages in ``samples``, a bounded number of rows with ``text`` and ``lang``.
 
     N-grams are counted where the texts are; the driver gets one row for each

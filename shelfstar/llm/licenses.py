@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstar.llm.common import packed
+from shelfstar.llm.common import packed, unpacked
 
 #: What stands between words, which are runs of ASCII letters, digits and all non-ASCII characters.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -130,11 +130,7 @@ def _starts(word: str, at: int) -> Column:
 def _best_fit(posting: Posting) -> Column:
     """The largest share of the template's weight that stands in place anywhere in the text with the key phrase."""
     total = sum(weight for _, _, weight in posting.words)
-    starts = F.array_distinct(
-        F.concat(
-            *(_starts(word, at) for word, at, _ in posting.words)
-        )
-    )
+    starts = F.array_distinct(F.concat(*(_starts(word, at) for word, at, _ in posting.words)))
 
     def fit(start: Column) -> Column:
         found = sum(
@@ -174,8 +170,8 @@ def scan_licenses(docs: DataFrame, index: list[Posting], share: float = 0.7) ->
     fits = F.array(*(F.struct(F.lit(p.label).alias("label"), _best_fit(p).alias("fit")) for p in index))
     some = F.size("_rare") > 0
     none = F.array().cast("array<struct<label:string,fit:double>>")
-    return rows.select(
-        "_row.*",
+    return unpacked(
+        rows,
         count.cast("long").alias("n_words"),
         phrases.alias("phrases"),
         F.when(some, F.filter(fits, lambda x: x["fit"] >= share)).otherwise(none).alias("templates"),

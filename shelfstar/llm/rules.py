@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstar.llm.common import packed
+from shelfstar.llm.common import packed, unpacked
 
 BUCKETS = 1 << 14
 WINDOW = 5
@@ -118,8 +118,8 @@ def apply_rules(docs: DataFrame, ratios: list[float], least: float = -0.12) -> D
         F.lit(0.0),
         lambda total, g: total + F.get(table, g["one"]) + F.get(table, g["two"]),
     )
-    rows = rows.select(
-        "_row.*",
+    rows = unpacked(
+        rows,
         count.cast("long").alias("n_words"),
         F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),

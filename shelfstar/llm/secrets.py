@@ -183,7 +183,7 @@ def learn(docs: DataFrame, recall: float = 0.95, most: int = 4000) -> Network:
         for batch in text_slices(batches):
             texts = text_bytes(batch)
             text, start, end, windows = candidates(texts)
-            known = _overlap(texts, text, start, end)
+            known = _touched([known_spans(t) for t in texts], text, start, end)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([w.tobytes() for w in windows], pa.binary()), pa.array(known.astype(np.int32))],
                 ["window", "label"],
@@ -199,10 +199,17 @@ def learn(docs: DataFrame, recall: float = 0.95, most: int = 4000) -> Network:
     return fit(np.concatenate([own, made]), np.concatenate([rows["label"].to_numpy(), labels]), recall)
 
 
-def _overlap(texts: list[bytes], text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Whether a span found by the patterns touches each candidate."""
-    spans = {i: known_spans(texts[i]) for i in np.unique(text)}
-    return np.array([any(a < e and s < b for a, _, b in spans[i]) for i, s, e in zip(text, start, end)], bool)
+def _touched(known: list[list[tuple[int, int, int]]], text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each candidate, sorted by text, whether one of its text's known spans (sorted) overlaps it."""
+    out = np.zeros(len(text), bool)
+    upto = np.searchsorted(text, np.arange(len(known) + 1))
+    for spans, a, b in zip(known, upto[:-1], upto[1:]):
+        if spans and b > a:
+            first, _, last = np.array(spans).T
+            # Of the spans that start before the candidate's end, the one that reaches furthest.
+            reach = np.concatenate([[-1], np.maximum.accumulate(last)])
+            out[a:b] = reach[np.searchsorted(first, end[a:b])] > start[a:b]
+    return out
 
 
 def find_secrets(docs: DataFrame, network: Network) -> DataFrame:
@@ -219,28 +226,27 @@ def find_secrets(docs: DataFrame, network: Network) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]):
         for batch in text_slices(batches):
             texts = text_bytes(batch)
-            spans = [[(a, k, b, 1.0) for a, k, b in known_spans(t)] for t in texts]
+            known = [known_spans(t) for t in texts]
             text, start, end, windows = candidates(texts)
             scores = network.scores(windows)
-            for i, s, e, score in zip(text, start.tolist(), end.tolist(), scores.tolist()):
-                if score >= network.threshold and not any(a < e and s < b for a, k, b, _ in spans[i] if k < 3):
-                    spans[i].append((s, 3, e, score))
-            found = [
-                [
-                    {"kind": KINDS[k], "start": _characters(t, a), "end": _characters(t, b), "score": score}
-                    for a, k, b, score in sorted(own)
-                ]
-                for t, own in zip(texts, spans)
-            ]
+            new = (scores >= network.threshold) & ~_touched(known, text, start, end)
+            spans = [[(*span, 1.0) for span in own] for own in known]
+            for i, *span in zip(text[new], start[new].tolist(), end[new].tolist(), scores[new].tolist()):
+                spans[i].append((span[0], 3, *span[1:]))
+            found = [_in_characters(t, sorted(own)) for t, own in zip(texts, spans)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(item))], ["doc_id", "secrets"])
 
     fields = "array<struct<kind:string,start:bigint,end:bigint,score:double>>"
     return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, secrets {fields}")
 
 
-def _characters(text: bytes, upto: int) -> int:
-    """How many characters the first ``upto`` bytes hold."""
-    return len(text[:upto].decode())
+def _in_characters(text: bytes, spans: list[tuple[int, int, int, float]]) -> list[dict]:
+    """The spans with their places counted in characters instead of bytes."""
+    if not spans:
+        return []
+    # Every byte but the later ones of a character, 10xxxxxx, begins one.
+    upto = np.concatenate([[0], np.cumsum(np.frombuffer(text, np.uint8) & 0xC0 != 0x80)])
+    return [{"kind": KINDS[k], "start": int(upto[a]), "end": int(upto[b]), "score": score} for a, k, b, score in spans]
 
 
 def span_list(secrets: str, kinds: tuple[str, ...] = KINDS):
