@@ -78,8 +78,8 @@ class Model:
     languages: list[str]
     seen: list[tuple[np.ndarray, np.ndarray]]
     left: list[tuple[np.ndarray, np.ndarray]]
-    usual: np.ndarray  # by language: mean nats for each symbol of its texts
-    spread: np.ndarray  # by language: how far a text may lie above, times the root of its length
+    usual: np.ndarray  # by language: median nats for each symbol of its texts
+    room: float  # how far a text may lie above, times the root of its length
 
     def nats(self, grams: np.ndarray) -> np.ndarray:
         """For each ORDER-gram and language, minus the log probability of its last symbol after the others."""
@@ -109,7 +109,7 @@ class Model:
         """For each text: the place of its language (-1: no letter), a score from 0 to 1, and the excess.
 
         The excess is how many nats for each symbol the text needs above its
-        language's mean, times the root of its length, as chance would have it.
+        language's median, times the root of its length, as chance would have it.
         """
         found, starts = symbols_of(texts)
         nats, lengths = self.cross_entropy(found, starts), np.minimum(np.diff(starts), SURE)
@@ -150,18 +150,22 @@ def fit(languages: list[str], places: np.ndarray, grams: np.ndarray, counts: np.
         # A shorter n-gram counts once for each symbol that stands before it.
         at, places = np.nonzero(table)
         grams, counts = known[at] & np.uint32((1 << BITS * (n - 1)) - 1), np.ones(len(at))
-    return Model(languages, seen, left, np.zeros(width), np.full(width, np.inf))
+    return Model(languages, seen, left, np.full(width, np.inf), np.inf)
 
 
-def learn(samples: DataFrame, quantile: float = 0.999, slack: float = 2.75) -> Model:
+def learn(samples: DataFrame, deviations: float = 70) -> Model:
     """A model of the languages in ``samples``, a bounded number of rows with ``text`` and ``lang``.
 
     N-grams are counted where the texts are; the driver gets one row for each
     n-gram and language, of which there are at most 2^24 a language and in
-    practice some ten thousands.  A text is later rejected if its excess is
-    over ``slack`` times what the ``quantile`` of the samples stays under.
+    practice some ten thousands.  One text in five is not counted but measured:
+    later texts are rejected if their excess is over so many ``deviations``, the
+    median distance of these from their language's median.  That leaves room for
+    texts half in another language or in symbols; texts of unknown languages lie
+    further off from some twenty letters on.  A language without any accepts all.
     """
     samples = samples.filter("text is not null and lang is not null").select("lang", "text")
+    held = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
 
     def count(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
@@ -173,8 +177,8 @@ def learn(samples: DataFrame, quantile: float = 0.999, slack: float = 2.75) -> M
                         ["lang", "gram", "n"],
                     )
 
-    counted = samples.mapInArrow(count, "lang string, gram int, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    rows = counted.toArrow()
+    counted = samples.filter(~held).mapInArrow(count, "lang string, gram int, n bigint")
+    rows = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     if not rows.num_rows:
         raise ValueError("no text with a language to learn from")
     languages = sorted(pc.unique(rows["lang"]).to_pylist())
@@ -190,14 +194,14 @@ def learn(samples: DataFrame, quantile: float = 0.999, slack: float = 2.75) -> M
                 ["place", "nats", "length"],
             )
 
-    # A few numbers for each sampled text.
-    texts = samples.mapInArrow(measure, "place bigint, nats double, length bigint").toArrow()
+    # A few numbers for each text held back.
+    texts = samples.filter(held).mapInArrow(measure, "place bigint, nats double, length bigint").toArrow()
     place, nats, lengths = (texts[c].to_numpy() for c in ("place", "nats", "length"))
-    for k in np.unique(place):
-        own = place == k
-        model.usual[k] = nats[own].mean()
-        above = (nats[own] - model.usual[k]) * np.sqrt(np.minimum(lengths[own], SURE))
-        model.spread[k] = max(1.0, slack * np.quantile(above, quantile))
+    if len(place):
+        for k in np.unique(place):
+            model.usual[k] = np.median(nats[place == k])
+        excess = (nats - model.usual[place]) * np.sqrt(np.minimum(lengths, SURE))
+        model.room = max(4.0, deviations * float(np.median(np.abs(excess))))
     return model
 
 
@@ -214,7 +218,7 @@ def in_known_languages(docs: DataFrame, model: Model) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]):
         for batch in text_slices(batches):
             place, _, excess = model.judge(batch["text"])
-            yield batch.filter(pa.array((place >= 0) & (excess <= model.spread[place])))
+            yield batch.filter(pa.array((place >= 0) & (excess <= model.room)))
 
     return docs.mapInArrow(choose, docs.schema)
 
@@ -233,7 +237,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     def label(batches: Iterator[pa.RecordBatch]):
         for batch in text_slices(batches):
             place, score, excess = model.judge(batch["text"])
-            fits = (place >= 0) & (excess <= model.spread[place])
+            fits = (place >= 0) & (excess <= model.room)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, names.take(pa.array(place % len(names))), pa.array(score), pa.array(fits)],
                 [*batch.schema.names, "lang_pred", "lang_score", "lang_accepted"],
