@@ -21,7 +21,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], limit: int = 1 << 21) -> Iter
     """The batches cut so that the ``text`` of a slice stays near ``limit`` bytes.
 
     A text longer than that makes a slice of its own, so memory follows the
-    longest text and not the number of rows Spark puts into a batch.
+    longest text and not the number of rows Spark puts into a batch.  What Arrow
+    keeps for later use is given back after each batch, since workers live on.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
@@ -32,6 +33,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], limit: int = 1 << 21) -> Iter
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        pa.default_memory_pool().release_unused()
 
 
 def packed(rows: DataFrame) -> DataFrame:

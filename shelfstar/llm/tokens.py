@@ -33,6 +33,7 @@ _SPACES = r"\x09-\x0D\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x
 UNSAFE_SPACE = f"[{_SPACES}] | [{_SPACES}]"
 #: Words whose ids a Python worker keeps (about 40 bytes each); others are encoded anew in each slice of texts.
 KNOWN_WORDS = 2_000_000
+AT_ONCE = 1 << 13  # texts or words given to the tokenizer together
 
 FILE_OPTIONS = {
     "compression": "zstd",
@@ -65,15 +66,21 @@ class Encoder:
         self.spans = np.empty((0, 2), np.int32)  # where the ids of each start and end in self.ids
         self.ids, self.used = np.empty(1 << 20, np.int32), 0
 
-    def _add(self, texts: list[str], at: int) -> tuple[np.ndarray, int]:
-        """Writes the ids of ``texts`` to self.ids from ``at`` on; their spans, and the end of all."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        ends = at + np.cumsum([0, *map(len, found)])
-        stop = int(ends[-1])
-        if stop > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.empty(max(stop - len(self.ids), len(self.ids) // 2), np.int32)])
-        self.ids[at:stop] = np.fromiter(chain.from_iterable(found), np.int32, stop - at)
-        return np.stack([ends[:-1], ends[1:]], axis=1).astype(np.int32), stop
+    def _add(self, texts: pa.Array, at: int, lead: str = "") -> tuple[np.ndarray, int]:
+        """Writes the ids of ``texts``, each after ``lead``, to self.ids from ``at`` on; their spans, and the end of all."""
+        ends = [np.array([at])]
+        # The tokenizer's own results take far more memory than ids, so few are held at a time.
+        for start in range(0, len(texts), AT_ONCE):
+            part = [lead + t for t in texts[start : start + AT_ONCE].to_pylist()]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            ends.append(at + np.cumsum([len(ids) for ids in found]))
+            stop = int(ends[-1][-1])
+            if stop > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.empty(max(stop - len(self.ids), len(self.ids) // 2), np.int32)])
+            self.ids[at:stop] = np.fromiter(chain.from_iterable(found), np.int32, stop - at)
+            at = stop
+        ends = np.concatenate(ends)
+        return np.stack([ends[:-1], ends[1:]], axis=1).astype(np.int32), at
 
     def _words(self, words: pa.Array) -> tuple[np.ndarray, int]:
         """Spans in self.ids of each of these different words with a space before it; where the next ids may go."""
@@ -86,7 +93,7 @@ class Encoder:
         spans = np.empty((len(words), 2), np.int32)
         spans[known] = self.spans[place[known]]
         new = np.flatnonzero(~known)
-        spans[new], stop = self._add([" " + w for w in words.take(pa.array(new)).to_pylist()], self.used)
+        spans[new], stop = self._add(words.take(pa.array(new)), self.used, " ")
         kept = new[: max(0, KNOWN_WORDS - len(self.hashes))]
         if len(kept):
             order = kept[np.argsort(hashes[kept])]
@@ -102,7 +109,7 @@ class Encoder:
         starts = pieces.offsets.to_numpy()
         words = pieces.flatten()
         # A text's first piece has no space before it; it and the uncut texts are encoded as they are.
-        heads = pc.if_else(whole, texts, words.take(pieces.offsets[:-1])).to_pylist()
+        heads = pc.if_else(whole, texts, words.take(pieces.offsets[:-1]))
         coded = words.dictionary_encode()
         spans, free = self._words(coded.dictionary)
         spans = spans[coded.indices.to_numpy()]
@@ -131,7 +138,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
     def encoded(batches):
         part, before = TaskContext.get().partitionId(), 0
         encoder = _encoder(tokenizer_file)
-        for batch in text_slices(batches, 1 << 23):
+        for batch in text_slices(batches, 1 << 22):
             ids, counts = encoder.encode(batch["text"])
             ends = np.cumsum(counts, dtype=np.int64)
             ids = np.insert(ids, ends, end_id)
