@@ -132,7 +132,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
 
     ``tokens`` are the ids of the whole text and then ``end_id``; a missing
     text has only that.  Documents that share a doc_id stand in the order of
-    their texts.
+    their texts' hashes, so that no text has to be sampled for the ranges.
     """
 
     def encoded(batches):
@@ -157,9 +157,10 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
 
     kind = dict(docs.dtypes)["doc_id"]
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    order = ["doc_id", F.xxhash64("text")]
     return (
-        rows.repartitionByRange("doc_id", "text")
-        .sortWithinPartitions("doc_id", "text")
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order, "text")
         .mapInArrow(encoded, f"part int, before bigint, doc_id {kind}, n_tokens bigint, tokens array<int>")
     )
 

@@ -23,7 +23,8 @@ def plain_ids(tokenizer, text):
 
 
 def check(spark, docs, path, tokenizer):
-    texts = sorted(docs.select("doc_id", "text").collect(), key=lambda r: (r[0] is not None, r[0] or 0, (r[1] or "").encode()))
+    texts = docs.selectExpr("doc_id", "text", "xxhash64(coalesce(text, ''))").collect()
+    texts = [r[:2] for r in sorted(texts, key=lambda r: (r[0] is not None, r[0] or 0, r[2]))]
     start, expected = 0, []
     for n, text in texts:
         ids = plain_ids(tokenizer, text)
