@@ -270,10 +270,21 @@ def heavy_hitter_products(spark, source_dir):
 
 
 # -- landing ------------------------------------------------------------------
-def _objects(spark, source_dir, kinds=(landing.OBJECT, landing.ENDPOINT)):
-    raw = _t(spark, source_dir, "raw_objects")
+def _objects(spark, source_dir, *tables, source=None):
+    """Classified objects: all, or those of some landing tables or of one source."""
     manifest = _t(spark, source_dir, "source_manifest")
-    return materialize(landing.classify(landing.fetched_objects(raw, manifest, kinds)))
+    if tables:
+        manifest = manifest.filter(F.lower("landing_table").isin(*tables))
+    if source:
+        manifest = manifest.filter(F.col("source_name") == source)
+    return materialize(landing.classify(landing.fetched_objects(_t(spark, source_dir, "raw_objects"), manifest)))
+
+
+def _bucket_objects(spark, source_dir):
+    """Fetched bucket objects with their format, not parsed."""
+    raw, manifest = _t(spark, source_dir, "raw_objects"), _t(spark, source_dir, "source_manifest")
+    objects = landing.fetched_objects(raw, manifest, (landing.OBJECT,))
+    return objects.withColumn("format", landing.object_format(F.col("kind"), F.col("location")))
 
 
 def _csv_objects(spark, source_dir):
@@ -379,8 +390,7 @@ def land_json(spark, source_dir):
 
 
 def _land_csv(spark, source_dir, source_name, entity):
-    classified = _objects(spark, source_dir).filter(F.col("source_name") == source_name)
-    return landing.csv_landing_rows(classified, entity)
+    return landing.csv_landing_rows(_objects(spark, source_dir, source=source_name), entity)
 
 
 def land_csv(spark, source_dir):
@@ -398,31 +408,29 @@ def land_products_csv(spark, source_dir):
     return _land_csv(spark, source_dir, "products_csv", PRODUCTS)
 
 
-def _json_table(spark, source_dir, table):
-    return landing.json_landing_rows(_objects(spark, source_dir), table)
+def _json_rows(spark, source_dir, *tables):
+    return landing.json_landing_rows(_objects(spark, source_dir, *tables))
 
 
 def json_flatten_products(spark, source_dir):
     """Product rows of the landed product documents."""
-    docs = _json_table(spark, source_dir, "lnd_products_json").unionByName(
-        _json_table(spark, source_dir, "lnd_products_api")
-    )
+    docs = _json_rows(spark, source_dir, "lnd_products_json", "lnd_products_api")
     return staging.flatten_products(docs).drop("loaded_at")
 
 
 def json_flatten_users(spark, source_dir):
     """User rows of the landed user pages."""
-    return staging.flatten_users(_json_table(spark, source_dir, "lnd_users_api")).drop("loaded_at")
+    return staging.flatten_users(_json_rows(spark, source_dir, "lnd_users_api")).drop("loaded_at")
 
 
 def json_flatten_sales(spark, source_dir):
     """Sale-line rows of the landed sales documents."""
-    return staging.flatten_sales(_json_table(spark, source_dir, "lnd_sales_json")).drop("loaded_at")
+    return staging.flatten_sales(_json_rows(spark, source_dir, "lnd_sales_json")).drop("loaded_at")
 
 
 def stage_products(spark, source_dir):
     """Staged products from the product CSV, JSON and API landing tables."""
-    classified = _objects(spark, source_dir)
+    classified = _objects(spark, source_dir, "lnd_products_csv", "lnd_products_json", "lnd_products_api")
     return staging.stage_products(
         landing.csv_landing_rows(classified, PRODUCTS, "lnd_products_csv"),
         landing.json_landing_rows(classified, "lnd_products_json"),
@@ -432,7 +440,7 @@ def stage_products(spark, source_dir):
 
 def stage_users(spark, source_dir):
     """Staged users from the customer CSV and users API landing tables."""
-    classified = _objects(spark, source_dir)
+    classified = _objects(spark, source_dir, "lnd_customers_csv", "lnd_users_api")
     return staging.stage_users(
         landing.csv_landing_rows(classified, USERS, "lnd_customers_csv"),
         landing.json_landing_rows(classified, "lnd_users_api"),
@@ -441,7 +449,7 @@ def stage_users(spark, source_dir):
 
 def stage_sales(spark, source_dir):
     """Staged sale lines from the sales CSV and JSON landing tables."""
-    classified = _objects(spark, source_dir)
+    classified = _objects(spark, source_dir, "lnd_sales_csv", "lnd_sales_json")
     return staging.stage_sales(
         landing.csv_landing_rows(classified, SALES, "lnd_sales_csv"),
         landing.json_landing_rows(classified, "lnd_sales_json"),
@@ -450,17 +458,17 @@ def stage_sales(spark, source_dir):
 
 def conform_to_table(spark, source_dir):
     """For each CSV object and landing column, the header position feeding it."""
-    return conform.conform_to_table(_objects(spark, source_dir, (landing.OBJECT,)))
+    return conform.conform_to_table(_bucket_objects(spark, source_dir))
 
 
 def schema_drift_report(spark, source_dir):
     """Kept, skipped and absent columns of each CSV object, with non-NULL counts."""
-    return conform.schema_drift_report(_objects(spark, source_dir, (landing.OBJECT,)))
+    return conform.schema_drift_report(_bucket_objects(spark, source_dir))
 
 
 def coerce_types(spark, source_dir):
     """Per CSV object and kept column: values that fail to convert."""
-    return conform.coerce_types(_objects(spark, source_dir, (landing.OBJECT,)))
+    return conform.coerce_types(_bucket_objects(spark, source_dir))
 
 
 # -- archives and whole runs ---------------------------------------------------
@@ -470,7 +478,7 @@ def archive_snapshot(spark, source_dir):
     archive.archive_snapshot(wh, "lnd_sales_csv", "r1", dt.datetime(2024, 7, 1))
     archive.archive_snapshot(wh, "lnd_sales_csv", "r2", dt.datetime(2024, 7, 2))
     archive.archive_snapshot(wh, "lnd_sales_csv", "r2", dt.datetime(2024, 7, 2))
-    return wh.read_partitioned(archive.archive_name("lnd_sales_csv"))
+    return wh.table(archive.archive_name("lnd_sales_csv"))
 
 
 def archive_all(spark, source_dir):

@@ -4,8 +4,9 @@ For each product the stored fact lines give a mean and standard deviation of
 quantity, unit price and line total (one aggregation with map-side partial
 sums).  Each kept staged line -- filled and derived as the sales load would
 load it -- gets a z-score per measure, and its anomaly score is the largest
-absolute z-score.  Lines of products without at least two stored lines, or
-measures with no spread, get no score for that measure.
+absolute z-score.  Where all stored values are equal, such as a constant price,
+the score is the relative deviation from that value: ten times the price scores 9.
+Lines of products without at least two stored lines get no score.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ def sales_anomaly_scores(staged_sales: DataFrame, products: DataFrame, fact: Dat
     scored = lookup_join(kept, product_history(fact), "product_id", hot_source=staged_sales.select("product_id"))
     zs = []
     for m in MEASURES:
-        sd = F.col(f"_sd_{m}")
-        z = F.when(sd > 0, (F.col(m).cast("double") - F.col(f"_mean_{m}")) / sd)
+        sd, mean = F.col(f"_sd_{m}"), F.col(f"_mean_{m}")
+        # Rounding can leave a trace of spread around equal values.
+        spread = F.when(sd > 1e-9 * F.abs(mean), sd).when(sd.isNotNull() & (mean != 0), F.abs(mean))
+        z = (F.col(m).cast("double") - mean) / spread
         zs.append(z.alias(f"{m}_z"))
     out = scored.select(
         "sale_id", "product_id", *MEASURES, F.coalesce("history_lines", F.lit(0)).alias("history_lines"), *zs

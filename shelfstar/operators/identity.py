@@ -17,11 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstar.operators.merge import FANOUT, hot_keys
+from shelfstar.operators.merge import FANOUT, hot_keys, lookup_join
 from shelfstar.session import ensure_checkpoint_dir
 
 MIN_PHONE_DIGITS = 7
-MAX_ROUNDS = 64
 
 
 def normalized_email(email: Column) -> Column:
@@ -41,7 +40,7 @@ def contact_edges(records: DataFrame) -> DataFrame:
     return email.unionByName(phone).filter(F.col("token").isNotNull()).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(user_id, person_id) with person_id the smallest user_id of its component."""
     ensure_checkpoint_dir(vertices.sparkSession)
     edges = edges.checkpoint(eager=True)
@@ -57,7 +56,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     )
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(FANOUT - 1))).otherwise(F.array(F.lit(0)))
     labels = vertices.select("user_id", F.col("user_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         token_label = edges.join(labels, on="user_id").groupBy("token").agg(F.min("label").alias("tl"))
         repeated = token_label.join(hot, on="token", how="left").select(
             "token", "tl", F.explode(copies).alias("_salt")
@@ -73,7 +72,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             F.least("label", F.coalesce("offer", "label")).alias("_new"),
         )
         parents = proposed.select(F.col("user_id").alias("_new"), F.col("_new").alias("_jump"))
-        step = proposed.join(parents, on="_new", how="left").select(
+        # Once a large group has formed, most users share one label.
+        step = lookup_join(proposed, parents, "_new").select(
             "user_id",
             F.least("_new", F.coalesce("_jump", "_new")).alias("_next"),
             "label",
@@ -86,7 +86,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         labels = step.drop("_moved")
         if not moved:
             return labels.select("user_id", F.col("label").alias("person_id"))
-    raise RuntimeError(f"identity links did not settle in {max_rounds} rounds")
 
 
 def link_user_identities(users: DataFrame, staged_users: DataFrame) -> DataFrame:

@@ -35,10 +35,10 @@ def _landing_types(entity: Column) -> Column:
     return out
 
 
-def conformable(classified: DataFrame) -> DataFrame:
+def conformable(objects: DataFrame) -> DataFrame:
     """2xx CSV objects with parsed header, normalized names and landing columns,
     minus those with colliding or non-overlapping headers."""
-    csv = classified.filter(F.col("http_status").between(200, 299) & (F.col("format") == "csv"))
+    csv = objects.filter(F.col("http_status").between(200, 299) & (F.col("format") == "csv"))
     parsed = with_parsed_csv(
         csv.select("object_id", "landing_table", "entity", "body"), "body", "_p"
     ).select(
@@ -53,9 +53,9 @@ def conformable(classified: DataFrame) -> DataFrame:
     return parsed.filter((F.size(kept) > 0) & (F.size(kept) == F.size(F.array_distinct(kept))))
 
 
-def conform_to_table(classified: DataFrame) -> DataFrame:
+def conform_to_table(objects: DataFrame) -> DataFrame:
     """One row per object and landing column: the header position feeding it."""
-    objs = conformable(classified)
+    objs = conformable(objects)
     return objs.select(
         "object_id", "landing_table", "norm", F.explode("landing").alias("column_name")
     ).select(
@@ -66,9 +66,9 @@ def conform_to_table(classified: DataFrame) -> DataFrame:
     )
 
 
-def schema_drift_report(classified: DataFrame) -> DataFrame:
+def schema_drift_report(objects: DataFrame) -> DataFrame:
     """Kept, skipped and absent names per object, with non-NULL value counts."""
-    objs = conformable(classified)
+    objs = conformable(objects)
     header_cols = objs.select(
         "object_id", "landing", "records", F.posexplode("norm").alias("_pos", "column_name")
     ).select(
@@ -92,9 +92,9 @@ def schema_drift_report(classified: DataFrame) -> DataFrame:
     return present.unionByName(absent)
 
 
-def coerce_types(classified: DataFrame) -> DataFrame:
+def coerce_types(objects: DataFrame) -> DataFrame:
     """Per object and kept, non-string column: values that fail to convert."""
-    objs = conformable(classified).withColumn("_types", _landing_types(F.col("entity")))
+    objs = conformable(objects).withColumn("_types", _landing_types(F.col("entity")))
     cols = objs.select(
         "object_id", "records", "_types", F.posexplode("norm").alias("_pos", "column_name")
     ).filter(F.array_contains(F.map_keys("_types"), F.col("column_name")))

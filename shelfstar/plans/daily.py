@@ -79,7 +79,10 @@ def run_daily_load(
         return loads.load_dimension(wh, USERS, staged, run_ts, run_id, on_repeated_keys).rows_written
 
     def load_sales():
-        return loads.load_sales(wh, staged_sales(wh), run_id).rows_written
+        # The load reads its lines several times; they are flattened once.
+        folder = wh.staging_folder("staged-sales")
+        staged_sales(wh).write.parquet(folder)
+        return loads.load_sales(wh, wh.spark.read.parquet(folder), run_id).rows_written
 
     def archive_landing():
         done = archive.archive_all(wh, sources, run_id, run_ts)

@@ -34,13 +34,13 @@ from shelfstar.sources.json_docs import json_type, parse_document
 
 OBJECT = "object"
 ENDPOINT = "endpoint"
-# The manifest is configuration: one row per source.  It is read to the driver
-# to plan the table writes and broadcast to the object scan, so its size is
-# checked against this bound.
-MAX_MANIFEST_ROWS = 10_000
 EXCERPT_CHARS = 200
 
 
+class MixedFormats(ValueError):
+    """Sources of one landing table come in formats that land differently."""
+
+
 @dataclass(frozen=True)
 class Source:
     source_name: str
@@ -53,9 +53,7 @@ class Source:
 
 
 def read_manifest(manifest: DataFrame) -> list[Source]:
-    rows = manifest.limit(MAX_MANIFEST_ROWS + 1).collect()
-    if len(rows) > MAX_MANIFEST_ROWS:
-        raise ValueError(f"manifest holds more than {MAX_MANIFEST_ROWS} sources")
+    """The sources, objects first, then by run order.  The manifest is the run's configuration, one row per source."""
     return sorted(
         (
             Source(
@@ -67,7 +65,7 @@ def read_manifest(manifest: DataFrame) -> list[Source]:
                 int(r["run_order"]),
                 bool(r["enabled"]),
             )
-            for r in rows
+            for r in manifest.collect()
         ),
         key=lambda s: (s.kind != OBJECT, s.run_order),
     )
@@ -77,7 +75,8 @@ def landing_tables(sources: list[Source], kinds=(OBJECT, ENDPOINT)) -> list[tupl
     """(table, layout, entity) of every enabled source's table, in order of first
     appearance (objects first, then by run order).  ``layout`` is 'csv' or
     'json'; a table whose sources name no supported format keeps the CSV
-    layout of its entity, so it is still refreshed (to no rows)."""
+    layout of its entity, so it is still refreshed (to no rows).  A table cannot
+    hold both layouts: sources of both formats raise :class:`MixedFormats`."""
     out: dict[str, tuple[str, str | None, str]] = {}
     for s in sources:
         if not s.enabled or s.kind not in kinds:
@@ -88,7 +87,10 @@ def landing_tables(sources: list[Source], kinds=(OBJECT, ENDPOINT)) -> list[tupl
             layout = "csv"
         else:
             layout = None
-        if s.landing_table not in out or out[s.landing_table][1] is None:
+        known = out.get(s.landing_table, (None, None, None))[1]
+        if known and layout and known != layout:
+            raise MixedFormats(f"{s.landing_table} is fed by CSV and JSON sources, {s.source_name} among them")
+        if known is None:
             out[s.landing_table] = (s.landing_table, layout, s.entity)
     return [(t, layout or "csv", e) for t, layout, e in out.values()]
 
@@ -106,8 +108,7 @@ def fetched_objects(raw: DataFrame, manifest: DataFrame, kinds=(OBJECT, ENDPOINT
             "run_order",
         )
     )
-    read_manifest(manifest)  # bound check before broadcasting
-    return raw.join(F.broadcast(sources), on="source_name", how="inner")
+    return raw.join(sources, on="source_name", how="inner")
 
 
 def object_format(kind: Column, location: Column) -> Column:
@@ -287,7 +288,7 @@ def refresh_landing(
     before endpoints and in run order.  Tables of other kinds are untouched.
     Row counts are observed during each table's write.
     """
-    sources = read_manifest(manifest)
+    tables = landing_tables(read_manifest(manifest), kinds)
     # Sources whose keys name no supported format are refused (and recorded)
     # before any landing table is written.
     wh.publish("refused_sources", reject_unknown_formats(raw, manifest))
@@ -301,7 +302,7 @@ def refresh_landing(
     wh.publish("extract_report", extract_report(classified))
     wh.write_partition("quarantine_objects", quarantine_rows(classified), "run_id", run_id)
     counts: dict[str, int] = {}
-    for table, layout, entity in landing_tables(sources, kinds):
+    for table, layout, entity in tables:
         observation = Observation()
         rows = landing_rows(classified, table, layout, entity).observe(
             observation, F.count(F.lit(1)).alias("rows")
@@ -341,9 +342,8 @@ def reject_unknown_formats(raw: DataFrame, manifest: DataFrame) -> DataFrame:
         .groupBy("source_name")
         .agg(F.count(F.lit(1)).cast("bigint").alias("bad_objects"))
     )
-    read_manifest(manifest)  # bound check before broadcasting
     return (
-        bad_objects.join(F.broadcast(sources), on="source_name", how="right")
+        bad_objects.join(sources, on="source_name", how="right")
         .withColumn("bad_objects", F.coalesce("bad_objects", F.lit(0)).cast("bigint"))
         .filter(~supported(F.col("location")) | (F.col("bad_objects") > 0))
         .select("source_name", "location", "bad_objects")

@@ -23,7 +23,6 @@ from shelfstar.operators.merge import (
     upsert_scd1,
 )
 from shelfstar.schemas import FACT_COLUMNS, PRODUCTS, SALES, USERS, Entity
-from shelfstar.session import DEFAULT_RUN_ID, DEFAULT_RUN_TS
 from shelfstar.sinks.warehouse import Warehouse
 
 FACT_TABLE = "fact_sales"
@@ -50,8 +49,8 @@ def load_dimension(
     wh: Warehouse,
     entity: Entity,
     staged: DataFrame,
-    run_ts: dt.datetime = DEFAULT_RUN_TS,
-    run_id: str = DEFAULT_RUN_ID,
+    run_ts: dt.datetime,
+    run_id: str,
     on_repeated_keys: str = "fail",
 ) -> LoadResult:
     """Upsert staged rows into the entity's dimension (type 1).
@@ -76,42 +75,39 @@ def load_dimension(
     return LoadResult(entity.target_table, int(observation.get.get("n", 0)), quarantined)
 
 
-def load_products(wh, staged, run_ts=DEFAULT_RUN_TS, run_id=DEFAULT_RUN_ID, on_repeated_keys="fail"):
+def load_products(wh, staged, run_ts, run_id, on_repeated_keys="fail"):
     return load_dimension(wh, PRODUCTS, staged, run_ts, run_id, on_repeated_keys)
 
 
-def load_users(wh, staged, run_ts=DEFAULT_RUN_TS, run_id=DEFAULT_RUN_ID, on_repeated_keys="fail"):
+def load_users(wh, staged, run_ts, run_id, on_repeated_keys="fail"):
     return load_dimension(wh, USERS, staged, run_ts, run_id, on_repeated_keys)
 
 
 # -- the fact table -----------------------------------------------------------
 # The fact table is a read-only base (the history it started from) plus one
-# partition per load under ``<root>/fact_sales/load_id=<run>``.
+# partition per load, named by ``load_id``.
 BASE_TABLE = "fact_sales_base"
 
 
 def seed_fact(wh: Warehouse, fact: DataFrame, load_id: str = "initial") -> None:
     """Import an existing fact table once, copied as the partition ``load_id``."""
-    if not wh.has_partitioned(FACT_TABLE) and not wh.exists(BASE_TABLE):
+    if not wh.exists(FACT_TABLE) and not wh.exists(BASE_TABLE):
         wh.write_partition(FACT_TABLE, fact.select(*FACT_COLUMNS), LOAD_PARTITION, load_id)
 
 
 def register_fact(wh: Warehouse, path: str) -> None:
     """Use the stored fact lines at ``path`` as the read-only base, without copying."""
-    if not wh.has_partitioned(FACT_TABLE):
+    if not wh.exists(FACT_TABLE):
         wh.register(BASE_TABLE, path)
 
 
-def stored_fact(wh: Warehouse, excluding_load: str | None = None) -> DataFrame:
-    """The fact lines of the base and of every load but ``excluding_load``."""
+def fact_table(wh: Warehouse) -> DataFrame:
+    """The current fact table: the lines of the base and of every load."""
     parts = []
     if wh.exists(BASE_TABLE):
         parts.append(wh.table(BASE_TABLE).select(*FACT_COLUMNS))
-    if wh.has_partitioned(FACT_TABLE):
-        loaded = wh.read_partitioned(FACT_TABLE)
-        if excluding_load is not None:
-            loaded = loaded.filter(F.col(LOAD_PARTITION) != excluding_load)
-        parts.append(loaded.select(*FACT_COLUMNS))
+    if wh.exists(FACT_TABLE):
+        parts.append(wh.table(FACT_TABLE).select(*FACT_COLUMNS))
     if not parts:
         raise LookupError("the warehouse has no fact table")
     out = parts[0]
@@ -120,11 +116,6 @@ def stored_fact(wh: Warehouse, excluding_load: str | None = None) -> DataFrame:
     return out
 
 
-def fact_table(wh: Warehouse) -> DataFrame:
-    """The current fact table."""
-    return stored_fact(wh)
-
-
 def new_fact_rows(staged_sales: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
     """The filled, derived, latest staged line of every key the fact table lacks."""
     kept = prepared_sales(staged_sales, products)
@@ -134,25 +125,24 @@ def new_fact_rows(staged_sales: DataFrame, products: DataFrame, fact: DataFrame)
 def load_sales(
     wh: Warehouse,
     staged_sales: DataFrame,
-    run_id: str = DEFAULT_RUN_ID,
+    run_id: str,
 ) -> LoadResult:
     """Insert the new sale lines of one staged window into the fact table.
 
     Products come from the warehouse's current ``dim_products`` (after this
-    run's product load).  Keys already stored are skipped, so a second run
-    adds nothing.  The run's new rows go to the run's own partition; the
-    stored keys it compares against exclude that partition, so a retry of the
-    same run rewrites identical rows instead of finding its own.
+    run's product load).  Keys already stored are skipped, whichever load
+    brought them, so a second run adds nothing.  New rows go to the run's own
+    partition, beside what a finished load of the same ``run_id`` left there.
     """
     staged = stage_projection(staged_sales, SALES)
     _, bad = split_null_keys(staged, SALES.keys)
     quarantined = quarantine(wh, SALES, bad, run_id)
-    # The plan reads every load partition but this run's, and the write
-    # replaces only this run's partition, so it can write in place.
-    stored = stored_fact(wh, excluding_load=run_id)
-    new_rows = new_fact_rows(staged, wh.table(PRODUCTS.target_table), stored)
+    new_rows = new_fact_rows(staged, wh.table(PRODUCTS.target_table), fact_table(wh))
     observation = Observation()
-    counted = new_rows.observe(observation, F.count(F.lit(1)).alias("n"))
-    wh.write_partition(FACT_TABLE, counted, LOAD_PARTITION, run_id)
+    rows = new_rows.observe(observation, F.count(F.lit(1)).alias("n"))
+    if wh.exists(FACT_TABLE):
+        held = wh.table(FACT_TABLE).filter(F.col(LOAD_PARTITION) == run_id)
+        rows = rows.unionByName(held.select(*FACT_COLUMNS))
+    wh.write_partition(FACT_TABLE, rows, LOAD_PARTITION, run_id)
     return LoadResult(FACT_TABLE, int(observation.get.get("n", 0)), quarantined)
 

@@ -8,8 +8,8 @@ failed or interrupted write leaves the previous folder, and so the table,
 untouched.  Old folders are kept; removing them is a retention decision.
 
 Append-only and run-stamped tables (the fact table, archives) use
-:meth:`Warehouse.write_partition` instead: each run owns one partition folder,
-so a retry with the same run id replaces that partition and nothing else.
+:meth:`Warehouse.write_partition` instead: each run owns one partition, which is
+pointed at a new folder in the same way, and no other partition changes.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfstar.session import new_run_folder
 
@@ -27,6 +26,10 @@ class TableMissing(LookupError):
     """The warehouse has no table of that name."""
 
 
+def _fields(dtypes: list[tuple[str, str]]) -> str:
+    return ", ".join(f"`{n}` {t}" for n, t in dtypes)
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str):
         if not re.fullmatch(r"[a-z_][a-z0-9_]*", database):
@@ -88,38 +91,30 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
     # -- run-partitioned tables ------------------------------------------------
-    def partitioned_path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def write_partition(self, name: str, df: DataFrame, column: str, value: str) -> None:
+        """Make ``df`` the contents of partition ``column=value`` of table ``name``.
 
-    def write_partition(
-        self, name: str, df: DataFrame, column: str, value: str
-    ) -> str:
-        """Replace partition ``column=value`` of table ``name`` with ``df``.
-
-        Dynamic partition overwrite stages the files and swaps in only the
-        partitions present in ``df``; other runs' partitions are untouched.
-        An empty ``df`` leaves the partition as it was.
+        The rows go to a new folder, and the partition is pointed at it once it
+        is complete; other partitions are untouched.  An empty ``df`` leaves an
+        empty partition.  The catalog keeps the table's columns, so nothing is
+        inferred from files or from the text of ``value``.
         """
-        path = self.partitioned_path(name)
-        (
-            df.withColumn(column, F.lit(value))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .parquet(path)
-        )
-        return path
-
-    def has_partitioned(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.partitioned_path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
-    def read_partitioned(self, name: str) -> DataFrame:
-        if not self.has_partitioned(name):
-            raise TableMissing(self.partitioned_path(name))
-        return self.spark.read.parquet(self.partitioned_path(name))
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(folder)
+        qualified = self.qualified(name)
+        if not self.exists(name):
+            self.spark.sql(
+                f"CREATE TABLE {qualified} ({_fields(df.dtypes)}, `{column}` string) USING parquet "
+                f"PARTITIONED BY (`{column}`) LOCATION '{self.root}/{name}/_table'"
+            )
+        added = [f for f in df.dtypes if f[0] not in self.spark.table(qualified).columns]
+        if added:
+            self.spark.sql(f"ALTER TABLE {qualified} ADD COLUMNS ({_fields(added)})")
+        text = value.replace("\\", "\\\\").replace("'", "\\'")
+        partition = f"PARTITION (`{column}` = '{text}')"
+        self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
+        self.spark.sql(f"ALTER TABLE {qualified} {partition} SET LOCATION '{folder}'")
+        self.spark.sql(f"REFRESH TABLE {qualified}")
 
     def staging_folder(self, name: str) -> str:
         """A fresh folder for materializing an intermediate result."""

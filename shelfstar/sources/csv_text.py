@@ -1,8 +1,10 @@
 """CSV bodies held in a string column, parsed with JVM-side regular expressions.
 
-A body is split into records by a pattern that treats a double-quoted chunk as
-opaque, so quoted commas, doubled quotes and quoted line breaks stay inside
-their field; a record ends at LF, CRLF, CR or the end of the body.  Each record
+A body is split into records by a pattern that reads field by field.  A field
+that begins with a double quote runs to its closing quote, so quoted commas,
+doubled quotes and quoted line breaks stay inside it; a quote anywhere else, such
+as an inch mark, is ordinary text.  A record ends at LF, CRLF or the end of the
+body.  Each record
 is then split into fields, each field unquoted, and the missing-value tokens
 turned into NULL.  Everything happens per row inside Spark expressions, so a
 body never leaves the executor that read it and no Python runs.
@@ -19,17 +21,17 @@ from pyspark.sql import functions as F
 
 from shelfstar.functions.values import null_tokens
 
-# A record: quoted chunks or runs of other non-line-break characters, then a
-# line ending or the end of the body.  Possessive quantifiers keep matching
-# linear on long bodies.
-RECORD_PATTERN = r'(?:"[^"]*+"|[^"\r\n]++)*+(?:\r\n|\n|\r|$)'
-# A field, matched after the comma that precedes it (one is prepended to every
-# record): a run of quoted chunks followed by a comma or the end, else any
-# run of non-comma characters.
-FIELD_PATTERN = r',((?:"[^"]*+")++(?=,|\z)|[^,]*+)'
-LINE_END = r"(?:\r\n|\n|\r)\z"
+# Possessive quantifiers keep matching linear on long bodies.
+QUOTED_TEXT = r'"((?:[^"]++|"")*+)"'
+# The rest of a field on its line; a CR belongs to it unless an LF follows.
+PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = f'(?:{QUOTED_TEXT}{PLAIN_TEXT}|(?!"){PLAIN_TEXT})'
+RECORD_PATTERN = rf"{_FIELD}(?:,{_FIELD})*+(?:\r\n|\n|\z)"
+# A field, matched after the comma that precedes it (one is prepended to every record).
+FIELD_PATTERN = f",({QUOTED_TEXT}[^,]*+|[^,]*+)"
+LINE_END = r"\r?\n\z"
 BYTE_ORDER_MARK = "^\ufeff"
-QUOTED = r'(?s)^"(.*)"\z'
+QUOTED = rf"(?s)^{QUOTED_TEXT}(.*)\z"
 
 
 def strip_bom(body: Column) -> Column:
@@ -37,9 +39,9 @@ def strip_bom(body: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """The field's text: outer quotes removed and doubled quotes undoubled."""
+    """The field's text: outer quotes removed and doubled quotes undoubled; text after the closing quote stays."""
     inner = F.regexp_replace(F.regexp_extract(field, QUOTED, 1), '""', '"')
-    return F.when(field.rlike(QUOTED), inner).otherwise(field)
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, QUOTED, 2))).otherwise(field)
 
 
 def record_chunks(text: Column) -> Column:

@@ -1,9 +1,9 @@
 """JSON bodies held in a string column, parsed into VARIANT values.
 
 A body must be exactly one JSON value.  ``try_parse_json`` stops after the
-first value and ignores what follows, so a second check wraps the body in
-brackets and requires a one-element array: two documents, trailing text,
-truncation and empty bodies all fail it.  Repeated object keys keep their last
+first value and ignores what follows, so a second check puts the body into an
+array before a mark of its own and looks for the mark in second place: two
+documents, any trailing text, truncation and empty bodies all fail it.  Repeated object keys keep their last
 value (``spark.sql.variant.allowDuplicateKeys``).
 """
 
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 
 def is_single_value(body: Column) -> Column:
-    wrapped = F.concat(F.lit("["), body, F.lit("]"))
-    return F.coalesce(F.json_array_length(wrapped) == 1, F.lit(False))
+    mark = F.concat(F.lit("end "), F.xxhash64(body))
+    marked = F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]'))
+    return F.coalesce(F.get_json_object(marked, "$[1]") == mark, F.lit(False))
 
 
 def parse_document(body: Column) -> Column:
@@ -36,16 +37,22 @@ def json_type(body: Column) -> Column:
     )
 
 
+def _number(value: Column, path: str) -> Column:
+    """A number or numeric string at ``path``; true and false are neither."""
+    kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    return F.when(kind != "BOOLEAN", F.try_variant_get(value, path, "decimal(38,18)"))
+
+
 def exact_decimal(value: Column, path: str, type_name: str = "decimal(18,2)") -> Column:
     """A number or numeric string at ``path``, only when it converts exactly."""
-    wide = F.try_variant_get(value, path, "decimal(38,18)")
+    wide = _number(value, path)
     narrow = wide.try_cast(type_name)
     return F.when(wide == narrow, narrow)
 
 
 def exact_integer(value: Column, path: str, type_name: str = "bigint") -> Column:
     """An integral number or numeric string at ``path``, else NULL."""
-    wide = F.try_variant_get(value, path, "decimal(38,18)")
+    wide = _number(value, path)
     return F.when(wide == F.floor(wide), wide.try_cast(type_name))
 
 

@@ -12,6 +12,7 @@ paging: a page URL is just another URL.
 from __future__ import annotations
 
 import hashlib
+import http.client
 import sys
 import urllib.error
 import urllib.request
@@ -39,10 +40,10 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", errors="replace"), None
         except TimeoutError:
             return None, None, "timeout"
-        except urllib.error.URLError as err:
-            if isinstance(err.reason, TimeoutError):
-                return None, None, "timeout"
-            return None, None, "unreachable"
+        except (OSError, http.client.HTTPException) as err:
+            # Also a connection that breaks off while the body is read.
+            timed_out = isinstance(getattr(err, "reason", None), TimeoutError)
+            return None, None, "timeout" if timed_out else "unreachable"
 
 
 def response_key(url: str) -> str:

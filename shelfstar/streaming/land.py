@@ -20,7 +20,7 @@ def stream_land_objects(
     schema: str,
     manifest: DataFrame,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Land every object arriving in ``folder``; returns the report so far.
 
@@ -29,9 +29,8 @@ def stream_land_objects(
     sources = landing.read_manifest(manifest)
     tables = landing.landing_tables(sources)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        key = str(batch_id)
-        classified_path = wh.staging_folder(f"stream-classified-{batch_id}")
+    def handle(batch: DataFrame, key: str) -> None:
+        classified_path = wh.staging_folder(f"classified-{key}")
         landing.classify(landing.fetched_objects(batch, manifest)).withColumn(
             "body", F.substring("body", 1, landing.EXCERPT_CHARS)
         ).write.parquet(classified_path)
@@ -47,12 +46,12 @@ def stream_land_objects(
 
 
 def report(wh: Warehouse) -> DataFrame:
-    return wh.read_partitioned(REPORT_TABLE).drop(BATCH_COLUMN)
+    return wh.table(REPORT_TABLE).drop(BATCH_COLUMN)
 
 
 def landed_table(wh: Warehouse, table: str) -> DataFrame:
-    return wh.read_partitioned(table).drop(BATCH_COLUMN)
+    return wh.table(table).drop(BATCH_COLUMN)
 
 
 def landed_rows(wh: Warehouse, table: str) -> int:
-    return wh.read_partitioned(table).agg(F.count(F.lit(1))).first()[0]
+    return wh.table(table).agg(F.count(F.lit(1))).first()[0]

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from shelfstar import jobs
 from shelfstar.functions.headers import normalize_header
 from shelfstar.plans import landing, staging
+from shelfstar.functions.values import strict_cast
 from shelfstar.sources.csv_text import with_parsed_csv
+from shelfstar.sources.json_docs import exact_integer, is_single_value
 from tests import brute
 from tests.conftest import data_root
 
@@ -183,3 +185,33 @@ def test_refresh_records_refused_sources_before_landing(spark):
     refused = {r.source_name: r.bad_objects for r in wh.table("refused_sources").collect()}
     assert refused == {r.source_name: r.bad_objects for r in jobs.reject_unknown_formats(spark, source).collect()}
     assert "sales_csv_backfill" in refused and "returns_sheet" not in refused
+
+
+def test_quotes_inside_a_field_and_lone_returns_are_text(spark):
+    body = 'id,name,n\n1,Monitor 27" wide,10\r\n2,a\rb,"x ""y"" z" end\n3,"",\n'
+    want = [["1", 'Monitor 27" wide', "10"], ["2", "a\rb", 'x "y" z end'], ["3", None, None]]
+    assert _parse(spark, body) == (True, ["id", "name", "n"], want)
+    assert brute.parse_csv(body) == (True, ["id", "name", "n"], want)
+
+
+def test_header_with_a_line_break(spark):
+    got = spark.createDataFrame([("UNIT\nPrice",)], "h string").select(normalize_header(F.col("h"))).first()[0]
+    assert got == brute.normalize("UNIT\nPrice") == "unit\n_price"
+
+
+def test_bodies_with_text_after_the_json_value_are_refused(spark):
+    bodies = ['{"a":1}', ' [1, 2] \n', "3", '{"a":1}]', '{"a":1}] junk', "1,2", '1,"end 5"] x', "", "  ", '{"a":', "[1]]"]
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [r[0] for r in rows.select(is_single_value(F.col("body"))).collect()] == [True] * 3 + [False] * 8
+
+
+def test_strict_values(spark):
+    rows = spark.createDataFrame([("41", '{"id": 7}'), ("41\n", '{"id": true}')], "v string, j string")
+    got = rows.select(strict_cast(F.col("v"), "int"), exact_integer(F.parse_json("j"), "$.id")).collect()
+    assert [tuple(r) for r in got] == [(41, 7), (None, None)]
+
+
+def test_a_table_cannot_take_both_formats():
+    csv = landing.Source("a", "object", "a.csv", "lnd_x", "users", 1, True)
+    with pytest.raises(landing.MixedFormats):
+        landing.landing_tables([csv, landing.Source("b", "object", "b.json", "lnd_x", "users", 2, True)])

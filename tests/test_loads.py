@@ -10,6 +10,7 @@ from shelfstar.operators.checks import KeyViolation
 from shelfstar.plans import loads
 from shelfstar.schemas import DIMENSION_COLUMNS, PRODUCTS
 from shelfstar.sinks.warehouse import Warehouse
+from shelfstar.streaming import facts
 
 T0 = dt.datetime(2024, 1, 1)
 T1 = dt.datetime(2024, 1, 2)
@@ -63,7 +64,7 @@ def test_repeated_staged_key_fails_and_keeps_dimension(spark):
     before = sorted(wh.table("dim_products").collect())
     dup = (4, "Clip", "c", "Zed", None, 0, "s", "csv", T1)
     with pytest.raises(KeyViolation):
-        loads.load_products(wh, _staged_products(spark, [dup]), RUN)
+        loads.load_products(wh, _staged_products(spark, [dup]), RUN, "run-1")
     assert sorted(wh.table("dim_products").collect()) == before
 
 
@@ -104,7 +105,7 @@ EXPECTED_SALES = {
 def test_sales_load_golden_and_second_run_adds_nothing(spark):
     wh = Warehouse.fresh(spark, "test_sales")
     wh.seed("dim_products", _dim(spark))
-    loads.load_products(wh, _staged_products(spark), RUN)
+    loads.load_products(wh, _staged_products(spark), RUN, "run-1")
     stored = spark.createDataFrame(
         [(19, dt.date(2024, 1, 1), 0, 1, 0, 1, D("1.00"), D("1.00"), "seed")], SALE_DDL
     )
@@ -115,7 +116,7 @@ def test_sales_load_golden_and_second_run_adds_nothing(spark):
     assert first.rows_written == len(EXPECTED_SALES) - 1
     assert loads.load_sales(wh, _staged_sales(spark), "run-2").rows_written == 0
     retry = loads.load_sales(wh, _staged_sales(spark), "run-1")
-    assert retry.rows_written == len(EXPECTED_SALES) - 1
+    assert retry.rows_written == 0
     assert loads.fact_table(wh).count() == len(EXPECTED_SALES)
 
 
@@ -142,3 +143,27 @@ def test_lookup_join_spreads_hot_and_null_keys(spark):
     want = {i: (p * 10 if p is not None and p < 40 else None) for i, p in rows}
     assert got == want
     assert {r.product_id for r in merge.hot_keys(lines, "product_id", 0.5).collect()} == {1}
+
+
+def test_loads_with_one_run_id_keep_each_others_rows(spark):
+    wh = Warehouse.fresh(spark, "test_windows")
+    wh.seed("dim_products", _dim(spark))
+    staged = _staged_sales(spark)
+    loads.seed_fact(wh, loads.new_fact_rows(staged, _dim(spark), staged).limit(0))
+    assert loads.load_sales(wh, staged.limit(0), "2024-01-01").rows_written == 0
+    assert loads.fact_table(wh).count() == 0
+    loads.load_sales(wh, staged.filter("sale_id < 15"), "2024-01-02-again")
+    loads.load_sales(wh, staged.filter("sale_id >= 15"), "2024-01-02-again")
+    assert {(r.sale_id, r.product_id) for r in loads.fact_table(wh).collect()} == set(EXPECTED_SALES)
+
+
+def test_streams_keep_each_others_rows(spark, tmp_path):
+    wh = Warehouse.fresh(spark, "test_streams")
+    wh.seed("dim_products", _dim(spark))
+    staged = _staged_sales(spark)
+    loads.seed_fact(wh, loads.new_fact_rows(staged, _dim(spark), staged).limit(0))
+    ddl = ", ".join(f"{n} {t}" for n, t in staged.dtypes)
+    for name, part in (("a", "sale_id < 15"), ("b", "sale_id >= 15")):
+        staged.filter(part).coalesce(1).write.parquet(str(tmp_path / name))
+        facts.stream_sales_to_fact(wh, str(tmp_path / name), ddl, str(tmp_path / f"checkpoint-{name}"))
+    assert {(r.sale_id, r.product_id) for r in loads.fact_table(wh).collect()} == set(EXPECTED_SALES)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfstar import jobs
 from shelfstar.plans import archive, daily, landing, loads
 from shelfstar.session import read_table
+from shelfstar.sinks.warehouse import Warehouse
 from tests.conftest import data_root
 
 RUN_ID = "2024-07-06"
@@ -38,8 +39,8 @@ def _state(wh, sources):
     dims = sorted(wh.table("dim_products").collect()), sorted(wh.table("dim_users").collect())
     archives = {}
     for t in {s.landing_table for s in sources}:
-        if wh.has_partitioned(archive.archive_name(t)):
-            rows = wh.read_partitioned(archive.archive_name(t))
+        if wh.exists(archive.archive_name(t)):
+            rows = wh.table(archive.archive_name(t))
             archives[t] = sorted((r.run_id, r.n) for r in rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect())
     return fact, dims, archives
 
@@ -82,3 +83,18 @@ def test_archive_all_reports_failures_and_continues(spark):
     for table, r in out.items():
         assert r.status == ("failed" if table in disabled_only else "archived"), table
     assert set(out) == {m.landing_table.lower() for m in manifest}
+
+
+def test_archiving_goes_on_past_an_unreadable_table(spark, tmp_path):
+    wh = Warehouse.fresh(spark, "test_archive")
+    for name, rows in (("lnd_a", 3), ("lnd_bad", 2), ("lnd_empty", 0)):
+        wh.publish(name, spark.range(rows))
+    (tmp_path / "part-0.parquet").write_bytes(b"not a file of this format")
+    spark.sql(f"ALTER TABLE {wh.qualified('lnd_bad')} SET LOCATION '{tmp_path}'")
+    names = ["lnd_bad", "lnd_missing", "lnd_empty", "lnd_a"]
+    sources = [landing.Source(n, "object", f"{n}.csv", n, "users", i, True) for i, n in enumerate(names)]
+    done = {o.landing_table: (o.status, o.rows) for o in archive.archive_all(wh, sources, "r1", RUN_TS)}
+    assert done == {"lnd_bad": ("failed", 0), "lnd_missing": ("failed", 0), "lnd_empty": ("archived", 0), "lnd_a": ("archived", 3)}
+    wh.publish("lnd_a", spark.range(0))
+    archive.archive_snapshot(wh, "lnd_a", "r1", RUN_TS)
+    assert archive.archived_run(wh, "lnd_a", "r1").count() == 0
