@@ -248,6 +248,11 @@ def monthly_sales_by_country(spark, source_dir):
     return reports.monthly_sales_by_country(_t(spark, source_dir, "fact_sales"), _t(spark, source_dir, "dim_users"))
 
 
+def products_bought_together(spark, source_dir):
+    """Product pairs that share sales, with their lift, for offers and shelf placement."""
+    return reports.products_bought_together(_t(spark, source_dir, "fact_sales"))
+
+
 # -- estimates ----------------------------------------------------------------
 def approx_distinct_customers_per_store(spark, source_dir):
     """Estimated distinct customers per store (within 5%)."""

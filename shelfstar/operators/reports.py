@@ -117,3 +117,26 @@ def monthly_sales_by_country(fact: DataFrame, users: DataFrame) -> DataFrame:
             F.sum("revenue").cast(REVENUE).alias("revenue"),
         )
     )
+
+
+def products_bought_together(fact: DataFrame) -> DataFrame:
+    """Pairs of products that share a sale, and how much more often than by chance.
+
+    A sale's few products are paired by a join on the sale.  ``lift`` is the
+    number of shared sales over what it would be if products were bought
+    independently of each other.
+    """
+    held = fact.select("sale_id", "product_id").distinct()
+    total = held.agg(F.count_distinct("sale_id")).scalar()
+    first, second = (held.withColumnRenamed("product_id", c) for c in ("product_a", "product_b"))
+    pairs = (
+        first.join(second, on="sale_id")
+        .filter("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("sales"))
+    )
+    sales = held.groupBy("product_id").agg(F.count("sale_id").alias("_n"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sales.withColumnsRenamed({"product_id": f"product_{side}", "_n": f"sales_{side}"}), f"product_{side}")
+    lift = (F.col("sales") * total).cast("double") / (F.col("sales_a") * F.col("sales_b"))
+    return pairs.select("product_a", "product_b", "sales", "sales_a", "sales_b", lift.alias("lift"))

@@ -21,6 +21,7 @@ def test_scores_follow_product_history(spark):
         [
             (100, day, 0, 1, 0, 2, D("10.00"), D("20.00"), "csv", None),
             (101, day, 0, 1, 0, 40, D("10.00"), D("400.00"), "csv", None),
+            (103, day, 0, 1, 0, 2, D("100.00"), D("20.00"), "csv", None),
             (102, day, 0, 7, 0, 5, D("1.00"), D("5.00"), "csv", None),
         ],
         SALE + ", source_loaded_at timestamp_ntz",
@@ -30,5 +31,7 @@ def test_scores_follow_product_history(spark):
     sd = math.sqrt(sum((q - 2) ** 2 for q in [1, 2, 3, 2, 2]) / 4)
     assert math.isclose(got[101].quantity_z, (40 - 2) / sd)
     assert got[101].is_anomaly and not got[100].is_anomaly
-    assert got[100].unit_price_z is None
+    # All stored prices are equal, so a price counts by its relative deviation.
+    assert got[100].unit_price_z == 0
+    assert got[103].unit_price_z == 9 and got[103].is_anomaly
     assert got[102].history_lines == 0 and got[102].anomaly_score is None and not got[102].is_anomaly
