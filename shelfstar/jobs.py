@@ -433,32 +433,30 @@ def json_flatten_sales(spark, source_dir):
     return staging.flatten_sales(_json_rows(spark, source_dir, "lnd_sales_json")).drop("loaded_at")
 
 
+def _stage(spark, source_dir, entity):
+    classified = _objects(spark, source_dir, *[f.table for f in staging.feeds_of(entity)])
+
+    def landed(feed):
+        if feed.records:
+            return landing.json_landing_rows(classified, feed.table)
+        return landing.csv_landing_rows(classified, entity, feed.table)
+
+    return staging.stage_entity(entity, landed)
+
+
 def stage_products(spark, source_dir):
     """Staged products from the product CSV, JSON and API landing tables."""
-    classified = _objects(spark, source_dir, "lnd_products_csv", "lnd_products_json", "lnd_products_api")
-    return staging.stage_products(
-        landing.csv_landing_rows(classified, PRODUCTS, "lnd_products_csv"),
-        landing.json_landing_rows(classified, "lnd_products_json"),
-        landing.json_landing_rows(classified, "lnd_products_api"),
-    )
+    return _stage(spark, source_dir, PRODUCTS)
 
 
 def stage_users(spark, source_dir):
     """Staged users from the customer CSV and users API landing tables."""
-    classified = _objects(spark, source_dir, "lnd_customers_csv", "lnd_users_api")
-    return staging.stage_users(
-        landing.csv_landing_rows(classified, USERS, "lnd_customers_csv"),
-        landing.json_landing_rows(classified, "lnd_users_api"),
-    )
+    return _stage(spark, source_dir, USERS)
 
 
 def stage_sales(spark, source_dir):
     """Staged sale lines from the sales CSV and JSON landing tables."""
-    classified = _objects(spark, source_dir, "lnd_sales_csv", "lnd_sales_json")
-    return staging.stage_sales(
-        landing.csv_landing_rows(classified, SALES, "lnd_sales_csv"),
-        landing.json_landing_rows(classified, "lnd_sales_json"),
-    )
+    return _stage(spark, source_dir, SALES)
 
 
 def conform_to_table(spark, source_dir):

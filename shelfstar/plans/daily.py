@@ -12,12 +12,13 @@ duplicating facts, archives or landing rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from shelfstar.plans import archive, landing, loads, staging
-from shelfstar.schemas import PRODUCTS, USERS
+from shelfstar.schemas import ENTITIES, PRODUCTS, SALES, USERS, Entity
 from shelfstar.sinks.warehouse import Warehouse
 
 STAGES = ("extract", "load_products", "load_users", "load_sales", "archive")
@@ -35,18 +36,34 @@ class StageOutcome:
     error: str | None = None
 
 
-def staged_products(wh: Warehouse) -> DataFrame:
-    return staging.stage_products(
-        wh.table("lnd_products_csv"), wh.table("lnd_products_json"), wh.table("lnd_products_api")
-    )
-
-
-def staged_users(wh: Warehouse) -> DataFrame:
-    return staging.stage_users(wh.table("lnd_customers_csv"), wh.table("lnd_users_api"))
+def staged(wh: Warehouse, entity: Entity, feeds: Sequence[staging.Feed] = staging.FEEDS) -> DataFrame:
+    """The staged rows of ``entity`` from the warehouse's landing tables."""
+    return staging.stage_entity(entity, lambda feed: wh.table(feed.table), feeds)
 
 
-def staged_sales(wh: Warehouse) -> DataFrame:
-    return staging.stage_sales(wh.table("lnd_sales_csv"), wh.table("lnd_sales_json"))
+def load_entity(
+    wh: Warehouse,
+    entity: Entity,
+    raw: DataFrame,
+    manifest: DataFrame,
+    run_id: str,
+    run_ts: dt.datetime,
+    feeds: Sequence[staging.Feed],
+    others: DataFrame | None = None,
+) -> loads.LoadResult:
+    """Land the manifest's sources and upsert them into the entity's dimension.
+
+    The entity may be new to the warehouse: its landing table gives the columns
+    (:func:`shelfstar.schemas.entity_of_table`), and its dimension is created.
+    Rows in ``others`` that are staged already are loaded with the landed ones.
+    The newest staged row of a key counts.
+    """
+    landing.refresh_landing(wh, raw, manifest, run_id=run_id, entities={**ENTITIES, entity.name: entity})
+    rows = staged(wh, entity, feeds)
+    if others is not None:
+        rows = rows.unionByName(others.select(*rows.columns))
+    loads.create_dimension(wh, entity)
+    return loads.load_dimension(wh, entity, rows, run_ts, run_id, "latest")
 
 
 def run_daily_load(
@@ -57,8 +74,13 @@ def run_daily_load(
     run_ts: dt.datetime,
     on_repeated_keys: str = "fail",
     stop_after: str | None = None,
+    feeds: Sequence[staging.Feed] = staging.FEEDS,
 ) -> list[StageOutcome]:
-    """Run every stage in order and report each stage's outcome."""
+    """Run every stage in order and report each stage's outcome.
+
+    ``feeds`` says which landing tables are staged, and how; a source added to the
+    manifest is loaded once it has a feed here.
+    """
     sources = landing.read_manifest(manifest)
     outcomes: list[StageOutcome] = []
 
@@ -71,17 +93,17 @@ def run_daily_load(
         return sum(result.table_rows.values())
 
     def load_products():
-        staged = staged_products(wh)
-        return loads.load_dimension(wh, PRODUCTS, staged, run_ts, run_id, on_repeated_keys).rows_written
+        rows = staged(wh, PRODUCTS, feeds)
+        return loads.load_dimension(wh, PRODUCTS, rows, run_ts, run_id, on_repeated_keys).rows_written
 
     def load_users():
-        staged = staged_users(wh)
-        return loads.load_dimension(wh, USERS, staged, run_ts, run_id, on_repeated_keys).rows_written
+        rows = staged(wh, USERS, feeds)
+        return loads.load_dimension(wh, USERS, rows, run_ts, run_id, on_repeated_keys).rows_written
 
     def load_sales():
         # The load reads its lines several times; they are flattened once.
         folder = wh.staging_folder("staged-sales")
-        staged_sales(wh).write.parquet(folder)
+        staged(wh, SALES, feeds).write.parquet(folder)
         return loads.load_sales(wh, wh.spark.read.parquet(folder), run_id).rows_written
 
     def archive_landing():
@@ -152,4 +174,3 @@ def register_targets(wh: Warehouse, source_dir: str) -> None:
     wh.register(PRODUCTS.target_table, f"{source_dir}/{PRODUCTS.target_table}.parquet")
     wh.register(USERS.target_table, f"{source_dir}/{USERS.target_table}.parquet")
     loads.register_fact(wh, f"{source_dir}/{loads.FACT_TABLE}.parquet")
-

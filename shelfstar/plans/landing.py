@@ -10,8 +10,8 @@ Every fetched object of an enabled source is classified once:
   (case-sensitive; endpoints are always JSON);
 * ``parse``   a JSON body that is not exactly one value, or a CSV body with an
   unclosed quote or a record longer than its header;
-* ``cast``    a CSV value that does not convert to its landing column's type;
 * ``columns`` no CSV header names a landing column, or two name the same one;
+* ``cast``    a CSV value that does not convert to its landing column's type;
 
 otherwise it lands whole: one row per JSON document, one row per CSV record.
 An object's rows land all or none.  Classification is a per-row projection
@@ -20,6 +20,7 @@ An object's rows land all or none.  Classification is a per-row projection
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -163,17 +164,17 @@ def _conform(df: DataFrame, entity: Entity) -> DataFrame:
     return out.drop(f"_landing_{e}", *[f"_pos_{e}_{c}" for c in entity.business_columns])
 
 
-def classify(objects: DataFrame) -> DataFrame:
+def classify(objects: DataFrame, entities: Mapping[str, Entity] = ENTITIES) -> DataFrame:
     """Add format, status, reason, rows and the parsed payload to every object.
 
-    ``doc`` holds a JSON document, ``csv_<entity>`` the typed CSV records.
+    CSV files are read by the columns of their entity in ``entities``.  ``doc`` holds a JSON document, ``csv_<entity>`` the typed CSV records.
     Repeated keys in a JSON object keep their last value, which needs the
     session setting ``spark.sql.variant.allowDuplicateKeys``; it is switched on
     here.
     """
     objects.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fmt = object_format(F.col("kind"), F.col("location"))
-    http_ok = F.col("http_status").between(200, 299)
+    http_ok = F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
     staged = objects.withColumn("format", fmt).withColumn("_http_ok", http_ok)
     staged = staged.withColumn(
         "doc", F.when(F.col("_http_ok") & (F.col("format") == "json"), parse_document(F.col("body")))
@@ -181,7 +182,7 @@ def classify(objects: DataFrame) -> DataFrame:
     staged = with_parsed_csv(staged, "_csv_body", "_csv")
     staged = staged.withColumn("_norm", normalize_headers(F.col("_csv_header")))
     no_match, collision, cast_bad = F.lit(False), F.lit(False), F.lit(False)
-    for entity in ENTITIES.values():
+    for entity in entities.values():
         staged = _conform(staged, entity)
         e = entity.name
         is_entity = F.col("entity") == e
@@ -194,8 +195,8 @@ def classify(objects: DataFrame) -> DataFrame:
         F.when(~F.col("_http_ok"), "http")
         .when(F.col("format").isNull(), "format")
         .when(parse_bad, "parse")
-        .when(is_csv & cast_bad, "cast")
         .when(is_csv & (no_match | collision), "columns")
+        .when(is_csv & cast_bad, "cast")
     )
     staged = staged.withColumn("reason", reason)
     rows = F.when(is_csv, F.size("_csv_records")).otherwise(F.lit(1))
@@ -260,10 +261,12 @@ def json_landing_rows(classified: DataFrame, table: str | None = None) -> DataFr
     )
 
 
-def landing_rows(classified: DataFrame, table: str, layout: str, entity: str) -> DataFrame:
+def landing_rows(
+    classified: DataFrame, table: str, layout: str, entity: str, entities: Mapping[str, Entity] = ENTITIES
+) -> DataFrame:
     if layout == "json":
         return json_landing_rows(classified, table).drop("landing_table")
-    return csv_landing_rows(classified, ENTITIES[entity], table)
+    return csv_landing_rows(classified, entities[entity], table)
 
 
 @dataclass
@@ -278,6 +281,7 @@ def refresh_landing(
     manifest: DataFrame,
     kinds=(OBJECT, ENDPOINT),
     run_id: str = "refresh",
+    entities: Mapping[str, Entity] = ENTITIES,
 ) -> RefreshResult:
     """Refresh the landing tables fed by sources of ``kinds``.
 
@@ -289,12 +293,15 @@ def refresh_landing(
     Row counts are observed during each table's write.
     """
     tables = landing_tables(read_manifest(manifest), kinds)
+    unknown = {e for _, layout, e in tables if layout == "csv"} - set(entities)
+    if unknown:
+        raise ValueError(f"CSV sources of entities without columns: {sorted(unknown)}")
     # Sources whose keys name no supported format are refused (and recorded)
     # before any landing table is written.
     wh.publish("refused_sources", reject_unknown_formats(raw, manifest))
     classified_path = wh.staging_folder(f"classified-{run_id}")
     # Downstream needs only the parsed payload and the excerpt of each body.
-    classified_rows = classify(fetched_objects(raw, manifest, kinds)).withColumn(
+    classified_rows = classify(fetched_objects(raw, manifest, kinds), entities).withColumn(
         "body", F.substring("body", 1, EXCERPT_CHARS)
     )
     classified_rows.write.parquet(classified_path)
@@ -304,7 +311,7 @@ def refresh_landing(
     counts: dict[str, int] = {}
     for table, layout, entity in tables:
         observation = Observation()
-        rows = landing_rows(classified, table, layout, entity).observe(
+        rows = landing_rows(classified, table, layout, entity, entities).observe(
             observation, F.count(F.lit(1)).alias("rows")
         )
         wh.publish(table, rows)

@@ -45,6 +45,12 @@ def quarantine(wh: Warehouse, entity: Entity, rows: DataFrame, run_id: str) -> i
     return int(observation.get.get("n", 0))
 
 
+def create_dimension(wh: Warehouse, entity: Entity) -> None:
+    """An empty dimension for ``entity``, unless it has one."""
+    columns = f"{entity.business_ddl()}, source_system string, updated_at timestamp_ntz"
+    wh.seed(entity.target_table, wh.spark.createDataFrame([], columns))
+
+
 def load_dimension(
     wh: Warehouse,
     entity: Entity,
@@ -145,4 +151,3 @@ def load_sales(
         rows = rows.unionByName(held.select(*FACT_COLUMNS))
     wh.write_partition(FACT_TABLE, rows, LOAD_PARTITION, run_id)
     return LoadResult(FACT_TABLE, int(observation.get.get("n", 0)), quarantined)
-

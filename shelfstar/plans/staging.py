@@ -10,6 +10,10 @@ deduplication and key checks belong to the loads.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,53 +22,6 @@ from shelfstar.schemas import PRODUCTS, SALES, USERS, Entity
 from shelfstar.sources.json_docs import exact_decimal, exact_integer, records_at, text
 
 
-def _records(landed: DataFrame, records: Column) -> DataFrame:
-    return landed.select(
-        "object_id", "loaded_at", F.posexplode(records).alias("record_no", "_rec")
-    ).withColumn("record_no", F.col("record_no").cast("int"))
-
-
-def flatten_products(landed: DataFrame) -> DataFrame:
-    """Product records of envelopes ({"products": [...]}) or bare arrays."""
-    doc = F.col("raw_data")
-    # An object yields its "products" array; an array yields itself.
-    records = F.coalesce(records_at(doc, "$.products"), records_at(doc, "$"))
-    rec = F.col("_rec")
-    return _records(landed, records).select(
-        "object_id",
-        "record_no",
-        exact_integer(rec, "$.id", "bigint").alias("product_id"),
-        text(rec, "$.title").alias("product_name"),
-        text(rec, "$.category").alias("category"),
-        text(rec, "$.brand").alias("brand"),
-        exact_decimal(rec, "$.price").alias("price"),
-        exact_integer(rec, "$.stock", "int").alias("stock_quantity"),
-        text(rec, "$.sku").alias("sku"),
-        "loaded_at",
-    )
-
-
-def flatten_users(landed: DataFrame) -> DataFrame:
-    """User records of pages ({"users": [...]}), nested address lifted to columns."""
-    rec = F.col("_rec")
-    return _records(landed, records_at(F.col("raw_data"), "$.users")).select(
-        "object_id",
-        "record_no",
-        exact_integer(rec, "$.id", "bigint").alias("user_id"),
-        text(rec, "$.firstName").alias("first_name"),
-        text(rec, "$.lastName").alias("last_name"),
-        text(rec, "$.email").alias("email"),
-        text(rec, "$.phone").alias("phone"),
-        _integral_number(rec, "$.age").alias("age"),
-        text(rec, "$.gender").alias("gender"),
-        text(rec, "$.address.city").alias("city"),
-        text(rec, "$.address.state").alias("state"),
-        text(rec, "$.address.postalCode").alias("postal_code"),
-        text(rec, "$.address.country").alias("country"),
-        "loaded_at",
-    )
-
-
 def _integral_number(rec: Column, path: str) -> Column:
     """An integer only when the JSON value is a number with no fraction."""
     kind = F.schema_of_variant(F.try_variant_get(rec, path, "variant"))
@@ -72,47 +29,128 @@ def _integral_number(rec: Column, path: str) -> Column:
     return F.when(is_number, exact_integer(rec, path, "int"))
 
 
-def flatten_sales(landed: DataFrame) -> DataFrame:
-    """Sale lines of bare-array documents; any other document gives none."""
-    doc = F.col("raw_data")
-    records = records_at(doc, "$")
-    rec = F.col("_rec")
-    day = text(rec, "$.sale_date")
-    return _records(landed, records).select(
+# Where a column's value is in a JSON record: a path, or an expression over the record.
+JsonField = str | Callable[[Column], Column]
+
+PRODUCT_FIELDS: dict[str, JsonField] = {
+    "product_id": "$.id",
+    "product_name": "$.title",
+    "category": "$.category",
+    "brand": "$.brand",
+    "price": "$.price",
+    "stock_quantity": "$.stock",
+    "sku": "$.sku",
+}
+USER_FIELDS: dict[str, JsonField] = {
+    "user_id": "$.id",
+    "first_name": "$.firstName",
+    "last_name": "$.lastName",
+    "email": "$.email",
+    "phone": "$.phone",
+    "age": lambda rec: _integral_number(rec, "$.age"),
+    "gender": "$.gender",
+    "city": "$.address.city",
+    "state": "$.address.state",
+    "postal_code": "$.address.postalCode",
+    "country": "$.address.country",
+}
+SALES_FIELDS: dict[str, JsonField] = {c: f"$.{c}" for c in SALES.business_columns}
+
+
+def json_value(rec: Column, where: JsonField | None, type_name: str) -> Column:
+    """A record's value as ``type_name``, NULL when it has none or does not convert exactly."""
+    if where is None:
+        return F.lit(None).cast(type_name)
+    if callable(where):
+        return where(rec)
+    if type_name.startswith("decimal"):
+        return exact_decimal(rec, where, type_name)
+    if type_name in ("bigint", "int", "smallint", "tinyint"):
+        return exact_integer(rec, where, type_name)
+    if type_name == "date":
+        return F.when(text(rec, where).rlike(DATE_TEXT), text(rec, where).try_cast("date"))
+    return text(rec, where).cast(type_name)
+
+
+def flatten(
+    landed: DataFrame, entity: Entity, fields: Mapping[str, JsonField], records: Sequence[str] = ("$",)
+) -> DataFrame:
+    """One typed row per record of landed documents.
+
+    ``records`` are the paths at which a document may hold its array of records,
+    the first that does counts; a document without one gives no rows.
+    """
+    found = F.coalesce(*[records_at(F.col("raw_data"), path) for path in records])
+    rows = landed.select("object_id", "loaded_at", F.posexplode(found).alias("record_no", "_rec"))
+    return rows.select(
         "object_id",
-        "record_no",
-        exact_integer(rec, "$.sale_id").alias("sale_id"),
-        F.when(day.rlike(DATE_TEXT), day.try_cast("date")).alias("sale_date"),
-        exact_integer(rec, "$.store_id").alias("store_id"),
-        exact_integer(rec, "$.product_id").alias("product_id"),
-        exact_integer(rec, "$.customer_id").alias("customer_id"),
-        exact_integer(rec, "$.quantity", "int").alias("quantity"),
-        exact_decimal(rec, "$.unit_price").alias("unit_price"),
-        exact_decimal(rec, "$.total_amount").alias("total_amount"),
+        F.col("record_no").cast("int").alias("record_no"),
+        *[json_value(F.col("_rec"), fields.get(c), t).alias(c) for c, t in entity.columns],
         "loaded_at",
     )
 
 
-def lineage(rows: DataFrame, entity: Entity, source_system: str) -> DataFrame:
-    """Business columns plus source_system and source_loaded_at."""
-    return rows.select(
-        *[F.col(c).cast(entity.type_of(c)).alias(c) for c in entity.business_columns],
-        F.lit(source_system).alias("source_system"),
-        F.col("loaded_at").cast("timestamp_ntz").alias("source_loaded_at"),
-    )
+def flatten_products(landed: DataFrame) -> DataFrame:
+    """Product records of envelopes ({"products": [...]}) or bare arrays."""
+    return flatten(landed, PRODUCTS, PRODUCT_FIELDS, ("$.products", "$"))
 
 
-def stage_products(csv_rows: DataFrame, json_docs: DataFrame, api_docs: DataFrame) -> DataFrame:
-    return (
-        lineage(csv_rows, PRODUCTS, "csv")
-        .unionByName(lineage(flatten_products(json_docs), PRODUCTS, "json"))
-        .unionByName(lineage(flatten_products(api_docs), PRODUCTS, "api"))
+def flatten_users(landed: DataFrame) -> DataFrame:
+    """User records of pages ({"users": [...]}), nested address lifted to columns."""
+    return flatten(landed, USERS, USER_FIELDS, ("$.users",))
+
+
+def flatten_sales(landed: DataFrame) -> DataFrame:
+    """Sale lines of bare-array documents; any other document gives none."""
+    return flatten(landed, SALES, SALES_FIELDS)
+
+
+@dataclass(frozen=True)
+class Feed:
+    """How one landing table feeds the staged rows of an entity.
+
+    ``records`` holds the paths to the records of a table of JSON documents and is
+    empty for a table of CSV rows.  ``fields`` says where each column comes from: in
+    JSON its place in a record (a column without one is NULL), in CSV the landing
+    column (by default the one of the same name).
+    """
+
+    table: str
+    entity: Entity
+    source_system: str
+    fields: Mapping[str, JsonField] = field(default_factory=dict)
+    records: tuple[str, ...] = ()
+
+
+FEEDS = (
+    Feed("lnd_products_csv", PRODUCTS, "csv"),
+    Feed("lnd_products_json", PRODUCTS, "json", PRODUCT_FIELDS, ("$.products", "$")),
+    Feed("lnd_products_api", PRODUCTS, "api", PRODUCT_FIELDS, ("$.products", "$")),
+    Feed("lnd_customers_csv", USERS, "csv"),
+    Feed("lnd_users_api", USERS, "api", USER_FIELDS, ("$.users",)),
+    Feed("lnd_sales_csv", SALES, "csv"),
+    Feed("lnd_sales_json", SALES, "json", SALES_FIELDS, ("$",)),
+)
+
+
+def staged_feed(landed: DataFrame, feed: Feed) -> DataFrame:
+    """A landing table's rows as business columns plus source_system and source_loaded_at."""
+    entity, names = feed.entity, feed.fields
+    if feed.records:
+        landed, names = flatten(landed, entity, feed.fields, feed.records), {}
+    return landed.select(
+        *[F.col(names.get(c, c)).cast(t).alias(c) for c, t in entity.columns],
+        F.lit(feed.source_system).alias("source_system"),
+        F.col("loaded_at").cast("timestamp_ntz").alias("source_loaded_at"),
     )
 
 
-def stage_users(csv_rows: DataFrame, api_docs: DataFrame) -> DataFrame:
-    return lineage(csv_rows, USERS, "csv").unionByName(lineage(flatten_users(api_docs), USERS, "api"))
+def feeds_of(entity: Entity, feeds: Sequence[Feed] = FEEDS) -> list[Feed]:
+    return [f for f in feeds if f.entity.name == entity.name]
 
 
-def stage_sales(csv_rows: DataFrame, json_docs: DataFrame) -> DataFrame:
-    return lineage(csv_rows, SALES, "csv").unionByName(lineage(flatten_sales(json_docs), SALES, "json"))
+def stage_entity(
+    entity: Entity, landed: Callable[[Feed], DataFrame], feeds: Sequence[Feed] = FEEDS
+) -> DataFrame:
+    """The rows of all feeds of ``entity``, stacked; ``landed`` gives a feed's landing table."""
+    return reduce(DataFrame.unionByName, [staged_feed(landed(f), f) for f in feeds_of(entity, feeds)])

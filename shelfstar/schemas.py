@@ -8,6 +8,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
+# What landing adds to the columns of a CSV file.
+LANDING_LINEAGE = ("object_id", "record_no", "source_uri", "loaded_at")
+
 
 @dataclass(frozen=True)
 class Entity:
@@ -36,6 +41,12 @@ class Entity:
         return ", ".join(f"{c} {t}" for c, t in self.columns)
 
 
+def entity_of_table(name: str, keys: tuple[str, ...], landing: DataFrame) -> Entity:
+    """An entity with the columns and types of its landing table, loaded into ``dim_<name>``."""
+    columns = tuple((c, t) for c, t in landing.dtypes if c not in LANDING_LINEAGE)
+    return Entity(name, keys, columns, staging_table=f"stg_{name}", target_table=f"dim_{name}")
+
+
 MONEY = "decimal(18,2)"
 
 PRODUCTS = Entity(

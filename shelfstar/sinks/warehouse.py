@@ -61,12 +61,20 @@ class Warehouse:
         return self.spark.table(self.qualified(name))
 
     def publish(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` to a new folder, then point table ``name`` at it."""
+        """Write ``df`` to a new folder, then point table ``name`` at it; columns new to the table are added."""
         folder = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(folder)
+        if self.exists(name):
+            self._add_columns(name, df)
         self._point(name, folder)
         return folder
 
+    def _add_columns(self, name: str, df: DataFrame) -> None:
+        known = self.table(name).columns
+        added = [field for field in df.dtypes if field[0] not in known]
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({_fields(added)})")
+
     def _point(self, name: str, folder: str) -> None:
         qualified = self.qualified(name)
         if self.exists(name):
@@ -107,9 +115,7 @@ class Warehouse:
                 f"CREATE TABLE {qualified} ({_fields(df.dtypes)}, `{column}` string) USING parquet "
                 f"PARTITIONED BY (`{column}`) LOCATION '{self.root}/{name}/_table'"
             )
-        added = [f for f in df.dtypes if f[0] not in self.spark.table(qualified).columns]
-        if added:
-            self.spark.sql(f"ALTER TABLE {qualified} ADD COLUMNS ({_fields(added)})")
+        self._add_columns(name, df)
         text = value.replace("\\", "\\\\").replace("'", "\\'")
         partition = f"PARTITION (`{column}` = '{text}')"
         self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")

@@ -3,19 +3,23 @@
 URLs are rows of a DataFrame, spread over tasks and fetched by a small
 per-partition Python function (``mapInPandas``), the only Python that runs on
 executors.  The transport is replaceable: :class:`HttpTransport` issues real
-GETs with a timeout; tests and dry runs serve responses from files.  Responses
-are landed (written) once and everything downstream reads the landed copy, so
-recomputing a later stage never repeats a GET.  There is no authentication or
-paging: a page URL is just another URL.
+GETs with a timeout; tests and dry runs serve responses from files.  A task
+stores every response before it asks for the next one, so a task that is run
+again reads what is stored and asks only for the rest.  There is no
+authentication or paging: a page URL is just another URL.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import http.client
+import json
 import sys
 import urllib.error
+import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,7 +30,9 @@ from pyspark.sql import functions as F
 from shelfstar.sources.json_docs import parse_document
 
 TIMEOUT_SECONDS = 30
-RESPONSE_SCHEMA = "url string, http_status int, body string, failure string"
+RESPONSE_SCHEMA = "url string, http_status int, body string, failure string, fetched_at string"
+# Characters with a meaning in a URL; all others are sent percent-encoded.
+URL_SIGNS = "%/:?#[]@!$&'()*+,;=~"
 
 
 class HttpTransport:
@@ -34,7 +40,7 @@ class HttpTransport:
 
     def get(self, url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
         try:
-            with urllib.request.urlopen(url, timeout=timeout) as resp:
+            with urllib.request.urlopen(urllib.parse.quote(url, safe=URL_SIGNS), timeout=timeout) as resp:
                 return resp.status, resp.read().decode("utf-8", errors="replace"), None
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace"), None
@@ -50,6 +56,36 @@ def response_key(url: str) -> str:
     return hashlib.sha256(url.encode("utf-8")).hexdigest()
 
 
+def shared_folder(root: str):
+    """pyarrow's file system and path for a folder on storage that executors share."""
+    from pyarrow import fs
+
+    uri = root if "://" in root else "file://" + root.removeprefix("file:")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+class StoredResponses:
+    """One file per response in a shared folder, complete as soon as it is there."""
+
+    def __init__(self, root: str):
+        self.filesystem, self.base = shared_folder(root)
+        self.filesystem.create_dir(self.base, recursive=True)
+
+    def get(self, url: str) -> dict | None:
+        try:
+            with self.filesystem.open_input_stream(f"{self.base}/{response_key(url)}") as f:
+                return json.loads(f.read())
+        except FileNotFoundError:
+            return None
+
+    def put(self, response: dict) -> None:
+        path = f"{self.base}/{response_key(response['url'])}"
+        part = f"{path}.{uuid.uuid4().hex}"
+        with self.filesystem.open_output_stream(part) as f:
+            f.write(json.dumps(response).encode())
+        self.filesystem.move(part, path)
+
+
 class FolderTransport:
     """Serves ``<root>/<sha256(url)>.status`` and ``.body`` files as responses.
 
@@ -61,9 +97,7 @@ class FolderTransport:
         self.root = root.rstrip("/")
 
     def get(self, url: str, timeout: float):
-        from pyarrow import fs
-
-        filesystem, base = fs.FileSystem.from_uri(self.root if "://" in self.root else f"file://{self.root}")
+        filesystem, base = shared_folder(self.root)
         key = response_key(url)
         try:
             with filesystem.open_input_stream(f"{base}/{key}.status") as f:
@@ -75,23 +109,34 @@ class FolderTransport:
         return status, body, None
 
 
-def fetch(urls: DataFrame, transport, partitions: int = 8, timeout: float = TIMEOUT_SECONDS) -> DataFrame:
+def fetch(
+    urls: DataFrame, transport, folder: str, partitions: int = 8, timeout: float = TIMEOUT_SECONDS
+) -> DataFrame:
     """One GET per distinct URL, spread over ``partitions`` tasks.
 
-    The transport's module is shipped with the task by value, so executors do
-    not need this package installed to run the fetch.
+    Responses, failures included, are stored under ``folder``; a URL that has one
+    there is not requested again.  This module and the transport's are shipped
+    with the task by value, so executors do not need this package installed.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[type(transport).__module__])
+    for module in {__name__, type(transport).__module__}:
+        cloudpickle.register_pickle_by_value(sys.modules[module])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        stored = StoredResponses(folder)
         for batch in batches:
-            out = [(u, *transport.get(u, timeout)) for u in batch["url"]]
-            yield pd.DataFrame(out, columns=["url", "http_status", "body", "failure"]).astype(
-                {"http_status": "Int32"}
-            )
+            for url in batch["url"]:
+                response = stored.get(url)
+                if response is None:
+                    status, body, failure = transport.get(url, timeout)
+                    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                    response = {"url": url, "http_status": status, "body": body, "failure": failure}
+                    response["fetched_at"] = now.isoformat(sep=" ")
+                    stored.put(response)
+                yield pd.DataFrame([response]).astype({"http_status": "Int32"})
 
     distinct = urls.select("url").distinct()
-    return distinct.repartition(partitions, "url").mapInPandas(run, RESPONSE_SCHEMA)
+    responses = distinct.repartition(partitions, "url").mapInPandas(run, RESPONSE_SCHEMA)
+    return responses.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
 
 
 def land_responses(responses: DataFrame, folder: str) -> DataFrame:
@@ -115,4 +160,5 @@ def parse_responses(landed: DataFrame) -> DataFrame:
 
 def rest_json_source(urls: DataFrame, transport, folder: str, partitions: int = 8) -> DataFrame:
     """Fetch, land once under ``folder``, then parse."""
-    return parse_responses(land_responses(fetch(urls, transport, partitions), folder))
+    responses = fetch(urls, transport, f"{folder}/responses", partitions)
+    return parse_responses(land_responses(responses, f"{folder}/landed"))

@@ -159,10 +159,10 @@ def classify(source_dir, kinds=("object", "endpoint")):
                     row["source_uri"] = loc
                     row["loaded_at"] = o["fetched_at"]
                     typed.append(row)
-                if bad:
-                    reason = "cast"
-                elif not landing or len(landing) != len(set(landing)):
+                if not landing or len(landing) != len(set(landing)):
                     reason = "columns"
+                elif bad:
+                    reason = "cast"
                 entry["typed"] = typed
                 entry["rows"] = len(records)
         entry["status"] = "rejected" if reason else "landed"
