@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfstar.functions import headers
 
 from shelfstar.operators import checks, merge, quality, reports, sketches
-from shelfstar.operators import anomaly, identity
+from shelfstar.operators import anomaly, forecast, identity
 from shelfstar.operators import objects as quality_objects
 from shelfstar.plans import archive, conform, daily, landing, loads, staging
 from shelfstar.schemas import PRODUCTS, SALES, USERS
@@ -80,6 +80,16 @@ def load_sales(spark, source_dir):
     return loads.fact_table(wh)
 
 
+def correct_stored_facts(spark, source_dir):
+    """Stored sale lines with the corrections that the sales load ignores, and which lines changed."""
+    wh = Warehouse.fresh(configure(spark), "correct")
+    loads.register_fact(wh, f"{source_dir}/fact_sales.parquet")
+    changed = loads.correct_facts(wh, _t(spark, source_dir, "stg_sales"), DEFAULT_RUN_ID, DEFAULT_RUN_TS)
+    marks = changed.distinct().withColumn("corrected", F.lit(True))
+    fact = loads.fact_table(wh).join(marks, on=list(SALES.keys), how="left")
+    return fact.select(*loads.FACT_COLUMNS, F.coalesce("corrected", F.lit(False)).alias("corrected"))
+
+
 # -- dimension loads ----------------------------------------------------------
 def _load_dimension(spark, source_dir, entity, mode):
     wh = Warehouse.fresh(configure(spark), f"load_{entity.name}")
@@ -253,6 +263,11 @@ def products_bought_together(spark, source_dir):
     return reports.products_bought_together(_t(spark, source_dir, "fact_sales"))
 
 
+def forecast_product_demand(spark, source_dir):
+    """Units of each product expected in the next four weeks, with a backtest."""
+    return forecast.forecast_product_demand(_t(spark, source_dir, "fact_sales"))
+
+
 # -- estimates ----------------------------------------------------------------
 def approx_distinct_customers_per_store(spark, source_dir):
     """Estimated distinct customers per store (within 5%)."""
@@ -512,6 +527,16 @@ def run_daily_load_latest(spark, source_dir):
     return daily.outcomes_frame(wh, outcomes)
 
 
+def backfill_daily_loads(spark, source_dir):
+    """The fact table after the staged rows were loaded day by day, with the day that added each line."""
+    wh = Warehouse.fresh(configure(spark), "backfill")
+    daily.register_targets(wh, source_dir.rstrip("/"))
+    daily.backfill(wh, *[_t(spark, source_dir, e.staging_table) for e in (PRODUCTS, USERS, SALES)])
+    return loads.facts_by_load(wh).select(
+        *loads.FACT_COLUMNS, F.col(loads.LOAD_PARTITION).cast("date").alias("loaded_on")
+    )
+
+
 def rerun_after_failure(spark, source_dir):
     """A daily load stopped after the sales load, then run again: the fact table."""
     wh, raw, manifest = _daily_warehouse(spark, source_dir, "rerun")

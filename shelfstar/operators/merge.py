@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfstar.functions.compare import latest_first, smallest_first
+from shelfstar.functions.compare import differs, latest_first, smallest_first
 from shelfstar.schemas import MONEY, SALES, Entity
 from shelfstar.session import ts_literal
 
@@ -201,3 +203,27 @@ def prepared_sales(staged_sales: DataFrame, products: DataFrame) -> DataFrame:
     filled = derive_total(fill_from_dimension(rows, products))
     tie = [c for c in SALES.business_columns if c not in SALES.keys] + ["source_system"]
     return latest_per_key(filled, SALES.keys, "source_loaded_at", tie)
+
+
+CORRECTED_COLUMNS = [c for c in SALES.business_columns if c not in SALES.keys] + ["source_system"]
+
+
+def corrected_lines(fact: DataFrame, staged_sales: DataFrame) -> DataFrame:
+    """The stored lines that their latest staged line changes, as they should read.
+
+    A staged NULL keeps the stored value.  Where the staged total is missing and the
+    quantity or price changed, the total follows from them, if both are known.  Prices
+    are not filled from the dimension.  A second run finds nothing to change.
+    """
+    latest, _ = split_null_keys(latest_per_key(stage_projection(staged_sales, SALES), SALES.keys), SALES.keys)
+    new = latest.select(*SALES.keys, *[F.col(c).alias(f"_new_{c}") for c in CORRECTED_COLUMNS])
+    values = {c: F.coalesce(F.col(f"_new_{c}"), F.col(c)) for c in CORRECTED_COLUMNS}
+    repriced = differs(values["quantity"], F.col("quantity")) | differs(values["unit_price"], F.col("unit_price"))
+    derived = F.when(repriced, line_total(values["quantity"], values["unit_price"]))
+    values["total_amount"] = F.coalesce(F.col("_new_total_amount"), derived, F.col("total_amount"))
+    changed = reduce(or_, [differs(value, F.col(c)) for c, value in values.items()])
+    return (
+        fact.join(new, on=list(SALES.keys))
+        .filter(changed)
+        .select(*[values.get(c, F.col(c)).alias(c) for c in fact.columns])
+    )

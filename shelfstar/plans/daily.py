@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfstar.plans import archive, landing, loads, staging
 from shelfstar.schemas import ENTITIES, PRODUCTS, SALES, USERS, Entity
@@ -136,6 +138,49 @@ def run_daily_load(
     return outcomes
 
 
+RUN_TIME = dt.time(15, 13)
+FINISHED_RUNS = "finished_runs"
+
+
+def backfill(wh: Warehouse, products: DataFrame, users: DataFrame, sales: DataFrame) -> list[dt.date]:
+    """Load staged rows as one run for each day they were staged on, oldest first.
+
+    Undated rows belong to the last day of their table.  Each run upserts its products
+    and users and then loads its sales, so lines get the prices of their day and later
+    days never change them.  The rows are written by day first, and a run reads only its
+    own.  Finished days are recorded: called again, it goes on with the first day that is
+    not.  Returns the days loaded by this call.
+    """
+    staged_by_day, days = {}, set()
+    for entity, rows in ((PRODUCTS, products), (USERS, users), (SALES, sales)):
+        last = rows.agg(F.max("source_loaded_at")).first()[0]
+        loaded_on = F.to_date(F.coalesce("source_loaded_at", F.lit(last)))
+        path = wh.staging_folder(f"days-{entity.name}")
+        dated = rows.withColumn("_day", loaded_on)
+        dated.write.partitionBy("_day").parquet(path)
+        stored = wh.spark.read.schema(dated.schema).parquet(path)
+        staged_by_day[entity.name] = stored
+        days |= {r[0] for r in stored.select("_day").distinct().collect()}
+    done = {r[0] for r in wh.table(FINISHED_RUNS).collect()} if wh.exists(FINISHED_RUNS) else set()
+    todo = sorted(days - done - {None})
+    for day in todo:
+        run_id, run_ts = day.isoformat(), dt.datetime.combine(day, RUN_TIME)
+
+        def of_day(entity):
+            return staged_by_day[entity.name].filter(F.col("_day") == day).drop("_day")
+
+        with ThreadPoolExecutor(2) as both:
+            upserts = [
+                both.submit(loads.load_dimension, wh, entity, of_day(entity), run_ts, run_id, "latest")
+                for entity in (PRODUCTS, USERS)
+            ]
+        for upsert in upserts:
+            upsert.result()
+        loads.load_sales(wh, of_day(SALES), run_id)
+        wh.write_partition(FINISHED_RUNS, wh.spark.createDataFrame([(day,)], "day date"), "run_id", run_id)
+    return todo
+
+
 def outcomes_frame(wh: Warehouse, outcomes: list[StageOutcome]) -> DataFrame:
     return wh.spark.createDataFrame(
         [(o.stage, o.status, o.rows) for o in outcomes], "stage string, status string, rows bigint"

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfstar.operators.checks import require_unique_keys
 from shelfstar.operators.merge import (
+    corrected_lines,
     insert_if_absent,
     latest_staged,
     prepared_sales,
@@ -23,6 +25,7 @@ from shelfstar.operators.merge import (
     upsert_scd1,
 )
 from shelfstar.schemas import FACT_COLUMNS, PRODUCTS, SALES, USERS, Entity
+from shelfstar.session import ts_literal
 from shelfstar.sinks.warehouse import Warehouse
 
 FACT_TABLE = "fact_sales"
@@ -109,17 +112,20 @@ def register_fact(wh: Warehouse, path: str) -> None:
 
 def fact_table(wh: Warehouse) -> DataFrame:
     """The current fact table: the lines of the base and of every load."""
+    return facts_by_load(wh).select(*FACT_COLUMNS)
+
+
+def facts_by_load(wh: Warehouse) -> DataFrame:
+    """The fact table with the ``load_id`` that added each line, NULL for the base."""
     parts = []
     if wh.exists(BASE_TABLE):
-        parts.append(wh.table(BASE_TABLE).select(*FACT_COLUMNS))
+        unknown = F.lit(None).cast("string").alias(LOAD_PARTITION)
+        parts.append(wh.table(BASE_TABLE).select(*FACT_COLUMNS, unknown))
     if wh.exists(FACT_TABLE):
-        parts.append(wh.table(FACT_TABLE).select(*FACT_COLUMNS))
+        parts.append(wh.table(FACT_TABLE).select(*FACT_COLUMNS, LOAD_PARTITION))
     if not parts:
         raise LookupError("the warehouse has no fact table")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def new_fact_rows(staged_sales: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
@@ -151,3 +157,42 @@ def load_sales(
         rows = rows.unionByName(held.select(*FACT_COLUMNS))
     wh.write_partition(FACT_TABLE, rows, LOAD_PARTITION, run_id)
     return LoadResult(FACT_TABLE, int(observation.get.get("n", 0)), quarantined)
+
+
+# -- corrections of stored lines ------------------------------------------------
+HISTORY_TABLE = "fact_sales_history"
+
+
+def correct_facts(wh: Warehouse, staged_sales: DataFrame, run_id: str, run_ts: dt.datetime) -> DataFrame:
+    """Apply the latest staged values to the stored lines that differ from them.
+
+    Replaced versions go to the run's partition of ``fact_sales_history`` first.  Then
+    the base and every load with a changed line are replaced, each once its new
+    contents are written.  A run that stopped can be repeated under its id: it finishes
+    the rest, and keeps the versions it had saved.  Returns the keys of this run's
+    corrected lines.
+    """
+    fact = fact_table(wh)
+    path = wh.staging_folder("corrections")
+    corrected_lines(fact, staged_sales).write.parquet(path)
+    corrected = wh.spark.read.parquet(path)
+    keys = list(SALES.keys)
+    replaced = fact.join(corrected.select(*keys), on=keys, how="left_semi").withColumn("replaced_at", ts_literal(run_ts))
+    if wh.exists(HISTORY_TABLE):
+        saved = wh.table(HISTORY_TABLE).filter(F.col("run_id") == run_id).drop("run_id")
+        replaced = saved.unionByName(replaced.join(saved.select(*keys), on=keys, how="left_anti"))
+    wh.write_partition(HISTORY_TABLE, replaced, "run_id", run_id)
+
+    def with_corrections(stored):
+        same = stored.select(*FACT_COLUMNS).join(corrected.select(*keys), on=keys, how="left_anti")
+        return same.unionByName(corrected.join(stored.select(*keys), on=keys, how="left_semi").select(*FACT_COLUMNS))
+
+    if wh.exists(BASE_TABLE):
+        wh.publish(BASE_TABLE, with_corrections(wh.table(BASE_TABLE)))
+    if wh.exists(FACT_TABLE):
+        stored = wh.table(FACT_TABLE)
+        touched = stored.join(corrected.select(*keys), on=keys, how="left_semi").select(LOAD_PARTITION).distinct()
+        for load in [r[0] for r in touched.collect()]:
+            rows = with_corrections(stored.filter(F.col(LOAD_PARTITION) == load))
+            wh.write_partition(FACT_TABLE, rows, LOAD_PARTITION, load)
+    return wh.table(HISTORY_TABLE).filter(F.col("run_id") == run_id).select(*keys)
