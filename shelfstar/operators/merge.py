@@ -10,6 +10,7 @@ that is under the broadcast threshold, and splits a skewed key's partition
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -39,26 +40,26 @@ HOT_SHARE = 0.01
 FANOUT = 32
 
 
-def _key_list(key: str | Sequence[str]) -> list[str]:
-    return [key] if isinstance(key, str) else list(key)
+def hot_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """Non-NULL keys holding at least ``share`` of all rows (at most ``1 / share``).
 
-
-def hot_keys(rows: DataFrame, key: str | Sequence[str], share: float = HOT_SHARE) -> DataFrame:
-    """Keys (no part NULL) holding at least ``share`` of all rows (exact counts
-    with map-side partial aggregation; at most ``1 / share`` keys)."""
-    keys = _key_list(key)
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    return counts.filter(present & (F.col("_n") >= total * F.lit(share))).select(*keys)
+    One pass over the key column fills a sketch of frequent values, so no keys are
+    shuffled.  Its counts are close, not exact: they decide how rows are spread over
+    tasks, never what a join returns.
+    """
+    wanted = math.ceil(1 / share)
+    top = rows.agg(F.expr(f"approx_top_k(`{key}`, {wanted})").alias("_top"), F.count(F.lit(1)).alias("_rows"))
+    return (
+        top.select("_rows", F.inline("_top"))
+        .filter(F.col("item").isNotNull() & (F.col("count") >= F.col("_rows") * share))
+        .select(F.col("item").alias(key))
+    )
 
 
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str | Sequence[str],
+    key: str,
     fanout: int = FANOUT,
     share: float = HOT_SHARE,
     hot_source: DataFrame | None = None,
@@ -66,29 +67,26 @@ def lookup_join(
     """Left join ``rows`` to ``lookup`` (one row per key) without a hot key or
     the NULL key landing in one task.
 
-    Rows of a hot key (and rows with a NULL key part, which match nothing) get
-    a salt from a hash of the whole row; the lookup row of a hot key is
-    repeated once per salt; all other keys use salt 0.  Joining on (key, salt)
-    then spreads a hot key over ``fanout`` tasks whatever join strategy is
-    chosen.  Hot keys are counted in ``hot_source`` when given (a cheaper input
-    with the same key distribution), else in ``rows``.
+    Rows of a hot key (and rows with a NULL key, which match nothing) get a salt
+    from a hash of the whole row; the lookup row of a hot key is repeated once per
+    salt; all other keys use salt 0.  Joining on (key, salt) then spreads a hot key
+    over ``fanout`` tasks whatever join strategy is chosen.  Hot keys are counted in
+    ``hot_source`` when given (a cheaper input with the same key distribution), else
+    in ``rows``.
     """
-    keys = _key_list(key)
     counted = rows if hot_source is None else hot_source
-    hot = F.broadcast(hot_keys(counted, keys, share).withColumn("_hot", F.lit(True)))
-    tagged = rows.join(hot, on=keys, how="left")
+    hot = F.broadcast(hot_keys(counted, key, share).withColumn("_hot", F.lit(True)))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(fanout))
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    salted = tagged.withColumn(
-        "_salt", F.when(F.col("_hot") | null_key, spread).otherwise(F.lit(0)).cast("int")
-    ).drop("_hot")
+    salted = (
+        rows.join(hot, on=key, how="left")
+        .withColumn("_salt", F.when(F.col("_hot") | F.col(key).isNull(), spread).otherwise(F.lit(0)).cast("int"))
+        .drop("_hot")
+    )
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(fanout - 1))).otherwise(F.array(F.lit(0)))
-    repeated = lookup.join(hot, on=keys, how="left").select(
+    repeated = lookup.join(hot, on=key, how="left").select(
         *[F.col(c) for c in lookup.columns], F.explode(copies).alias("_salt")
     )
-    return salted.join(repeated, on=[*keys, "_salt"], how="left").drop("_salt")
+    return salted.join(repeated, on=[key, "_salt"], how="left").drop("_salt")
 
 
 def fill_from_dimension(
@@ -103,16 +101,17 @@ def fill_from_dimension(
     Supplied values (zero and negative included) are kept; an unknown key or
     a NULL dimension value leaves NULL.  The dimension must hold one row per
     key, so the left join keeps the row count; hot keys are salted
-    (:func:`lookup_join`).
+    (:func:`lookup_join`).  Rows that have a value look nothing up.
     """
-    lookup = products.select(F.col(key), F.col(source).alias("_dim_value"))
+    lookup = products.select(F.col(key).alias("_missing_for"), F.col(source).alias("_dim_value"))
+    asking = sales.withColumn("_missing_for", F.when(F.col(target).isNull(), F.col(key)))
     out_cols = [
         F.coalesce(F.col(target), F.col("_dim_value")).cast(MONEY).alias(target)
         if c == target
         else F.col(c)
         for c in sales.columns
     ]
-    return lookup_join(sales, lookup, key).select(*out_cols)
+    return lookup_join(asking, lookup, "_missing_for").select(*out_cols)
 
 
 def line_total(quantity: Column, unit_price: Column) -> Column:

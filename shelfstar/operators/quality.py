@@ -271,23 +271,32 @@ def column_null_profile(table: DataFrame, table_name: str) -> DataFrame:
 
 
 def staged_rows_summary(staged: DataFrame, entity: Entity) -> DataFrame:
-    """Per source system: rows, NULL keys, repeated keys, exact repeats, undated rows."""
+    """Per source system: rows, NULL keys, repeated keys, exact repeats, undated rows.
+
+    Rows are counted per key and source, then per key, where one entry for each source
+    is left; no rows are joined, and a hot key shrinks before it is shuffled.
+    """
     keys = list(entity.keys)
     distinct_rows = staged.groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = (
-        distinct_rows.filter(~_any_null(keys))
-        .groupBy(*keys)
-        .agg(F.sum("_n").alias("_key_rows"))
+    undated = F.when(F.col("source_loaded_at").isNull(), F.col("_n")).otherwise(0)
+    per_source = distinct_rows.groupBy(*keys, "source_system").agg(
+        F.sum("_n").alias("rows"), F.sum(F.col("_n") - 1).alias("repeats"), F.sum(undated).alias("undated")
+    )
+    per_key = per_source.groupBy(*keys).agg(
+        F.sum("rows").alias("_key_rows"),
+        F.collect_list(F.struct("source_system", "rows", "repeats", "undated")).alias("_sources"),
+    )
+    counts = per_key.select(
+        _any_null(keys).alias("_no_key"), (F.col("_key_rows") > 1).alias("_repeated"), F.inline("_sources")
     )
-    marked = lookup_join(distinct_rows, per_key, keys, hot_source=staged.select(*keys))
-    return marked.groupBy("source_system").agg(
-        F.sum("_n").cast("bigint").alias("rows"),
-        F.coalesce(F.sum(F.when(_any_null(keys), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_key_rows"),
-        F.coalesce(F.sum(F.when(F.col("_key_rows") > 1, F.col("_n"))), F.lit(0)).cast("bigint").alias("repeated_key_rows"),
-        F.sum(F.col("_n") - 1).cast("bigint").alias("exact_repeat_rows"),
-        F.coalesce(F.sum(F.when(F.col("source_loaded_at").isNull(), F.col("_n"))), F.lit(0))
-        .cast("bigint")
-        .alias("null_loaded_at"),
-    ).select(F.lit(entity.name).alias("entity"), "*")
 
+    def total(count, condition=F.lit(True)):
+        return F.sum(F.when(condition, F.col(count)).otherwise(0)).cast("bigint")
 
+    return counts.groupBy("source_system").agg(
+        total("rows").alias("rows"),
+        total("rows", F.col("_no_key")).alias("null_key_rows"),
+        total("rows", ~F.col("_no_key") & F.col("_repeated")).alias("repeated_key_rows"),
+        total("repeats").alias("exact_repeat_rows"),
+        total("undated").alias("null_loaded_at"),
+    ).select(F.lit(entity.name).alias("entity"), "*")

@@ -39,3 +39,10 @@ def test_fact_keys_scan_reads_only_keys(spark):
     plan = _plan(jobs.approx_new_fact_keys(spark, f"{data_root()}/sf0.01"))
     fact_scans = [line for line in plan.splitlines() if "fact_sales.parquet" in line]
     assert fact_scans and all("ReadSchema: struct<sale_id:bigint,product_id:bigint>" in s for s in fact_scans)
+
+
+def test_price_fill_reads_the_staged_lines_twice_at_most(spark):
+    plan = _plan(jobs.fill_from_dimension(spark, f"{data_root()}/sf0.01"))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "stg_sales.parquet" in line]
+    narrow = [line for line in scans if "ReadSchema: struct<product_id:bigint,unit_price:decimal(18,2)>" in line]
+    assert len(set(scans)) - len(set(narrow)) == 1, scans
