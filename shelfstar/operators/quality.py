@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstar.functions.compare import as_text, differs
@@ -273,8 +273,8 @@ def column_null_profile(table: DataFrame, table_name: str) -> DataFrame:
 def staged_rows_summary(staged: DataFrame, entity: Entity) -> DataFrame:
     """Per source system: rows, NULL keys, repeated keys, exact repeats, undated rows.
 
-    Rows are counted per key and source, then per key, where one entry for each source
-    is left; no rows are joined, and a hot key shrinks before it is shuffled.
+    Rows are counted per key and source first, so a key's group holds one row for each
+    source, however often the key is staged.
     """
     keys = list(entity.keys)
     distinct_rows = staged.groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("_n"))
@@ -282,13 +282,8 @@ def staged_rows_summary(staged: DataFrame, entity: Entity) -> DataFrame:
     per_source = distinct_rows.groupBy(*keys, "source_system").agg(
         F.sum("_n").alias("rows"), F.sum(F.col("_n") - 1).alias("repeats"), F.sum(undated).alias("undated")
     )
-    per_key = per_source.groupBy(*keys).agg(
-        F.sum("rows").alias("_key_rows"),
-        F.collect_list(F.struct("source_system", "rows", "repeats", "undated")).alias("_sources"),
-    )
-    counts = per_key.select(
-        _any_null(keys).alias("_no_key"), (F.col("_key_rows") > 1).alias("_repeated"), F.inline("_sources")
-    )
+    in_all_sources = F.sum("rows").over(Window.partitionBy(*keys))
+    counts = per_source.withColumn("_repeated", in_all_sources > 1).withColumn("_no_key", _any_null(keys))
 
     def total(count, condition=F.lit(True)):
         return F.sum(F.when(condition, F.col(count)).otherwise(0)).cast("bigint")
