@@ -4,19 +4,21 @@ Words are the symbols.  The CGK embedding reads a window of n words in 2n
 steps: each step writes the word it stands on, and a random bit of that word
 decides whether it moves on.  Windows that differ in few edits fall into step
 again, so edit distance becomes Hamming distance, and windows that agree on a
-sample of steps are candidates.  Walks and samples are repeated until windows
-within the allowed distance are found with the wanted recall.  The edit
-distance between the item and the best part of the document decides.
-
-Items are grouped by size.  A group's windows have two thirds of its smallest
-item's words; they start at every word of an item, but only at every so many
-words of a document that each item there contains at least one whole.
+sample of steps are candidates.  The edit distance between the item and the
+best part of the document decides.
+
+Items are grouped by size.  Windows are short, so that some of them have few
+edits however long the item is.  They start at every word of an item, but only
+at every so many words of a document.  That distance and the number of walks
+are chosen for each group by trials on random words, so that items with as many
+edits as allowed are found with the wanted recall.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,10 @@ from shelfstar.llm.words import ALPHANUMERIC, joined, span_hashes, word_spans
 
 #: Items with fewer words than this occur by chance in clean documents and are never reported.
 MIN_WORDS = 5
-WALKS = 2  # embeddings, each with its own random bits
+RECALL = 0.99  # wanted of items with as many edits as allowed
+WIDTH = 10  # words in a window, fewer for short items
+TRIALS = 500  # random items on which a group's recall is measured
+WALKS = (2, 4, 8, 16)  # numbers of embeddings to choose from, each with its own random bits
 SAMPLES = 8  # keys taken from each embedding
 STEPS_IN_KEY = 4
 SEED = 11
@@ -48,10 +53,10 @@ def _random(*parts: int) -> np.random.Generator:
     return np.random.default_rng([SEED, *parts])
 
 
-def keys(words: np.ndarray, at: np.ndarray, width: int) -> Iterator[np.ndarray]:
+def keys(words: np.ndarray, at: np.ndarray, width: int, walks: int) -> Iterator[np.ndarray]:
     """For each walk and sample one key for each window: ``width`` words from each position in ``at`` on."""
     steps = 2 * width
-    for walk in range(WALKS):
+    for walk in range(walks):
         draw = _random(width, walk)
         salt = np.uint64(int(draw.integers(1 << 63)) * 2 + 1)
         samples = [draw.choice(steps, STEPS_IN_KEY, replace=False) for _ in range(SAMPLES)]
@@ -71,6 +76,54 @@ def keys(words: np.ndarray, at: np.ndarray, width: int) -> Iterator[np.ndarray]:
             yield key
 
 
+@lru_cache(maxsize=256)
+def window_plan(size: int, share: float) -> tuple[int, int, int]:
+    """For items of ``size`` words: the width of windows, their distance in documents, and the number of walks.
+
+    Of the choices that find RECALL of random items with ``share`` of their
+    words edited, the one with the fewest walks and then the fewest windows.
+    Distances grow with the items, so trials need no long ones.  If no choice
+    finds as many, it is the most thorough one.
+    """
+
+    def left(words: int) -> int:
+        """What remains of an item that has lost as many words as allowed."""
+        return max(1, words - int(share * words + 1e-9))
+
+    # Windows of fewer than four words would be met everywhere.
+    width = max(min(4, left(size)), min(WIDTH, left(size) * 2 // 3))
+    tried = min(size, 8 * WIDTH)
+    draw = _random(size)
+    items = draw.integers(1 << 63, size=(TRIALS, tried), dtype=np.uint64)
+    # Of the edited words a third each is dropped, changed, and given a new one in front.
+    edits = int(share * tried + 1e-9)
+    places = np.argsort(draw.random(items.shape), axis=1)[:, :edits]
+    times = np.ones(items.shape, np.int64)
+    np.put_along_axis(times, places, draw.integers(3, size=places.shape), axis=1)
+    changed = np.zeros(items.shape, bool)
+    np.put_along_axis(changed, places, True, axis=1)
+    upto = np.cumsum(times)
+    texts = np.repeat(items.ravel(), times.ravel())
+    new = upto[(changed & (times > 0)).ravel()] - times[changed & (times > 0)]
+    texts[new] = draw.integers(1 << 63, size=len(new), dtype=np.uint64)
+    lengths = times.sum(axis=1)
+    text = np.repeat(np.arange(TRIALS), lengths)
+    inside = np.arange(len(texts)) - (np.cumsum(lengths) - lengths)[text]
+    at = np.flatnonzero(inside + width <= lengths[text])
+    item, offset = np.divmod(np.arange(TRIALS * (tried - width + 1)), tried - width + 1)
+    shift = draw.random(TRIALS)
+    for walks in WALKS:
+        met = np.zeros(len(at), bool)
+        for known, found in zip(keys(items.ravel(), item * tried + offset, width, walks), keys(texts, at, width, walks)):
+            met |= np.isin(found + text[at].astype(np.uint64), known + item.astype(np.uint64))
+        for windows in range(1, left(tried) - width + 2):
+            apart = (left(tried) - width + 1) // windows
+            seen = met & (inside[at] % apart == (shift * apart).astype(np.int64)[text[at]])
+            if len(np.unique(text[at[seen]])) >= RECALL * TRIALS:
+                return width, (left(size) - width + 1) // windows, walks
+    return width, 1, WALKS[-1]
+
+
 @dataclass
 class Items:
     """Some benchmark items and the keys of their windows."""
@@ -79,28 +132,30 @@ class Items:
     words: np.ndarray
     starts: np.ndarray
     share: float  # of an item's words that may be edited
+    plans: dict[int, tuple[int, int, int]] = field(default_factory=dict)  # by a group's smallest size
 
     def __post_init__(self):
         sizes = np.diff(self.starts)
         # Which words each item has, as a filter: a bit may be set by chance, never missing.
         self.has = np.zeros(1 << 22, bool)
         self.has[self._place(self.words, np.repeat(np.arange(len(sizes)), sizes))] = True
-        self.groups = []  # window width, distance of windows in documents, and by key: filter, keys, item, offset
+        self.groups = []  # width of windows, distance in documents, walks, and by key: filter, keys, item, offset
         low = MIN_WORDS
         while low <= sizes.max(initial=0):
             high = max(low + 1, low * 3 // 2)
             own = np.flatnonzero((sizes >= low) & (sizes < high))
-            width = max(min(low, MIN_WORDS), low * 2 // 3)
             if len(own):
+                width, apart, walks = self.plans.get(low) or window_plan(low, self.share)
+                self.plans[low] = width, apart, walks
                 item = np.repeat(own, sizes[own] - width + 1)
                 offset = np.concatenate([np.arange(sizes[i] - width + 1) for i in own])
                 indexes = []
-                for found in keys(self.words, self.starts[item] + offset, width):
+                for found in keys(self.words, self.starts[item] + offset, width, walks):
                     order = np.argsort(found)
                     bits = np.zeros(1 << 20, bool)
                     bits[found >> np.uint64(44)] = True
                     indexes.append((bits, found[order], item[order], offset[order]))
-                self.groups.append((width, low - width + 1, indexes))
+                self.groups.append((width, apart, walks, indexes))
             low = high
 
     def _place(self, words: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -109,13 +164,13 @@ class Items:
     def candidates(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Text, item, and the word at which the item would start, where a window shares a key."""
         text_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-        for width, apart, indexes in self.groups:
+        for width, apart, walks, indexes in self.groups:
             inside = np.arange(len(words)) - starts[text_of]
             last = starts[text_of + 1] - width - starts[text_of]
             windows = np.flatnonzero((inside % apart == 0) & (inside <= last))
             for begin in range(0, len(windows), AT_ONCE):
                 at = windows[begin : begin + AT_ONCE]
-                for (bits, known, item, offset), found in zip(indexes, keys(words, at, width)):
+                for (bits, known, item, offset), found in zip(indexes, keys(words, at, width, walks)):
                     maybe = np.flatnonzero(bits[found >> np.uint64(44)])
                     first = np.searchsorted(known, found[maybe])
                     times = np.searchsorted(known, found[maybe], side="right") - first
@@ -229,7 +284,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, b
 
 
 def _send(spark: SparkSession, items: Items) -> Broadcast:
-    return spark.sparkContext.broadcast((items.ids, items.words, items.starts, items.share))
+    return spark.sparkContext.broadcast((items.ids, items.words, items.starts, items.share, items.plans))
 
 
 def without_leaks(

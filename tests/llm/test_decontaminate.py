@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from shelfstar.llm import decontaminate, jobs
 
@@ -54,6 +55,18 @@ def test_edited_items_are_found_and_nothing_else(spark):
     assert len(pairs & within) >= 0.95 * len(within)
 
 
+@pytest.mark.parametrize("size", [5, 7, 10, 15, 20, 33, 49, 73, 109, 163, 244, 400])
+def test_items_of_every_size_are_found_at_the_edit_limit(size):
+    draw = np.random.default_rng(size)
+    words = [f"w{i}" for i in range(3000)]
+    items = [list(draw.choice(words, size)) for _ in range(200)]
+    around = [[list(draw.choice(words, draw.integers(0, 40))) for _ in range(2)] for _ in items]
+    texts = [" ".join(a + edited(item, size // 5, draw) + b) for item, (a, b) in zip(items, around)]
+    hashes, starts = decontaminate.words_of(pa.array([" ".join(item) for item in items]))
+    text, item, _, _ = decontaminate.Items(list(range(200)), hashes, starts, 1 - 0.8).matches(pa.array(texts))
+    assert np.count_nonzero(text == item) >= 0.96 * 200
+
+
 def test_all_whole_passages_of_the_benchmark_are_found(spark, more_tables):
     docs, bench = (spark.read.parquet(f"{more_tables}/{t}.parquet").collect() for t in ("documents", "benchmark"))
     leaks = {(r["doc_id"], r["item_id"]) for r in jobs.benchmark_leaks(spark, more_tables).collect()}
