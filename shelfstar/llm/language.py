@@ -177,7 +177,10 @@ def learn(samples: DataFrame, deviations: float = 70) -> Model:
                         ["lang", "gram", "n"],
                     )
 
-    counted = samples.filter(~held).mapInArrow(count, "lang string, gram int, n bigint")
+    # A language whose few texts are all held back would be missing.
+    learned = samples.filter(~held).select("lang").distinct().withColumnRenamed("lang", "_lang")
+    rare = samples.filter(held).join(F.broadcast(learned), F.col("lang") == F.col("_lang"), "left_anti")
+    counted = samples.filter(~held).union(rare).mapInArrow(count, "lang string, gram int, n bigint")
     rows = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     if not rows.num_rows:
         raise ValueError("no text with a language to learn from")
@@ -205,11 +208,14 @@ def learn(samples: DataFrame, deviations: float = 70) -> Model:
     return model
 
 
-def sample_languages(docs: DataFrame, most: int = 20_000) -> DataFrame:
-    """About ``most`` rows of ``docs`` with a text and a language, spread evenly over doc_id's hashes."""
-    labelled = docs.filter("lang is not null and text is not null")
-    share = most / max(labelled.count(), most)
-    return labelled.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+def sample_languages(docs: DataFrame, most: int = 5_000) -> DataFrame:
+    """``(doc_id, text, lang)``: about ``most`` rows of each language, all of one with fewer, chosen by a hash."""
+    labelled = docs.filter("lang is not null and text is not null").select("doc_id", "text", "lang")
+    sizes = labelled.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_n"))
+    # The text tells rows without a doc_id apart.
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52))
+    chosen = labelled.join(F.broadcast(sizes), F.col("lang") == F.col("_lang")).filter(place < F.lit(float(most << 52)) / F.col("_n"))
+    return chosen.select("doc_id", "text", "lang")
 
 
 def in_known_languages(docs: DataFrame, model: Model) -> DataFrame:

@@ -1,5 +1,7 @@
 """Character models: their probabilities, accuracy on held-out documents, and what they reject."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -42,3 +44,16 @@ def test_other_languages_and_texts_without_letters_are_rejected(spark, more_tabl
     assert language.identify(no_docs, model).count() == 0
     with pytest.raises(ValueError):
         language.learn(no_docs)
+
+
+def test_rare_languages_are_learned_among_many_documents(spark):
+    # Made-up rows: one language has nearly all, one has a single text, one has no doc_ids.
+    rows = [(n, f"the cat number {n}", "en") for n in range(30_000)]
+    rows += [(n, f"der Hund {n}", "de") for n in range(40)] + [(None, f"le chat {n}", "fr") for n in range(40)]
+    for k in range(12):
+        rows.append((k, f"kissa istuu {k}", f"x{k}"))
+    sample = language.sample_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), most=100)
+    sizes = Counter(r["lang"] for r in sample.collect())
+    assert 50 < sizes.pop("en") < 200
+    assert sizes == {"de": 40, "fr": 40} | {f"x{k}": 1 for k in range(12)}
+    assert set(language.learn(sample).languages) == {"en", *sizes}
