@@ -5,8 +5,8 @@ else.  ``a`` to ``z`` have a symbol each, all other letters share 36 symbols by
 a hash, and so any four symbols are a 24-bit number.  For each length of
 n-gram a model keeps one sorted array of these numbers and, beside it, the
 terms of every language.  A text gets the language whose model encodes it in
-the fewest nats for each symbol, and is rejected if even that is far more than
-texts of the language need.
+the fewest nats for each symbol, and is rejected if even that is more than
+nearly all texts of the language and of its length need.
 """
 
 from __future__ import annotations
@@ -30,6 +30,10 @@ DISCOUNT = 0.75
 UNDETERMINED = "und"
 #: Symbols beyond which more text makes a verdict no surer.
 SURE = 200
+#: Limits hold for texts from one of these numbers of symbols up to the next; shorter ones are not rejected.
+LENGTHS = np.array([8, 16, 32, 64, 128, 256])
+#: Texts held back from which a language's own limit is sure enough.
+ENOUGH = 200
 
 
 @lru_cache(maxsize=1)
@@ -78,8 +82,7 @@ class Model:
     languages: list[str]
     seen: list[tuple[np.ndarray, np.ndarray]]
     left: list[tuple[np.ndarray, np.ndarray]]
-    usual: np.ndarray  # by language: median nats for each symbol of its texts
-    room: float  # how far a text may lie above, times the root of its length
+    limits: np.ndarray  # by language and place in LENGTHS: the most nats for each symbol of an accepted text
 
     def nats(self, grams: np.ndarray) -> np.ndarray:
         """For each ORDER-gram and language, minus the log probability of its last symbol after the others."""
@@ -106,18 +109,15 @@ class Model:
         return out / np.maximum(lengths, 1)[:, None]
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each text: the place of its language (-1: no letter), a score from 0 to 1, and the excess.
-
-        The excess is how many nats for each symbol the text needs above its
-        language's median, times the root of its length, as chance would have it.
-        """
+        """For each text: the place of its language (-1: no letter), a score from 0 to 1, and whether it is accepted."""
         found, starts = symbols_of(texts)
         nats, lengths = self.cross_entropy(found, starts), np.minimum(np.diff(starts), SURE)
         best, least = nats.argmin(axis=1), nats.min(axis=1)
         score = 1 / np.exp(lengths[:, None] * (least[:, None] - nats)).sum(axis=1)
         none = _letter_counts(found, starts) == 0
-        excess = (least - self.usual[best]) * np.sqrt(lengths)
-        return np.where(none, -1, best), np.where(none, 0.0, score), excess
+        size = np.searchsorted(LENGTHS, np.diff(starts), side="right") - 1
+        fits = ~none & ((size < 0) | (least <= self.limits[best, size]))
+        return np.where(none, -1, best), np.where(none, 0.0, score), fits
 
 
 @lru_cache(maxsize=1)
@@ -150,19 +150,33 @@ def fit(languages: list[str], places: np.ndarray, grams: np.ndarray, counts: np.
         # A shorter n-gram counts once for each symbol that stands before it.
         at, places = np.nonzero(table)
         grams, counts = known[at] & np.uint32((1 << BITS * (n - 1)) - 1), np.ones(len(at))
-    return Model(languages, seen, left, np.full(width, np.inf), np.inf)
+    return Model(languages, seen, left, np.full((width, len(LENGTHS)), np.inf))
+
+
+def limits(place: np.ndarray, size: np.ndarray, nats: np.ndarray, languages: int, kept: float) -> np.ndarray:
+    """By language and length the nats that the share ``kept`` of these texts does not exceed.
+
+    With few texts of a language and length, its median and the distance that
+    texts of all languages keep from theirs decide; without any, all is accepted.
+    """
+    out = np.full((languages, len(LENGTHS)), np.inf)
+    for k in range(len(LENGTHS)):
+        own = {i: nats[(size == k) & (place == i)] for i in np.unique(place[size == k])}
+        if own:
+            usual = np.quantile(np.concatenate([x - np.median(x) for x in own.values()]), kept, method="higher")
+            for i, x in own.items():
+                out[i, k] = np.quantile(x, kept, method="higher") if len(x) >= ENOUGH else np.median(x) + usual
+    return out
 
 
-def learn(samples: DataFrame, deviations: float = 70) -> Model:
+def learn(samples: DataFrame, kept: float = 0.999) -> Model:
     """A model of the languages in ``samples``, a bounded number of rows with ``text`` and ``lang``.
 
     N-grams are counted where the texts are; the driver gets one row for each
     n-gram and language, of which there are at most 2^24 a language and in
-    practice some ten thousands.  One text in five is not counted but measured:
-    later texts are rejected if their excess is over so many ``deviations``, the
-    median distance of these from their language's median.  That leaves room for
-    texts half in another language or in symbols; texts of unknown languages lie
-    further off from some twenty letters on.  A language without any accepts all.
+    practice some ten thousands.  One text in five is not counted but measured,
+    as a whole and cut to each of LENGTHS: later texts are rejected if they need
+    more nats for each symbol than the share ``kept`` of these.
     """
     samples = samples.filter("text is not null and lang is not null").select("lang", "text")
     held = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
@@ -191,20 +205,23 @@ def learn(samples: DataFrame, deviations: float = 70) -> Model:
     def measure(batches: Iterator[pa.RecordBatch]):
         for batch in text_slices(batches):
             found, starts = symbols_of(batch["text"])
-            nats = model.cross_entropy(found, starts)
+            lengths = np.diff(starts)
+            whole = np.searchsorted(LENGTHS, lengths, side="right") - 1
+            parts = [(whole[whole >= 0], model.cross_entropy(found, starts)[whole >= 0])]
+            for size, length in enumerate(LENGTHS):
+                begin = starts[:-1][lengths > length]
+                cut = found[(begin[:, None] + np.arange(length)).ravel()]
+                if len(begin):
+                    parts.append((np.full(len(begin), size), model.cross_entropy(cut, np.arange(len(begin) + 1) * length)))
+            sizes, nats = (np.concatenate(x) for x in zip(*parts))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nats.argmin(axis=1)), pa.array(nats.min(axis=1)), pa.array(np.diff(starts))],
-                ["place", "nats", "length"],
+                [pa.array(nats.argmin(axis=1)), pa.array(sizes), pa.array(nats.min(axis=1))], ["place", "size", "nats"]
             )
 
     # A few numbers for each text held back.
-    texts = samples.filter(held).mapInArrow(measure, "place bigint, nats double, length bigint").toArrow()
-    place, nats, lengths = (texts[c].to_numpy() for c in ("place", "nats", "length"))
-    if len(place):
-        for k in np.unique(place):
-            model.usual[k] = np.median(nats[place == k])
-        excess = (nats - model.usual[place]) * np.sqrt(np.minimum(lengths, SURE))
-        model.room = max(4.0, deviations * float(np.median(np.abs(excess))))
+    texts = samples.filter(held).mapInArrow(measure, "place bigint, size bigint, nats double").toArrow()
+    place, size, nats = (texts[c].to_numpy() for c in ("place", "size", "nats"))
+    model.limits = limits(place, size, nats, len(languages), kept)
     return model
 
 
@@ -223,8 +240,7 @@ def in_known_languages(docs: DataFrame, model: Model) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]):
         for batch in text_slices(batches):
-            place, _, excess = model.judge(batch["text"])
-            yield batch.filter(pa.array((place >= 0) & (excess <= model.room)))
+            yield batch.filter(pa.array(model.judge(batch["text"])[2]))
 
     return docs.mapInArrow(choose, docs.schema)
 
@@ -234,16 +250,15 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     ``lang_pred`` is ``und``, with score 0 and not accepted, if the text is
     missing or has no letter.  All other texts get the likeliest language,
-    however short; ``lang_accepted`` is false if the text needs far more nats
-    for each symbol than texts of that language do.
+    however short; ``lang_accepted`` is false if the text needs more nats for
+    each symbol than nearly all texts of that language and length do.
     """
     docs = docs.drop("lang_pred", "lang_score", "lang_accepted")
     names = pa.array([*model.languages, UNDETERMINED])
 
     def label(batches: Iterator[pa.RecordBatch]):
         for batch in text_slices(batches):
-            place, score, excess = model.judge(batch["text"])
-            fits = (place >= 0) & (excess <= model.room)
+            place, score, fits = model.judge(batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, names.take(pa.array(place % len(names))), pa.array(score), pa.array(fits)],
                 [*batch.schema.names, "lang_pred", "lang_score", "lang_accepted"],

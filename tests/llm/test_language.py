@@ -1,5 +1,27 @@
 """Character models: their probabilities, accuracy on held-out documents, and what they reject."""
 
+import argparse
+import asyncio
+import collections
+import datetime
+import decimal
+import doctest
+import email
+import inspect
+import logging
+import mailbox
+import pickletools
+import pydoc
+import random
+import shutil
+import statistics
+import subprocess
+import tarfile
+import textwrap
+import threading
+import typing
+import unittest
+import zipfile
 from collections import Counter
 
 import numpy as np
@@ -8,6 +30,18 @@ import pytest
 
 from shelfstar.llm import jobs, language
 
+# The first article of the Universal Declaration of Human Rights.
+FOREIGN = [
+    "Todos los seres humanos nacen libres e iguales en dignidad y derechos y, dotados como están de razón y conciencia, "
+    "deben comportarse fraternalmente los unos con los otros.",
+    "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto, "
+    "ja heidän on toimittava toisiaan kohtaan veljeyden hengessä.",
+    "Alle Menschen sind frei und gleich an Würde und Rechten geboren. Sie sind mit Vernunft und Gewissen begabt und "
+    "sollen einander im Geist der Brüderlichkeit begegnen.",
+    "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i "
+    "sumieniem i powinni postępować wobec innych w duchu braterstwa.",
+]
+
 
 def test_chances_add_up_to_one_in_every_context():
     found, _ = language.symbols_of(pa.array(["the cat sat on the mat", "a hat that sat"]))
@@ -57,3 +91,20 @@ def test_rare_languages_are_learned_among_many_documents(spark):
     assert 50 < sizes.pop("en") < 200
     assert sizes == {"de": 40, "fr": 40} | {f"x{k}": 1 for k in range(12)}
     assert set(language.learn(sample).languages) == {"en", *sizes}
+
+
+def test_real_sentences_in_other_languages_are_rejected(spark):
+    # English as people write it: the documentation of Python's own modules.
+    modules = [argparse, asyncio, collections, datetime, decimal, doctest, email, inspect, logging, mailbox, pickletools]
+    modules += [pydoc, random, shutil, statistics, subprocess, tarfile, textwrap, threading, typing, unittest, zipfile]
+    own = {inspect.getdoc(x) for m in modules for c in vars(m).values() for x in (c, *(vars(c).values() if inspect.isclass(c) else ()))}
+    texts = sorted(t for t in own if t and len(t) > 60)
+    assert len(texts) > 1000
+    rows = spark.createDataFrame([(n, t, "en") for n, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    model = language.learn(rows)
+    _, _, fits = model.judge(pa.array(texts))
+    assert fits.mean() > 0.98
+    _, _, fits = model.judge(pa.array(FOREIGN))
+    assert not fits.any(), [t for t, f in zip(FOREIGN, fits) if f]
+    _, _, fits = model.judge(pa.array(["All human beings are born free and equal in dignity and rights. They are endowed with reason."]))
+    assert fits.all()
