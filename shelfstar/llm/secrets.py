@@ -3,7 +3,8 @@
 Patterns find assignments to telling names, access key ids and long hex
 strings.  Every other run of 16 or more characters that could be a credential
 and has a digit is a candidate.  A convolutional network looks at its
-characters and at those around it.  It learns from labelled findings; its
+characters and at those around it, piece by piece if it is long or divided by
+``/``, ``=`` or ``.``, and the highest score counts.  It learns from labelled findings; its
 output is calibrated on findings held back from training, and the threshold is
 the highest that still finds the wanted share of them.
 """
@@ -32,6 +33,7 @@ KINDS = ("assign", "access", "hex", "likely")
 
 CREDENTIAL = byte_table(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_.=-", high=False)
 DIGIT = byte_table(b"0123456789", high=False)
+DIVIDER = byte_table(b"/=.", high=False)
 SHORTEST = 16
 BEFORE, INSIDE, AFTER = 20, 44, 8  # characters that the network sees
 TAPS, FILTERS = 5, 24
@@ -63,18 +65,48 @@ def known_spans(text: bytes) -> list[tuple[int, int, int]]:
     return sorted(out)
 
 
-def candidates(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, start and end (in bytes of the text) of every candidate, and the characters the network sees."""
+def candidates(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start and end (in bytes of the text) of every candidate."""
     data, starts = joined(texts)
     first, last = word_spans(data, CREDENTIAL)
-    long = last - first >= SHORTEST
-    first, last = first[long], last[long]
+    first, last = _with_digit(data, first, last)
+    text = np.searchsorted(starts, first, side="right") - 1
+    return text, first - starts[text], last - starts[text]
+
+
+def _with_digit(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans that are long enough and have a digit."""
     digits = np.zeros(len(data) + 1, np.int32)
     np.cumsum(DIGIT[data], out=digits[1:])
-    some = digits[last] > digits[first]
-    first, last = first[some], last[some]
-    text = np.searchsorted(starts, first, side="right") - 1
-    return text, first - starts[text], last - starts[text], _windows(data, first, last)
+    good = (last - first >= SHORTEST) & (digits[last] > digits[first])
+    return first[good], last[good]
+
+
+def pieces(
+    texts: list[bytes], text: np.ndarray, start: np.ndarray, end: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each piece its candidate's place, its start and end in the text, and the characters the network sees.
+
+    Pieces are the candidate and its parts between dividers that could be
+    credentials themselves.  What is longer than the network sees is read in
+    several steps that overlap by half.
+    """
+    data, starts = joined(texts)
+    first, last = start + starts[text], end + starts[text]
+    inner, stop = _with_digit(data, *word_spans(data, CREDENTIAL & ~DIVIDER))
+    whole = np.searchsorted(first, inner, side="right") - 1
+    new = (inner > first[whole]) | (stop < last[whole]) if len(first) else np.zeros(0, bool)
+    own = np.concatenate([np.arange(len(first)), whole[new]])
+    first, last = np.concatenate([first, inner[new]]), np.concatenate([last, stop[new]])
+    half = INSIDE // 2
+    steps = 1 + np.maximum(0, -(-(last - first - INSIDE) // half))
+    number = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps, steps)
+    own, last = np.repeat(own, steps), np.repeat(last, steps)
+    first = np.repeat(first, steps) + number * half
+    order = np.argsort(own, kind="stable")
+    own, first, last = own[order], first[order], last[order]
+    shift = starts[text[own]]
+    return own, first - shift, np.minimum(first + INSIDE, last) - shift, _windows(data, first, last)
 
 
 def _windows(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -162,7 +194,8 @@ def shaped_examples(count: int, backgrounds: list[bytes], seed: int = 1) -> tupl
             value = draw.choice(list("_-./")).join([*draw.choice(words, draw.integers(3, 6)), str(draw.integers(1, 10**6))])
         around = backgrounds[draw.integers(len(backgrounds))] if backgrounds else b""
         cut = around.find(b" ", int(draw.integers(len(around) + 1))) + 1
-        mark = draw.choice(["", "", "key: ", "id=", '"', "("])
+        path = "/".join(draw.choice(words, draw.integers(2, 6)))
+        mark = draw.choice(["", "", "key: ", "id=", '"', "(", f"https://{path}/", f"{path.replace('/', '.')}="])
         texts.append((around[max(0, cut - 40) : cut] + f"{mark}{value}".encode(), value, around[cut : cut + 20]))
         labels.append(i % 2)
     data, starts = joined([a + b" " + b for a, _, b in texts])
@@ -173,7 +206,7 @@ def shaped_examples(count: int, backgrounds: list[bytes], seed: int = 1) -> tupl
 def learn(docs: DataFrame, recall: float = 0.95, most: int = 4000) -> Network:
     """A network from labelled findings: candidates in ``docs`` and examples of the published shapes.
 
-    A candidate of the documents counts as a secret if the patterns confirm it.
+    A piece of a candidate in the documents counts as a secret if the patterns confirm it.
     About ``most`` documents are read for them, chosen by their doc_id's hash;
     the driver gets at most ``most`` windows of 72 bytes each.
     """
@@ -182,8 +215,9 @@ def learn(docs: DataFrame, recall: float = 0.95, most: int = 4000) -> Network:
     def describe(batches: Iterator[pa.RecordBatch]):
         for batch in text_slices(batches):
             texts = text_bytes(batch)
-            text, start, end, windows = candidates(texts)
-            known = _touched([known_spans(t) for t in texts], text, start, end)
+            text, start, end = candidates(texts)
+            own, start, end, windows = pieces(texts, text, start, end)
+            known = _touched([known_spans(t) for t in texts], text[own], start, end)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([w.tobytes() for w in windows], pa.binary()), pa.array(known.astype(np.int32))],
                 ["window", "label"],
@@ -227,8 +261,10 @@ def find_secrets(docs: DataFrame, network: Network) -> DataFrame:
         for batch in text_slices(batches):
             texts = text_bytes(batch)
             known = [known_spans(t) for t in texts]
-            text, start, end, windows = candidates(texts)
-            scores = network.scores(windows)
+            text, start, end = candidates(texts)
+            own, _, _, windows = pieces(texts, text, start, end)
+            scores = np.zeros(len(text))
+            np.maximum.at(scores, own, network.scores(windows))
             new = (scores >= network.threshold) & ~_touched(known, text, start, end)
             spans = [[(*span, 1.0) for span in own] for own in known]
             for i, *span in zip(text[new], start[new].tolist(), end[new].tolist(), scores[new].tolist()):
