@@ -191,11 +191,14 @@ def learn(samples: DataFrame, kept: float = 0.999) -> Model:
                         ["lang", "gram", "n"],
                     )
 
-    # A language whose few texts are all held back would be missing.
-    learned = samples.filter(~held).select("lang").distinct().withColumnRenamed("lang", "_lang")
-    rare = samples.filter(held).join(F.broadcast(learned), F.col("lang") == F.col("_lang"), "left_anti")
-    counted = samples.filter(~held).union(rare).mapInArrow(count, "lang string, gram int, n bigint")
+    # Held texts are counted apart, for languages that have no others.
+    split = samples.select(F.concat(F.when(held, "-").otherwise("+"), "lang").alias("lang"), "text")
+    counted = split.mapInArrow(count, "lang string, gram int, n bigint")
     rows = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    marked = pc.unique(rows["lang"]).to_pylist()
+    used = [x for x in marked if x[0] == "+" or "+" + x[1:] not in marked]
+    rows = rows.filter(pc.is_in(rows["lang"], pa.array(used, pa.string())))
+    rows = rows.set_column(0, "lang", pc.utf8_slice_codeunits(rows["lang"], 1))
     if not rows.num_rows:
         raise ValueError("no text with a language to learn from")
     languages = sorted(pc.unique(rows["lang"]).to_pylist())
