@@ -110,6 +110,8 @@ class Model:
 
     def judge(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text: the place of its language (-1: no letter), a score from 0 to 1, and whether it is accepted."""
+        if not self.languages:
+            return np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts), bool)
         found, starts = symbols_of(texts)
         nats, lengths = self.cross_entropy(found, starts), np.minimum(np.diff(starts), SURE)
         best, least = nats.argmin(axis=1), nats.min(axis=1)
@@ -122,10 +124,16 @@ class Model:
 
 @lru_cache(maxsize=1)
 def _places() -> np.ndarray:
-    """An array with a place for every ORDER-gram, made once for each process; users leave it all zeros."""
+    """An array with a place for every ORDER-gram, shared by the slices of one task; users leave it all zeros."""
     return np.zeros(1 << BITS * ORDER, np.int32)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Text slices; after the last one the worker, which lives on, gives the array of places back."""
+    yield from text_slices(batches)
+    _places.cache_clear()
+
+
 def _terms(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, missing: float) -> np.ndarray:
     known, rows = table
     place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
@@ -176,7 +184,8 @@ def learn(samples: DataFrame, kept: float = 0.999) -> Model:
     n-gram and language, of which there are at most 2^24 a language and in
     practice some ten thousands.  One text in five is not counted but measured,
     as a whole and cut to each of LENGTHS: later texts are rejected if they need
-    more nats for each symbol than the share ``kept`` of these.
+    more nats for each symbol than the share ``kept`` of these.  Without any text to
+    learn from, the model knows no language and accepts no text.
     """
     samples = samples.filter("text is not null and lang is not null").select("lang", "text")
     held = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
@@ -200,13 +209,13 @@ def learn(samples: DataFrame, kept: float = 0.999) -> Model:
     rows = rows.filter(pc.is_in(rows["lang"], pa.array(used, pa.string())))
     rows = rows.set_column(0, "lang", pc.utf8_slice_codeunits(rows["lang"], 1))
     if not rows.num_rows:
-        raise ValueError("no text with a language to learn from")
+        return Model([], [], [], np.empty((0, len(LENGTHS))))
     languages = sorted(pc.unique(rows["lang"]).to_pylist())
     places = pc.index_in(rows["lang"], pa.array(languages)).to_numpy()
     model = fit(languages, places, rows["gram"].to_numpy().astype(np.uint32), rows["n"].to_numpy())
 
     def measure(batches: Iterator[pa.RecordBatch]):
-        for batch in text_slices(batches):
+        for batch in _slices(batches):
             found, starts = symbols_of(batch["text"])
             lengths = np.diff(starts)
             whole = np.searchsorted(LENGTHS, lengths, side="right") - 1
@@ -242,7 +251,7 @@ def in_known_languages(docs: DataFrame, model: Model) -> DataFrame:
     """The rows of ``docs`` whose text is accepted as one of the model's languages."""
 
     def choose(batches: Iterator[pa.RecordBatch]):
-        for batch in text_slices(batches):
+        for batch in _slices(batches):
             yield batch.filter(pa.array(model.judge(batch["text"])[2]))
 
     return docs.mapInArrow(choose, docs.schema)
@@ -260,7 +269,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     names = pa.array([*model.languages, UNDETERMINED])
 
     def label(batches: Iterator[pa.RecordBatch]):
-        for batch in text_slices(batches):
+        for batch in _slices(batches):
             place, score, fits = model.judge(batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, names.take(pa.array(place % len(names))), pa.array(score), pa.array(fits)],

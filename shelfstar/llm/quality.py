@@ -148,11 +148,11 @@ def learn(docs: DataFrame, labels: DataFrame, label: str, most: int = 6000) -> M
 
     It learns from at most ``most`` labels, those with the smallest hashes of
     their doc_id; their documents' features, at most 8192 word buckets each,
-    go to the driver.
+    go to the driver.  Without any labelled document it scores every text 0.5.
     """
     known = labels.filter(f"doc_id is not null and `{label}` is not null").select("doc_id", F.col(label).alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most).toArrow()
-    few = docs.sparkSession.createDataFrame(chosen.to_pandas().drop_duplicates("doc_id"))
+    few = docs.sparkSession.createDataFrame(chosen.to_pandas().drop_duplicates("doc_id"), known.schema)
 
     def describe(batches: Iterator[pa.RecordBatch]):
         for batch in text_slices(batches):
@@ -174,7 +174,8 @@ def learn(docs: DataFrame, labels: DataFrame, label: str, most: int = 6000) -> M
     # The order in which rows arrive must not decide what is learned.
     table = rows.selectExpr("doc_id", "text", "bigint(label) label").mapInArrow(describe, kinds).toArrow()
     if not table.num_rows:
-        raise ValueError("no labelled document to learn from")
+        size = BUCKETS + STATISTICS * BANDS
+        return Machine(np.zeros((STATISTICS, BANDS - 1)), 0.0, np.zeros((size, 1 + FACTORS)))
     table = table.sort_by("doc_id").combine_chunks()
     lists = table["bucket"].combine_chunks()
     text = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))

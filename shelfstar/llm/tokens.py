@@ -14,6 +14,7 @@ a reader that asks for some documents decodes only their pages.
 
 from __future__ import annotations
 
+import re
 import zlib
 from functools import lru_cache
 from itertools import accumulate, chain
@@ -32,7 +33,7 @@ from shelfstar.llm.words import span_hashes
 _SPACES = r"\x09-\x0D\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 UNSAFE_SPACE = f"[{_SPACES}] | [{_SPACES}]"
 #: Words whose ids a Python worker keeps (about 40 bytes each); others are encoded anew in each slice of texts.
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 500_000
 AT_ONCE = 1 << 13  # texts or words given to the tokenizer together
 
 FILE_OPTIONS = {
@@ -54,14 +55,19 @@ class Encoder:
     The tokenizer never joins text across a single space that stands between
     two other characters, so a text can be cut before such spaces and the ids
     of its pieces put together.  Texts with other white space around a space
-    are encoded in one piece.  Known words are told apart by 64-bit hashes.
+    are encoded in one piece, and so are those that hold the string of an added
+    token such as ``<|endoftext|>``.  That string gets the token's own id, as the
+    tokenizers library does it, or is ordinary text with ``special_as_text``.
+    Known words are told apart by 64-bit hashes.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, special_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = special_as_text
+        added = sorted(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.uncut = "|".join([UNSAFE_SPACE, *map(re.escape, added)])
         self.hashes = np.empty(0, np.uint64)  # of known words, sorted
         self.spans = np.empty((0, 2), np.int32)  # where the ids of each start and end in self.ids
         self.ids, self.used = np.empty(1 << 20, np.int32), 0
@@ -104,7 +110,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts (none missing), and how many each text has."""
-        whole = pc.match_substring_regex(texts, UNSAFE_SPACE)
+        whole = pc.match_substring_regex(texts, self.uncut)
         pieces = pc.split_pattern(pc.if_else(whole, "", texts), " ")
         starts = pieces.offsets.to_numpy()
         words = pieces.flatten()
@@ -123,11 +129,11 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> Encoder:
-    return Encoder(tokenizer_file)
+def _encoder(tokenizer_file: str, special_as_text: bool) -> Encoder:
+    return Encoder(tokenizer_file, special_as_text)
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, special_as_text: bool = False) -> DataFrame:
     """``(part, before, doc_id, n_tokens, tokens)`` in ascending order of ``doc_id``, nulls first.
 
     ``tokens`` are the ids of the whole text and then ``end_id``; a missing
@@ -137,8 +143,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
 
     def encoded(batches):
         part, before = TaskContext.get().partitionId(), 0
-        encoder = _encoder(tokenizer_file)
-        for batch in text_slices(batches, 1 << 22):
+        encoder = _encoder(tokenizer_file, special_as_text)
+        for batch in text_slices(batches):
             ids, counts = encoder.encode(batch["text"])
             ends = np.cumsum(counts, dtype=np.int64)
             ids = np.insert(ids, ends, end_id)
@@ -165,9 +171,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataF
     )
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, special_as_text: bool = False) -> None:
     """Encodes ``docs`` and writes the files to the new folder ``path``."""
-    encode_documents(docs, tokenizer_file, end_id).write.options(**FILE_OPTIONS).parquet(path)
+    encode_documents(docs, tokenizer_file, end_id, special_as_text).write.options(**FILE_OPTIONS).parquet(path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
@@ -204,6 +210,7 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def digest(batches):
+        _encoder.cache_clear()  # a worker that encoded texts before has no more use for what it knows
         for batch in batches:
             lists = batch["tokens"]
             ids = memoryview(lists.values.to_numpy().astype("<u4", copy=False)).cast("B")
@@ -213,6 +220,8 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
                 [*(batch[c] for c in ("part", "before", "doc_id")), pa.array(np.diff(ends) // 4), pa.array(sums, pa.int64())],
                 ["part", "before", "doc_id", "n_tokens", "ids_crc32"],
             )
+            del batch, lists, ids
+            pa.default_memory_pool().release_unused()
 
     rows = spark.read.parquet(path)
     kind = dict(rows.dtypes)["doc_id"]

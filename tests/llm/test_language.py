@@ -76,8 +76,9 @@ def test_other_languages_and_texts_without_letters_are_rejected(spark, more_tabl
     assert all(r["lang_score"] == 0 and not r["lang_accepted"] for r in rows if r["lang_pred"] == "und")
     assert language.in_known_languages(odd_docs, model).columns == odd_docs.columns
     assert language.identify(no_docs, model).count() == 0
-    with pytest.raises(ValueError):
-        language.learn(no_docs)
+    unknowing = language.learn(no_docs)
+    assert {r["lang_pred"] for r in language.identify(odd_docs, unknowing).collect()} == {"und"}
+    assert language.in_known_languages(odd_docs, unknowing).count() == 0
 
 
 def test_rare_languages_are_learned_among_many_documents(spark):

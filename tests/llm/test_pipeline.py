@@ -31,7 +31,8 @@ def test_odd_documents_go_through_all_stages(spark, odd_tables):
 
 
 def test_odd_rows_pass_every_stage(spark, odd_docs, no_docs, tables):
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, no_docs, tables).count() == 0, name
     for name, stage in corpus_pipeline.STAGES[1:]:
         assert stage(spark, odd_docs, tables).count() > 0, name
-        assert stage(spark, no_docs, tables).count() == 0, name
     assert corpus_pipeline.known_language(spark, odd_docs, tables).columns == odd_docs.columns

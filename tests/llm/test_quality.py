@@ -40,5 +40,5 @@ def test_odd_rows_are_scored(spark, odd_docs, no_docs):
     missing, empty = (next(r for r in rows if r["doc_id"] == n) for n in (1, 2))
     assert missing["quality_score"] == empty["quality_score"]
     assert quality.score_quality(no_docs, machine).count() == 0
-    with pytest.raises(ValueError):
-        quality.learn(no_docs, labels, "quality")
+    unknowing = quality.learn(no_docs, labels, "quality")
+    assert {r["quality_score"] for r in quality.score_quality(odd_docs, unknowing).collect()} == {0.5}

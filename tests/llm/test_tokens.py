@@ -13,9 +13,7 @@ from shelfstar.llm import jobs, tokens
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def plain_ids(tokenizer, text):
@@ -51,6 +49,14 @@ def test_odd_texts_and_selected_documents(spark, odd_docs, no_docs, tokenizer, t
     assert tokens.token_digests(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_strings_of_added_tokens_are_text_only_on_request(tokenizer):
+    texts = pa.array(["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|><|endoftext|> y"])
+    ids, counts = tokens.Encoder(jobs.tokenizer_file()).encode(texts)
+    assert [p.tolist() for p in np.split(ids, np.cumsum(counts)[:-1])] == [plain_ids(tokenizer, t)[:-1] for t in texts.to_pylist()]
+    assert counts[0] == 4
+    assert tokens.Encoder(jobs.tokenizer_file(), special_as_text=True).encode(texts)[1][0] > 4
+
+
 def test_white_space_of_all_kinds_is_encoded_as_in_one_piece(tokenizer):
     draw = np.random.default_rng(2)
     signs = [" ", " ", " ", "\n", "\t", "\r\n", " ", " ", "　", "\x85", "a", "Zoë", "it's", "7", "!?", "漢", "\x1c", "\x0b"]
