@@ -11,7 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm import decontaminate, language, licenses, mixing, quality, rules, secrets, shard, simhash, tokens
+from shelfstar.llm import (
+    decontaminate,
+    language,
+    licenses,
+    mixing,
+    personal,
+    quality,
+    rules,
+    secrets,
+    shard,
+    simhash,
+    tokens,
+)
 from shelfstar.session import new_run_folder, read_table
 
 SHINGLE = 3
@@ -145,3 +157,18 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(secrets.span_list("secrets", secrets.KINDS[:3]), 256).alias("base_sha256"),
         secrets.span_list("secrets").alias("spans"),
     )
+
+
+def personal_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in each text: counts by kind, a digest of the plain spans, and all spans."""
+    found = personal.find_personal(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, personal.PLAIN_KINDS),
+        F.sha2(secrets.span_list("personal", personal.PLAIN_KINDS), 256).alias("base_sha256"),
+        secrets.span_list("personal", personal.KINDS).alias("spans"),
+    )
