@@ -140,7 +140,7 @@ def source_weight(place: int) -> int:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
     mixed = mixing.mix(read_table(spark, sf_dir, "documents"), source_weight)
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "by_shard")
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,18 +1,20 @@
 """Mixing sources to target weights by Sainte-Lague apportionment of equal blocks of words.
 
-The mix is dealt out in blocks of as many words each.  A source gets blocks by
-the highest quotients target / (2 * blocks + 1).  Its documents stand in a
-seeded order, and its blocks are cut from that row of words, from a seeded
-place on and around the end as often as the quota asks.
+The mix is dealt out in blocks of as many words each, shard by shard.  A source
+gets blocks by the highest quotients target / (2 * blocks + 1).  Its documents
+stand in a seeded order, and the shards' quotas of blocks are cut from that row of
+words one after the other, from a seeded place on and around the end as often as needed.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstar.llm.common import WORD, packed, running_total
@@ -55,75 +57,75 @@ def apportion(shares: list[float], seats: int) -> list[int]:
     return given
 
 
+#: The usual number of words in a block; the smallest target has PARTS blocks at least, while blocks have a word.
+BLOCK, PARTS = 32, 16
+
+
 def plan_mix(
-    sized: DataFrame, weight_of: Callable[[int], float], block: int, shards: int, times: int
+    sized: DataFrame, weight_of: Callable[[int], float], shards: int, times: int
 ) -> list[tuple[str | None, int, float, list[int]]]:
-    """For each source, nulls last: its name, size, target and blocks for each shard.
+    """For each source, nulls last: its name, size, target, and words in the shards up to each one.
 
     The list of sources is the mix's own setting, one weight each, and stays on
     the driver; only their sizes come from the data.
     """
     found = sized.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).collect()
     sizes = [r["size"] for r in found]
-    total = sum(sizes)
-    aims = targets(sizes, [weight_of(i) for i in range(len(found))], total, times)
-    seats = round(total / block)
+    aims = targets(sizes, [weight_of(i) for i in range(len(found))], sum(sizes), times)
+    block = max(1, min(BLOCK, int(min(filter(None, aims), default=0) / PARTS)))
+    seats = round(sum(sizes) / block)
     upto = [apportion(aims, seats * (p + 1) // shards) for p in range(shards)]
-    quotas = [[b - a for a, b in zip([0, *(u[i] for u in upto)], (u[i] for u in upto))] for i in range(len(found))]
-    return [(r["source"], n, aim, quota) for r, n, aim, quota in zip(found, sizes, aims, quotas)]
+    return [(r["source"], n, aims[i], [min(times * n, block * u[i]) for u in upto]) for i, (r, n) in enumerate(zip(found, sizes))]
 
 
-def mix(
-    docs: DataFrame,
-    weight_of: Callable[[int], float],
-    block: int = 32,
-    shards: int = 1,
-    times: int = 3,
-    seed: int = 7,
-) -> DataFrame:
-    """``(doc_id, source, size, source_size, target, before, first, taken)`` for each row of ``docs``.
+def mix(docs: DataFrame, weight_of: Callable[[int], float], shards: int = 8, times: int = 3, seed: int = 7) -> DataFrame:
+    """``(doc_id, source, size, source_size, target, before, first, by_shard, taken)`` for each row of ``docs``.
 
     ``weight_of`` gives a source's weight by its place in code-point order.
     ``before`` is the number of the source's words before the document, in its
-    seeded order; the mix takes words from ``first`` on, ``quota`` of them, and
-    goes around at the end.  ``taken`` are the document's words in the mix,
-    each counted as often as it is taken, at most ``times``.  A text without
-    words has size 0 and is never taken; documents without a source form one.
+    seeded order; the mix takes words from ``first`` on and goes around at the end.
+    ``by_shard`` has the number of the document's words that each shard takes, and
+    ``taken`` is their sum, each word counted as often as it is taken, at most
+    ``times``.  A text without words has size 0 and is never taken; documents
+    without a source form one.
     """
     ids = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).alias("size"))
     # xxhash64 of the same columns always gives the same order; doc_id settles ties.
     keyed = ids.withColumn("_key", F.xxhash64(F.lit(seed), "doc_id"))
     placed = running_total(keyed, ["source", "_key", "doc_id", "size"], "size", "_before")
-    plan = plan_mix(placed, weight_of, block, shards, times)
+    plan = plan_mix(placed, weight_of, shards, times)
     rows, start = [], 0
-    for name, size, aim, quota in sorted(plan, key=lambda p: (p[0] is not None, (p[0] or "").encode())):
+    for name, size, aim, upto in sorted(plan, key=lambda p: (p[0] is not None, (p[0] or "").encode())):
         first = xxhash.xxh64_intdigest(f"{seed}:{name}") % size if size else 0
-        rows.append((name, size, aim, start, first, min(times * size, block * sum(quota))))
+        rows.append((name, size, aim, start, first, [0, *upto]))
         start += size
     sources = docs.sparkSession.createDataFrame(
-        rows, "name string, source_size bigint, target double, start bigint, first bigint, quota bigint"
+        rows, "name string, source_size bigint, target double, start bigint, first bigint, upto array<bigint>"
     )
     joined = placed.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")))
     before = F.col("_before") - F.col("start")
-
-    def taken_before(at):
-        """Words taken among the source's first ``at`` words."""
-        once = F.col("quota") % F.greatest("source_size", F.lit(1))
-        # The last, partial turn covers [first, first + once), which may go around the end.
-        straight = F.greatest(F.lit(0), F.least(at, F.col("first") + once) - F.col("first"))
-        around = F.least(at, F.greatest(F.lit(0), F.col("first") + once - F.col("source_size")))
-        return at * F.floor(F.col("quota") / F.greatest("source_size", F.lit(1))) + straight + around
-
-    return joined.select(
+    whole = F.greatest("source_size", F.lit(1))
+    at = F.pmod(before - F.col("first"), whole)  # the document's place after ``first``
+
+    def words_in(shard: Column) -> Column:
+        """The document's words between the shard's ends, in every turn; one that began before ``first`` ends in the next."""
+        low, high = F.get("upto", shard), F.get("upto", shard + 1)
+        starts = [at + turn * whole for turn in range(-1, times)]
+        return reduce(add, [F.greatest(F.lit(0), F.least(high, s + F.col("size")) - F.greatest(low, s)) for s in starts])
+
+    by_shard = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), words_in)
+    found = joined.select("*", before.alias("before"), by_shard.alias("by_shard"))
+    taken = F.aggregate("by_shard", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    return found.select(
         "doc_id",
         "source",
         F.col("size").cast("long"),
         "source_size",
         "target",
-        before.alias("before"),
+        "before",
         "first",
-        "quota",
-        (taken_before(before + F.col("size")) - taken_before(before)).cast("long").alias("taken"),
+        "by_shard",
+        taken.alias("taken"),
     )
 
 
