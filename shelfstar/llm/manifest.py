@@ -29,6 +29,7 @@ WIDTH = 16
 HEIGHT = 2  # levels that a builder completes
 SEGMENT = WIDTH**HEIGHT
 DIGEST = 64
+PART = 1024  # rows of a tree that learn its size together
 #: What a row's digest covers, in this order.
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -237,8 +238,10 @@ def audit(docs: DataFrame, presented: Column) -> DataFrame:
 
 def _placed(rows: DataFrame, order: list[str], own: Column) -> DataFrame:
     """The nodes that :func:`build_logs` takes; ``order`` begins with the tree."""
-    numbered = running_total(rows, order, "one", "_n")
+    numbered = running_total(rows, order, "one", "_n").withColumn("_part", F.expr(f"_n div {PART}"))
     trees = numbered.groupBy("tree").agg(F.min("_n").alias("_first"), F.count("*").alias("count"))
-    return numbered.join(trees, "tree").select(
+    # Rows are numbered tree by tree, so a large tree meets its rows part by part and not in one task.
+    parts = F.sequence(F.expr(f"_first div {PART}"), F.expr(f"(_first + count - 1) div {PART}"))
+    return numbered.join(trees.withColumn("_part", F.explode(parts)), ["tree", "_part"]).select(
         "tree", (F.col("_n") - F.col("_first")).alias("place"), "count", "digest", own.alias("own")
     )
