@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Field texts that mean "no value" in a CSV file (the usual defaults of CSV
-# readers), compared case-sensitively.  "NA" is among them, so the country code
-# of Namibia reads as missing in a CSV body.
+# readers), compared case-sensitively.  "NA" is among them; columns of country codes are exempt
+# from it when files are landed.
 MISSING_VALUE_TOKENS = (
     "",
     "#N/A",

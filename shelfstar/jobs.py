@@ -19,7 +19,7 @@ from shelfstar.functions import headers
 from shelfstar.operators import checks, merge, quality, reports, sketches
 from shelfstar.operators import anomaly, forecast, identity
 from shelfstar.operators import objects as quality_objects
-from shelfstar.plans import archive, conform, daily, landing, loads, staging
+from shelfstar.plans import archive, conform, daily, history, landing, loads, staging
 from shelfstar.schemas import PRODUCTS, SALES, USERS
 from shelfstar.session import DEFAULT_RUN_ID, DEFAULT_RUN_TS, configure, materialize, read_table
 from shelfstar.sinks.warehouse import Warehouse
@@ -537,6 +537,35 @@ def backfill_daily_loads(spark, source_dir):
     )
 
 
+def price_history_for_fill(spark, source_dir):
+    """Which price each day's sales load filled in for a product, for how many lines, and today's price."""
+    wh = Warehouse.fresh(configure(spark), "fills")
+    staged = [history.by_day(_t(spark, source_dir, e.staging_table)) for e in (PRODUCTS, SALES)]
+    return history.price_fills(wh, *staged, _t(spark, source_dir, "dim_products"), _t(spark, source_dir, "fact_sales"))
+
+
+def dimension_load_history(spark, source_dir):
+    """What each day's upsert did to each product and user, with old and new values."""
+    wh = Warehouse.fresh(configure(spark), "history")
+    found = []
+    for entity in (PRODUCTS, USERS):
+        staged = history.by_day(_t(spark, source_dir, entity.staging_table))
+        changes = history.record_changes(wh, entity, staged, _t(spark, source_dir, entity.target_table))
+        found.append(history.load_history(changes, entity))
+    return found[0].unionByName(found[1])
+
+
+def landing_object_lineage(spark, source_dir):
+    """The fetched object and record that each fact line came from, after one refresh and load."""
+    wh, raw, manifest = _daily_warehouse(spark, source_dir, "lineage")
+    landing.refresh_landing(wh, raw, manifest, run_id=DEFAULT_RUN_ID)
+    loads.load_dimension(wh, PRODUCTS, daily.staged(wh, PRODUCTS), DEFAULT_RUN_TS, DEFAULT_RUN_ID, "latest")
+    loads.load_sales(wh, daily.staged_with_origin(wh, SALES), DEFAULT_RUN_ID, daily.ORIGIN)
+    return loads.fact_origins(wh).select(
+        *SALES.keys, "source_name", "object_id", "location", "fetched_at", "record_no"
+    )
+
+
 def rerun_after_failure(spark, source_dir):
     """A daily load stopped after the sales load, then run again: the fact table."""
     wh, raw, manifest = _daily_warehouse(spark, source_dir, "rerun")

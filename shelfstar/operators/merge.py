@@ -23,13 +23,14 @@ from shelfstar.schemas import MONEY, SALES, Entity
 from shelfstar.session import ts_literal
 
 
-def stage_projection(staged: DataFrame, entity: Entity = SALES) -> DataFrame:
-    """Exactly the entity's staged column list, typed, with every row kept."""
+def stage_projection(staged: DataFrame, entity: Entity = SALES, keep: Sequence[str] = ()) -> DataFrame:
+    """Exactly the entity's staged column list and ``keep``, typed, with every row kept."""
     cols = [F.col(c).cast(entity.type_of(c)).alias(c) for c in entity.business_columns]
     return staged.select(
         *cols,
         F.col("source_system").cast("string").alias("source_system"),
         F.col("source_loaded_at").cast("timestamp_ntz").alias("source_loaded_at"),
+        *keep,
     )
 
 
@@ -195,16 +196,17 @@ def latest_staged(staged: DataFrame, entity: Entity) -> DataFrame:
     return latest_per_key(staged, entity.keys, "source_loaded_at", tie)
 
 
-def prepared_sales(staged_sales: DataFrame, products: DataFrame) -> DataFrame:
+def prepared_sales(staged_sales: DataFrame, products: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The sales load up to deduplication: quarantine-free rows, filled and
-    derived, reduced to the kept line per key (before stored keys are dropped)."""
-    rows, _ = split_null_keys(stage_projection(staged_sales, SALES), SALES.keys)
+    derived, reduced to the kept line per key (before stored keys are dropped).
+    The columns ``keep`` stay with a line, and the smallest decide between equal ones."""
+    rows, _ = split_null_keys(stage_projection(staged_sales, SALES, keep), SALES.keys)
     filled = derive_total(fill_from_dimension(rows, products))
-    tie = [c for c in SALES.business_columns if c not in SALES.keys] + ["source_system"]
-    return latest_per_key(filled, SALES.keys, "source_loaded_at", tie)
+    return latest_per_key(filled, SALES.keys, "source_loaded_at", [*SALE_VALUES, *keep])
 
 
-CORRECTED_COLUMNS = [c for c in SALES.business_columns if c not in SALES.keys] + ["source_system"]
+# Everything of a sale line but its key and lineage.
+SALE_VALUES = [c for c in SALES.business_columns if c not in SALES.keys] + ["source_system"]
 
 
 def corrected_lines(fact: DataFrame, staged_sales: DataFrame) -> DataFrame:
@@ -215,8 +217,8 @@ def corrected_lines(fact: DataFrame, staged_sales: DataFrame) -> DataFrame:
     are not filled from the dimension.  A second run finds nothing to change.
     """
     latest, _ = split_null_keys(latest_per_key(stage_projection(staged_sales, SALES), SALES.keys), SALES.keys)
-    new = latest.select(*SALES.keys, *[F.col(c).alias(f"_new_{c}") for c in CORRECTED_COLUMNS])
-    values = {c: F.coalesce(F.col(f"_new_{c}"), F.col(c)) for c in CORRECTED_COLUMNS}
+    new = latest.select(*SALES.keys, *[F.col(c).alias(f"_new_{c}") for c in SALE_VALUES])
+    values = {c: F.coalesce(F.col(f"_new_{c}"), F.col(c)) for c in SALE_VALUES}
     repriced = differs(values["quantity"], F.col("quantity")) | differs(values["unit_price"], F.col("unit_price"))
     derived = F.when(repriced, line_total(values["quantity"], values["unit_price"]))
     values["total_amount"] = F.coalesce(F.col("_new_total_amount"), derived, F.col("total_amount"))

@@ -43,6 +43,22 @@ def staged(wh: Warehouse, entity: Entity, feeds: Sequence[staging.Feed] = stagin
     return staging.stage_entity(entity, lambda feed: wh.table(feed.table), feeds)
 
 
+ORIGIN = ("object_id", "record_no", "source_name", "location", "fetched_at")
+
+
+def staged_with_origin(wh: Warehouse, entity: Entity, feeds: Sequence[staging.Feed] = staging.FEEDS) -> DataFrame:
+    """The same with the columns ORIGIN: the fetched object that a row came from, and its record in it."""
+    rows = staging.stage_entity(entity, lambda feed: wh.table(feed.table), feeds, ("object_id", "record_no", "source_uri"))
+    sources = wh.table("extract_report").select("object_id", "source_name")
+    return rows.join(sources, on="object_id", how="left").withColumns(
+        {
+            "record_no": F.col("record_no").cast("bigint"),
+            "location": F.col("source_uri"),
+            "fetched_at": F.col("source_loaded_at"),
+        }
+    )
+
+
 def load_entity(
     wh: Warehouse,
     entity: Entity,

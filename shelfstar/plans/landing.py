@@ -120,6 +120,11 @@ def object_format(kind: Column, location: Column) -> Column:
     )
 
 
+def _country_position(header: Column) -> Column:
+    """The country's place in a CSV header; its code for Namibia is NA, which elsewhere means no value."""
+    return F.array_position(normalize_headers(header), F.lit("country"))
+
+
 def _conform(df: DataFrame, entity: Entity) -> DataFrame:
     """Header positions, cast check and typed records for one entity's CSV files.
 
@@ -179,7 +184,7 @@ def classify(objects: DataFrame, entities: Mapping[str, Entity] = ENTITIES) -> D
     staged = staged.withColumn(
         "doc", F.when(F.col("_http_ok") & (F.col("format") == "json"), parse_document(F.col("body")))
     ).withColumn("_csv_body", F.when(F.col("_http_ok") & (F.col("format") == "csv"), F.col("body")))
-    staged = with_parsed_csv(staged, "_csv_body", "_csv")
+    staged = with_parsed_csv(staged, "_csv_body", "_csv", code_position=_country_position)
     staged = staged.withColumn("_norm", normalize_headers(F.col("_csv_header")))
     no_match, collision, cast_bad = F.lit(False), F.lit(False), F.lit(False)
     for entity in entities.values():

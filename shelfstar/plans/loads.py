@@ -8,6 +8,7 @@ contents are fully written.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -116,11 +117,12 @@ def fact_table(wh: Warehouse) -> DataFrame:
 
 
 def facts_by_load(wh: Warehouse) -> DataFrame:
-    """The fact table with the ``load_id`` that added each line, NULL for the base."""
+    """The fact table with the ``load_id`` that added each line, NULL for lines of the base that have none."""
     parts = []
     if wh.exists(BASE_TABLE):
-        unknown = F.lit(None).cast("string").alias(LOAD_PARTITION)
-        parts.append(wh.table(BASE_TABLE).select(*FACT_COLUMNS, unknown))
+        base = wh.table(BASE_TABLE)
+        load = F.col(LOAD_PARTITION) if LOAD_PARTITION in base.columns else F.lit(None)
+        parts.append(base.select(*FACT_COLUMNS, load.cast("string").alias(LOAD_PARTITION)))
     if wh.exists(FACT_TABLE):
         parts.append(wh.table(FACT_TABLE).select(*FACT_COLUMNS, LOAD_PARTITION))
     if not parts:
@@ -128,30 +130,50 @@ def facts_by_load(wh: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def new_fact_rows(staged_sales: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
-    """The filled, derived, latest staged line of every key the fact table lacks."""
-    kept = prepared_sales(staged_sales, products)
-    return insert_if_absent(fact, kept, SALES.keys).select(*FACT_COLUMNS)
+def new_fact_rows(
+    staged_sales: DataFrame, products: DataFrame, fact: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The filled, derived, latest staged line of every key the fact table lacks, with its columns ``keep``."""
+    kept = prepared_sales(staged_sales, products, keep)
+    return insert_if_absent(fact, kept, SALES.keys).select(*FACT_COLUMNS, *keep)
 
 
-def load_sales(
-    wh: Warehouse,
-    staged_sales: DataFrame,
-    run_id: str,
-) -> LoadResult:
+# Where each loaded line came from, for loads that were told to keep it.
+ORIGIN_TABLE = "fact_sales_origin"
+
+
+def _record_origins(wh: Warehouse, rows: DataFrame, run_id: str) -> None:
+    """Keep the origins of new lines in the run's partition, beside those it holds for other keys."""
+    if wh.exists(ORIGIN_TABLE):
+        held = wh.table(ORIGIN_TABLE).filter(F.col(LOAD_PARTITION) == run_id).drop(LOAD_PARTITION)
+        rows = rows.unionByName(held.join(rows, on=list(SALES.keys), how="left_anti"))
+    wh.write_partition(ORIGIN_TABLE, rows, LOAD_PARTITION, run_id)
+
+
+def load_sales(wh: Warehouse, staged_sales: DataFrame, run_id: str, origin: Sequence[str] = ()) -> LoadResult:
     """Insert the new sale lines of one staged window into the fact table.
 
     Products come from the warehouse's current ``dim_products`` (after this
     run's product load).  Keys already stored are skipped, whichever load
     brought them, so a second run adds nothing.  New rows go to the run's own
     partition, beside what a finished load of the same ``run_id`` left there.
+
+    ``origin`` names columns of the staged rows that say where a line came from;
+    they are kept by key in ``fact_sales_origin``.  Of equal lines the one with the
+    smallest origin counts.
     """
-    staged = stage_projection(staged_sales, SALES)
+    staged = stage_projection(staged_sales, SALES, origin)
     _, bad = split_null_keys(staged, SALES.keys)
-    quarantined = quarantine(wh, SALES, bad, run_id)
-    new_rows = new_fact_rows(staged, wh.table(PRODUCTS.target_table), fact_table(wh))
+    quarantined = quarantine(wh, SALES, bad.drop(*origin), run_id)
+    new_rows = new_fact_rows(staged, wh.table(PRODUCTS.target_table), fact_table(wh), origin)
+    if origin:
+        # Both tables must get the same lines, so these are found once.
+        path = wh.staging_folder("new-lines")
+        new_rows.write.parquet(path)
+        new_rows = wh.spark.read.parquet(path)
+        _record_origins(wh, new_rows.select(*SALES.keys, *origin), run_id)
     observation = Observation()
-    rows = new_rows.observe(observation, F.count(F.lit(1)).alias("n"))
+    rows = new_rows.select(*FACT_COLUMNS).observe(observation, F.count(F.lit(1)).alias("n"))
     if wh.exists(FACT_TABLE):
         held = wh.table(FACT_TABLE).filter(F.col(LOAD_PARTITION) == run_id)
         rows = rows.unionByName(held.select(*FACT_COLUMNS))
@@ -159,6 +181,12 @@ def load_sales(
     return LoadResult(FACT_TABLE, int(observation.get.get("n", 0)), quarantined)
 
 
+def fact_origins(wh: Warehouse) -> DataFrame:
+    """The key of every fact line with its origin, NULL for lines whose load kept none."""
+    keys = list(SALES.keys)
+    return fact_table(wh).select(*keys).join(wh.table(ORIGIN_TABLE).drop(LOAD_PARTITION), on=keys, how="left")
+
+
 # -- corrections of stored lines ------------------------------------------------
 HISTORY_TABLE = "fact_sales_history"
 

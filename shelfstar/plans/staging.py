@@ -73,20 +73,25 @@ def json_value(rec: Column, where: JsonField | None, type_name: str) -> Column:
 
 
 def flatten(
-    landed: DataFrame, entity: Entity, fields: Mapping[str, JsonField], records: Sequence[str] = ("$",)
+    landed: DataFrame,
+    entity: Entity,
+    fields: Mapping[str, JsonField],
+    records: Sequence[str] = ("$",),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """One typed row per record of landed documents.
+    """One typed row per record of landed documents, with the columns ``keep`` of its document.
 
     ``records`` are the paths at which a document may hold its array of records,
     the first that does counts; a document without one gives no rows.
     """
     found = F.coalesce(*[records_at(F.col("raw_data"), path) for path in records])
-    rows = landed.select("object_id", "loaded_at", F.posexplode(found).alias("record_no", "_rec"))
+    rows = landed.select("object_id", "loaded_at", *keep, F.posexplode(found).alias("record_no", "_rec"))
     return rows.select(
         "object_id",
         F.col("record_no").cast("int").alias("record_no"),
         *[json_value(F.col("_rec"), fields.get(c), t).alias(c) for c, t in entity.columns],
         "loaded_at",
+        *keep,
     )
 
 
@@ -133,15 +138,20 @@ FEEDS = (
 )
 
 
-def staged_feed(landed: DataFrame, feed: Feed) -> DataFrame:
-    """A landing table's rows as business columns plus source_system and source_loaded_at."""
+def staged_feed(landed: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    """A landing table's rows as business columns plus source_system, source_loaded_at and ``keep``.
+
+    ``keep`` names further landing columns; ``object_id`` and ``record_no`` say which record a row is.
+    """
     entity, names = feed.entity, feed.fields
     if feed.records:
-        landed, names = flatten(landed, entity, feed.fields, feed.records), {}
+        of_document = [c for c in keep if c not in ("object_id", "record_no")]
+        landed, names = flatten(landed, entity, feed.fields, feed.records, of_document), {}
     return landed.select(
         *[F.col(names.get(c, c)).cast(t).alias(c) for c, t in entity.columns],
         F.lit(feed.source_system).alias("source_system"),
         F.col("loaded_at").cast("timestamp_ntz").alias("source_loaded_at"),
+        *keep,
     )
 
 
@@ -150,7 +160,7 @@ def feeds_of(entity: Entity, feeds: Sequence[Feed] = FEEDS) -> list[Feed]:
 
 
 def stage_entity(
-    entity: Entity, landed: Callable[[Feed], DataFrame], feeds: Sequence[Feed] = FEEDS
+    entity: Entity, landed: Callable[[Feed], DataFrame], feeds: Sequence[Feed] = FEEDS, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The rows of all feeds of ``entity``, stacked; ``landed`` gives a feed's landing table."""
-    return reduce(DataFrame.unionByName, [staged_feed(landed(f), f) for f in feeds_of(entity, feeds)])
+    return reduce(DataFrame.unionByName, [staged_feed(landed(f), f, keep) for f in feeds_of(entity, feeds)])

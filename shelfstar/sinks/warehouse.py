@@ -16,8 +16,11 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstar.session import new_run_folder
 
@@ -62,12 +65,18 @@ class Warehouse:
 
     def publish(self, name: str, df: DataFrame) -> str:
         """Write ``df`` to a new folder, then point table ``name`` at it; columns new to the table are added."""
-        folder = f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(folder)
-        if self.exists(name):
-            self._add_columns(name, df)
-        self._point(name, folder)
-        return folder
+        return self.publish_all({name: df})[name]
+
+    def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Like :meth:`publish` for several tables; none is replaced before all are written."""
+        folders = {name: f"{self.root}/{name}/v-{uuid.uuid4().hex[:12]}" for name in tables}
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(folders[name])
+        for name, df in tables.items():
+            if self.exists(name):
+                self._add_columns(name, df)
+            self._point(name, folders[name])
+        return folders
 
     def _add_columns(self, name: str, df: DataFrame) -> None:
         known = self.table(name).columns
@@ -109,17 +118,33 @@ class Warehouse:
         """
         folder = f"{self.root}/{name}/{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(folder)
+        self._point_partitions(name, df, column, {value: folder})
+
+    def write_partitions(self, name: str, df: DataFrame, column: str) -> list[str]:
+        """Like :meth:`write_partition` for every value of ``column`` in ``df``, in one write; returns the values."""
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").partitionBy(column).parquet(folder)
+        rows = df.drop(column)
+        # One file name for each value; none if nothing was written.
+        files = self.spark.read.schema(df.schema).parquet(folder).groupBy(column).agg(F.min("_metadata.file_path")).collect()
+        folders = {value: unquote(file).rpartition("/")[0] for value, file in files}
+        self._point_partitions(name, rows, column, folders)
+        return sorted(folders)
+
+    def _point_partitions(self, name: str, rows: DataFrame, column: str, folders: Mapping[str, str]) -> None:
+        """Point partitions of table ``name``, created for ``rows`` if need be, at their new folders."""
         qualified = self.qualified(name)
         if not self.exists(name):
             self.spark.sql(
-                f"CREATE TABLE {qualified} ({_fields(df.dtypes)}, `{column}` string) USING parquet "
+                f"CREATE TABLE {qualified} ({_fields(rows.dtypes)}, `{column}` string) USING parquet "
                 f"PARTITIONED BY (`{column}`) LOCATION '{self.root}/{name}/_table'"
             )
-        self._add_columns(name, df)
-        text = value.replace("\\", "\\\\").replace("'", "\\'")
-        partition = f"PARTITION (`{column}` = '{text}')"
-        self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
-        self.spark.sql(f"ALTER TABLE {qualified} {partition} SET LOCATION '{folder}'")
+        self._add_columns(name, rows)
+        for value, folder in folders.items():
+            text = value.replace("\\", "\\\\").replace("'", "\\'")
+            partition = f"PARTITION (`{column}` = '{text}')"
+            self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
+            self.spark.sql(f"ALTER TABLE {qualified} {partition} SET LOCATION '{folder}'")
         self.spark.sql(f"REFRESH TABLE {qualified}")
 
     def staging_folder(self, name: str) -> str:

@@ -16,6 +16,8 @@ has more fields than the header, the body is marked unparseable.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,12 +71,21 @@ def split_fields(record: Column) -> Column:
     return F.transform(raw, unquote)
 
 
-def with_parsed_csv(df: DataFrame, body: str = "body", prefix: str = "_csv", tokens=None) -> DataFrame:
+def with_parsed_csv(
+    df: DataFrame,
+    body: str = "body",
+    prefix: str = "_csv",
+    tokens=None,
+    code_position: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """Add ``{prefix}_header`` (names as written, byte-order mark removed),
     ``{prefix}_records`` (data records, missing-value tokens as NULL) and
     ``{prefix}_ok`` (false for an unclosed quote or a record longer than the
     header) to ``df``.
 
+    ``code_position`` finds, from the header, the place (from 1) of a column of codes
+    in which ``NA`` is a value.
+
     Each step is its own column, so later steps refer to an earlier result by
     name instead of repeating its expression.
     """
@@ -94,10 +105,17 @@ def with_parsed_csv(df: DataFrame, body: str = "body", prefix: str = "_csv", tok
     def clean(v):
         return null_tokens(v) if tokens is None else null_tokens(v, tokens)
 
+    codes = F.lit(0) if code_position is None else code_position(F.col(f"{prefix}_header"))
+    out = out.withColumn(f"{prefix}_codes", codes)
+
+    def value(v, place):
+        return F.when((v == "NA") & (place + 1 == F.col(f"{prefix}_codes")), v).otherwise(clean(v))
+
     out = out.withColumn(
-        f"{prefix}_records", F.transform(f"{prefix}_data", lambda r: F.transform(r, clean))
+        f"{prefix}_records",
+        F.transform(f"{prefix}_data", lambda r: F.transform(r, clean if code_position is None else value)),
     )
-    return out.drop(text, chunks, lines, f"{prefix}_data")
+    return out.drop(text, chunks, lines, f"{prefix}_data", f"{prefix}_codes")
 
 
 def field(record: Column, position: Column) -> Column:

@@ -93,8 +93,8 @@ def split_csv(body: str):
     return [r for r in rows if r != [""]]
 
 
-def parse_csv(body: str):
-    """(ok, header, records) with tokens as None."""
+def parse_csv(body: str, code_column=None):
+    """(ok, header, records) with tokens as None, but for NA in the column of codes."""
     rows = split_csv(body.removeprefix("\ufeff"))
     if rows is None:
         return False, [], []
@@ -103,7 +103,8 @@ def parse_csv(body: str):
     header, data = rows[0], rows[1:]
     if any(len(r) > len(header) for r in data):
         return False, header, []
-    return True, header, [[None if v in TOKENS else v for v in r] for r in data]
+    codes = [code_column is not None and normalize(h) == code_column for h in header]
+    return True, header, [[None if v in TOKENS and not (code and v == "NA") else v for v, code in zip(r, codes)] for r in data]
 
 
 def single_json(body: str):
@@ -141,7 +142,7 @@ def classify(source_dir, kinds=("object", "endpoint")):
             entry["doc"] = doc
             entry["rows"] = 1
         else:
-            ok, header, records = parse_csv(o["body"])
+            ok, header, records = parse_csv(o["body"], "country")
             if not ok:
                 reason = "parse"
             else:
