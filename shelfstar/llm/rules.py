@@ -50,16 +50,21 @@ def _grams() -> Column:
     )
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, most: int = 20_000) -> list[float]:
+#: Up to so many doc_ids, 16 MB of them, go to all tasks; beyond that texts are shuffled to meet theirs.
+SENT_IDS = 2_000_000
+
+
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """For each bucket the log of its share in trusted documents to its share in all of ``docs``.
 
-    ``trusted`` names documents by ``doc_id``; of these, the ``most`` with the
-    smallest hashes count.  All documents count as raw corpus.  Shares are
-    smoothed by one count for each bucket, so buckets without evidence are near 0.
+    ``trusted`` names documents by ``doc_id``; all of them count, and all documents
+    count as raw corpus.  Shares are smoothed by one count for each bucket, so buckets
+    without evidence are near 0.
     """
-    chosen = trusted.filter("doc_id is not null").select("doc_id").distinct()
-    few = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("_trusted", F.lit(1))
-    rows = _hashes(docs.select("doc_id", "text").join(F.broadcast(few), "doc_id", "left"))
+    chosen = trusted.filter("doc_id is not null").select("doc_id").distinct().withColumn("_trusted", F.lit(1))
+    if chosen.count() <= SENT_IDS:
+        chosen = F.broadcast(chosen)
+    rows = _hashes(docs.select("doc_id", "text").join(chosen, "doc_id", "left"))
     grams = rows.select("_trusted", F.explode(_grams()).alias("g")).select(
         "_trusted", F.explode(F.array("g.one", "g.two")).alias("bucket")
     )

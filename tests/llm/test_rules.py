@@ -38,9 +38,11 @@ def test_good_documents_stay_and_junk_goes(spark, more_tables):
     assert sum(bad) < 0.3 * len(bad)
 
 
-def test_odd_rows_and_columns(spark, odd_docs, no_docs):
+def test_odd_rows_and_columns(spark, odd_docs, no_docs, monkeypatch):
     trusted = spark.createDataFrame([(4,), (4,), (None,)], "doc_id bigint")
     ratios = rules.log_ratios(odd_docs, trusted)
+    monkeypatch.setattr(rules, "SENT_IDS", 0)
+    assert rules.log_ratios(odd_docs, trusted) == ratios
     rows = rules.apply_rules(odd_docs.withColumn("kept", odd_docs["text"]), ratios)
     assert rows.count() == odd_docs.count() and dict(rows.dtypes)["kept"] == "boolean"
     assert rules.apply_rules(no_docs, rules.log_ratios(no_docs, trusted)).count() == 0
