@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.session import materialize
@@ -17,12 +18,27 @@ from shelfstar.session import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+#: Rows that Spark hands to Python together where they hold whole texts or token lists.
+ROWS_AT_ONCE = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Lets no Arrow batch of the session have more than ROWS_AT_ONCE rows.
+
+    With Spark's own limit of 10,000 a batch of long texts takes tens of megabytes,
+    several times over, in each task; it is cut to slices of texts in any case.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= ROWS_AT_ONCE:
+        spark.conf.set(name, str(ROWS_AT_ONCE))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the ``text`` of a slice stays near ``limit`` bytes.
 
     A text longer than that makes a slice of its own, so memory follows the
-    longest text and not the number of rows Spark puts into a batch.  What Arrow
-    keeps for later use is given back after each batch, since workers live on.
+    longest text and not the number of rows Spark puts into a batch.  Memory kept
+    for later use is given back, since workers live on when their task is done.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
@@ -34,6 +50,15 @@ def text_slices(batches: Iterator[pa.RecordBatch], limit: int = 1 << 21) -> Iter
             yield batch.slice(start, stop - start)
             start = stop
         pa.default_memory_pool().release_unused()
+    give_back()
+
+
+def give_back() -> None:
+    """Returns memory to the system that the process has freed but keeps: Arrow's, and that of C's allocator."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
 
 
 def packed(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstar.llm.common import text_slices
+from shelfstar.llm.common import give_back, small_batches, text_slices
 
 ORDER = 4
 BITS = 6
@@ -132,6 +132,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Text slices; after the last one the worker, which lives on, gives the array of places back."""
     yield from text_slices(batches)
     _places.cache_clear()
+    give_back()
 
 
 def _terms(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, missing: float) -> np.ndarray:
@@ -187,6 +188,7 @@ def learn(samples: DataFrame, kept: float = 0.999) -> Model:
     more nats for each symbol than the share ``kept`` of these.  Without any text to
     learn from, the model knows no language and accepts no text.
     """
+    small_batches(samples.sparkSession)
     samples = samples.filter("text is not null and lang is not null").select("lang", "text")
     held = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
 

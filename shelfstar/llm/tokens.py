@@ -26,14 +26,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm.common import text_slices
+from shelfstar.llm.common import give_back, small_batches, text_slices
 from shelfstar.llm.words import span_hashes
 
 #: A space beside other white space belongs to it in the byte-level split, so a text is not cut there.
 _SPACES = r"\x09-\x0D\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 UNSAFE_SPACE = f"[{_SPACES}] | [{_SPACES}]"
 #: Words whose ids a Python worker keeps (about 40 bytes each); others are encoded anew in each slice of texts.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_200_000
 AT_ONCE = 1 << 13  # texts or words given to the tokenizer together
 
 FILE_OPTIONS = {
@@ -161,6 +161,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, special_
             )
             before += int(ends[-1])
 
+    small_batches(docs.sparkSession)
     kind = dict(docs.dtypes)["doc_id"]
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = ["doc_id", F.xxhash64("text")]
@@ -221,8 +222,9 @@ def token_digests(spark: SparkSession, path: str) -> DataFrame:
                 ["part", "before", "doc_id", "n_tokens", "ids_crc32"],
             )
             del batch, lists, ids
-            pa.default_memory_pool().release_unused()
+        give_back()
 
+    small_batches(spark)
     rows = spark.read.parquet(path)
     kind = dict(rows.dtypes)["doc_id"]
     read = rows.select("part", "before", "doc_id", "tokens").mapInArrow(
