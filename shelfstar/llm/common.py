@@ -19,7 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 #: Rows that Spark hands to Python together where they hold whole texts or token lists.
-ROWS_AT_ONCE = 1000
+ROWS_AT_ONCE = 2000
 
 
 def small_batches(spark: SparkSession) -> None:
