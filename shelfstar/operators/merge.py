@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.functions.compare import differs, latest_first, smallest_first
 from shelfstar.schemas import MONEY, SALES, Entity
-from shelfstar.session import ts_literal
+from shelfstar.session import materialize, ts_literal
 
 
 def stage_projection(staged: DataFrame, entity: Entity = SALES, keep: Sequence[str] = ()) -> DataFrame:
@@ -45,8 +45,8 @@ def hot_keys(rows: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
     """Non-NULL keys holding at least ``share`` of all rows (at most ``1 / share``).
 
     One pass over the key column fills a sketch of frequent values, so no keys are
-    shuffled.  Its counts are close, not exact: they decide how rows are spread over
-    tasks, never what a join returns.
+    shuffled.  Its counts are close, not exact, and another run may find other keys, so
+    a result that is used twice has to be stored.
     """
     wanted = math.ceil(1 / share)
     top = rows.agg(F.expr(f"approx_top_k(`{key}`, {wanted})").alias("_top"), F.count(F.lit(1)).alias("_rows"))
@@ -76,7 +76,8 @@ def lookup_join(
     in ``rows``.
     """
     counted = rows if hot_source is None else hot_source
-    hot = F.broadcast(hot_keys(counted, key, share).withColumn("_hot", F.lit(True)))
+    # Both sides must agree on the hot keys, so they are found once and stored.
+    hot = F.broadcast(materialize(hot_keys(counted, key, share)).withColumn("_hot", F.lit(True)))
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(fanout))
     salted = (
         rows.join(hot, on=key, how="left")

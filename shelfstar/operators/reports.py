@@ -138,5 +138,5 @@ def products_bought_together(fact: DataFrame) -> DataFrame:
     sales = held.groupBy("product_id").agg(F.count("sale_id").alias("_n"))
     for side in ("a", "b"):
         pairs = pairs.join(sales.withColumnsRenamed({"product_id": f"product_{side}", "_n": f"sales_{side}"}), f"product_{side}")
-    lift = (F.col("sales") * total).cast("double") / (F.col("sales_a") * F.col("sales_b"))
+    lift = F.col("sales").cast("double") * total / (F.col("sales_a").cast("double") * F.col("sales_b"))
     return pairs.select("product_a", "product_b", "sales", "sales_a", "sales_b", lift.alias("lift"))
