@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from shelfstar.functions import headers
 
 from shelfstar.operators import checks, merge, quality, reports, sketches
-from shelfstar.operators import anomaly, forecast, identity
+from shelfstar.operators import anomaly, forecast, identity, matching, sequences
 from shelfstar.operators import objects as quality_objects
-from shelfstar.plans import archive, conform, daily, history, landing, loads, staging
+from shelfstar.plans import archive, conform, daily, history, landing, loads, revenue, staging
 from shelfstar.schemas import PRODUCTS, SALES, USERS
 from shelfstar.session import DEFAULT_RUN_ID, DEFAULT_RUN_TS, configure, materialize, read_table
 from shelfstar.sinks.warehouse import Warehouse
@@ -537,6 +537,19 @@ def backfill_daily_loads(spark, source_dir):
     )
 
 
+def update_revenue_report(spark, source_dir):
+    """Revenue by day and category, kept current through each day's load and a final correction of stored lines."""
+    wh = Warehouse.fresh(configure(spark), "revenue")
+    daily.register_targets(wh, source_dir.rstrip("/"))
+    revenue.start_report(wh)
+    products, users, sales = [_t(spark, source_dir, e.staging_table) for e in (PRODUCTS, USERS, SALES)]
+    days = daily.backfill(wh, products, users, sales, lambda run_id: revenue.update_report(wh, run_id))
+    correction = f"{days[-1]}-corrections" if days else DEFAULT_RUN_ID
+    loads.correct_facts(wh, sales, correction, DEFAULT_RUN_TS)
+    revenue.update_report(wh, correction)
+    return revenue.stored_report(wh)
+
+
 def price_history_for_fill(spark, source_dir):
     """Which price each day's sales load filled in for a product, for how many lines, and today's price."""
     wh = Warehouse.fresh(configure(spark), "fills")
@@ -585,6 +598,16 @@ def sales_anomaly_scores(spark, source_dir):
     )
 
 
+def match_products(spark, source_dir):
+    """Pairs of products under different ids whose names and brands say that they are the same."""
+    return matching.matching_products(upsert_products_latest(spark, source_dir))
+
+
+def find_purchase_sequences(spark, source_dir):
+    """Orders of categories in which at least one customer in a hundred buys."""
+    return sequences.purchase_sequences(_t(spark, source_dir, "fact_sales"), _t(spark, source_dir, "dim_products"))
+
+
 # -- connectors ----------------------------------------------------------------
 def embedded_database_url(name: str) -> str:
     """An in-memory Derby database, visible only to this JVM."""

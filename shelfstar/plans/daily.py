@@ -12,7 +12,7 @@ duplicating facts, archives or landing rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -158,14 +158,21 @@ RUN_TIME = dt.time(15, 13)
 FINISHED_RUNS = "finished_runs"
 
 
-def backfill(wh: Warehouse, products: DataFrame, users: DataFrame, sales: DataFrame) -> list[dt.date]:
+def backfill(
+    wh: Warehouse,
+    products: DataFrame,
+    users: DataFrame,
+    sales: DataFrame,
+    after_run: Callable[[str], None] | None = None,
+) -> list[dt.date]:
     """Load staged rows as one run for each day they were staged on, oldest first.
 
     Undated rows belong to the last day of their table.  Each run upserts its products
     and users and then loads its sales, so lines get the prices of their day and later
     days never change them.  The rows are written by day first, and a run reads only its
     own.  Finished days are recorded: called again, it goes on with the first day that is
-    not.  Returns the days loaded by this call.
+    not.  ``after_run`` is called with the run id of each day before the day counts as
+    finished.  Returns the days loaded by this call.
     """
     staged_by_day, days = {}, set()
     for entity, rows in ((PRODUCTS, products), (USERS, users), (SALES, sales)):
@@ -193,6 +200,8 @@ def backfill(wh: Warehouse, products: DataFrame, users: DataFrame, sales: DataFr
         for upsert in upserts:
             upsert.result()
         loads.load_sales(wh, of_day(SALES), run_id)
+        if after_run:
+            after_run(run_id)
         wh.write_partition(FINISHED_RUNS, wh.spark.createDataFrame([(day,)], "day date"), "run_id", run_id)
     return todo
 
