@@ -5,8 +5,9 @@ per-partition Python function (``mapInPandas``), the only Python that runs on
 executors.  The transport is replaceable: :class:`HttpTransport` issues real
 GETs with a timeout; tests and dry runs serve responses from files.  A task
 stores every response before it asks for the next one, so a task that is run
-again reads what is stored and asks only for the rest.  There is no
-authentication or paging: a page URL is just another URL.
+again reads what is stored and asks only for the rest.  Failures are stored for
+one attempt only, so the next attempt asks again.  There is no authentication or
+paging: a page URL is just another URL.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -109,29 +110,44 @@ class FolderTransport:
         return status, body, None
 
 
+def succeeded(http_status: int | None) -> bool:
+    return http_status is not None and 200 <= http_status <= 299
+
+
+def answered(http_status: int | None) -> bool:
+    return http_status is not None
+
+
 def fetch(
-    urls: DataFrame, transport, folder: str, partitions: int = 8, timeout: float = TIMEOUT_SECONDS
+    urls: DataFrame,
+    transport,
+    folder: str,
+    partitions: int = 8,
+    timeout: float = TIMEOUT_SECONDS,
+    attempt: str = "attempt",
+    final: Callable[[int | None], bool] = answered,
 ) -> DataFrame:
     """One GET per distinct URL, spread over ``partitions`` tasks.
 
-    Responses, failures included, are stored under ``folder``; a URL that has one
-    there is not requested again.  This module and the transport's are shipped
+    Responses are stored under ``folder``.  Those with a ``final`` status stay: their URL is
+    not requested again.  Others hold for the named ``attempt``, so that a repeated task
+    does not ask twice and another attempt does.  This module and the transport's are shipped
     with the task by value, so executors do not need this package installed.
     """
     for module in {__name__, type(transport).__module__}:
         cloudpickle.register_pickle_by_value(sys.modules[module])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        stored = StoredResponses(folder)
+        stored, failed = StoredResponses(folder), StoredResponses(f"{folder}/{attempt}")
         for batch in batches:
             for url in batch["url"]:
-                response = stored.get(url)
+                response = stored.get(url) or failed.get(url)
                 if response is None:
                     status, body, failure = transport.get(url, timeout)
                     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                     response = {"url": url, "http_status": status, "body": body, "failure": failure}
                     response["fetched_at"] = now.isoformat(sep=" ")
-                    stored.put(response)
+                    (stored if final(status) else failed).put(response)
                 yield pd.DataFrame([response]).astype({"http_status": "Int32"})
 
     distinct = urls.select("url").distinct()

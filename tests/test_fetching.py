@@ -59,7 +59,41 @@ def test_every_location_is_asked_once_and_landed(spark, tmp_path):
     assert run() == expected
     assert len(os.listdir(tmp_path)) == 3
     assert run() == expected
-    assert len(os.listdir(tmp_path)) == 3, "a repeated run asked again"
+    assert len(os.listdir(tmp_path)) == 4, "a repeated run asks again for the one URL without an answer, and for no other"
+    answers[gone] = (404, "", None)
+    assert run()[gone] == (gone, 404, "rejected", "http", 0)
+    assert run()[gone] == (gone, 404, "rejected", "http", 0)
+    assert len(os.listdir(tmp_path)) == 5, "an error page is an answer"
+
+
+class Recovering(Recorded):
+    """Answers a URL only after some requests; the number is part of the URL."""
+
+    def get(self, url, timeout):
+        open(f"{self.log}/{url[-1]}-{uuid.uuid4().hex}", "w").close()
+        asked = sum(name.startswith(f"{url[-1]}-") for name in os.listdir(self.log))
+        return self.answers[url] if asked > int(url[-1]) else (None, None, "timeout")
+
+
+def test_only_failed_requests_are_repeated(spark, tmp_path):
+    manifest = spark.createDataFrame([("pages", "endpoint", "in", "lnd_products_api", "products", 1, True)], MANIFEST)
+    urls = [f"https://shop.example/{n}" for n in range(5)]
+    answers = {url: (200, '{"products": []}', None) for url in urls} | {urls[1]: (503, "busy", None)}
+    frame = spark.createDataFrame([("pages", url) for url in urls], "source_name string, location string")
+    wh = Warehouse.fresh(spark, "retries")
+
+    def run():
+        transport = Recovering(answers, str(tmp_path))
+        report = fetching.refresh_from_sources(wh, manifest, frame, transport, "r1", "goods", retries=2, pause=0)
+        asked = [sum(name.startswith(f"{n}-") for name in os.listdir(tmp_path)) for n in range(5)]
+        return {int(r.location[-1]): (r.requests, r.http_status, r.status) for r in report.collect()}, asked
+
+    landed, rejected = (200, "landed"), (None, "rejected")
+    first = {0: (1, *landed), 1: (3, 503, "rejected"), 2: (3, *landed), 3: (3, *rejected), 4: (3, *rejected)}
+    assert run() == (first, [1, 3, 3, 3, 3])
+    # Started again, the run asks only for the three URLs without a successful answer.
+    again = {0: (1, *landed), 1: (3, 503, "rejected"), 2: (1, *landed), 3: (1, *landed), 4: (2, *landed)}
+    assert run() == (again, [1, 6, 3, 4, 5])
 
 
 def test_an_entity_known_only_by_its_landing_table(spark):
