@@ -68,6 +68,9 @@ def load_dimension(
     ``on_repeated_keys='fail'`` raises :class:`KeyViolation` before anything
     is written when a non-NULL key is staged twice; ``'latest'`` keeps each
     key's newest staged row instead.
+
+    A large dimension is kept in buckets of its keys, and only those of staged keys
+    are read and written.
     """
     staged = stage_projection(staged, entity)
     rows, bad = split_null_keys(staged, entity.keys)
@@ -79,10 +82,10 @@ def load_dimension(
         kept = latest_staged(rows, entity)
     else:
         raise ValueError(f"on_repeated_keys must be 'fail' or 'latest', not {on_repeated_keys!r}")
-    merged = upsert_scd1(wh.table(entity.target_table), kept, entity, run_ts)
-    observation = Observation()
-    wh.publish(entity.target_table, merged.observe(observation, F.count(F.lit(1)).alias("n")))
-    return LoadResult(entity.target_table, int(observation.get.get("n", 0)), quarantined)
+    written = wh.merge_by_key(
+        entity.target_table, kept, entity.keys, lambda stored, new: upsert_scd1(stored, new, entity, run_ts)
+    )
+    return LoadResult(entity.target_table, written, quarantined)
 
 
 def load_products(wh, staged, run_ts, run_id, on_repeated_keys="fail"):

@@ -10,21 +10,30 @@ untouched.  Old folders are kept; removing them is a retention decision.
 Append-only and run-stamped tables (the fact table, archives) use
 :meth:`Warehouse.write_partition` instead: each run owns one partition, which is
 pointed at a new folder in the same way, and no other partition changes.
+
+Keyed tables that grow large are kept in buckets of their keys, which are partitions
+too: :meth:`Warehouse.merge_by_key` reads and writes only the buckets of the keys it is
+given, so a small change costs little however large the table is.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstar.session import new_run_folder
 
 
+BUCKET = "key_bucket"  # the partition column of tables in key buckets, and the property that holds their number
+MAX_BUCKETS = 4096
+_NEXT = "__next"  # a table that is about to take another's name
+
+
 class TableMissing(LookupError):
     """The warehouse has no table of that name."""
 
@@ -40,6 +49,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
+        #: A keyed table with more rows is kept in buckets of about this size.
+        self.bucket_rows = 1_000_000
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_catalog'"
         )
@@ -56,12 +67,18 @@ class Warehouse:
         return f"{self.database}.{name}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+        if self.spark.catalog.tableExists(self.qualified(name)):
+            return True
+        if not self.spark.catalog.tableExists(self.qualified(name + _NEXT)):
+            return False
+        # The table was dropped for its complete successor, which has yet to take the name.
+        self.spark.sql(f"ALTER TABLE {self.qualified(name + _NEXT)} RENAME TO {self.qualified(name)}")
+        return True
 
     def table(self, name: str) -> DataFrame:
         if not self.exists(name):
             raise TableMissing(self.qualified(name))
-        return self.spark.table(self.qualified(name))
+        return self.spark.table(self.qualified(name)).drop(BUCKET)
 
     def publish(self, name: str, df: DataFrame) -> str:
         """Write ``df`` to a new folder, then point table ``name`` at it; columns new to the table are added."""
@@ -73,11 +90,21 @@ class Warehouse:
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(folders[name])
         for name, df in tables.items():
+            if self.exists(name) and self.buckets(name):
+                self._forget(name + _NEXT)
+                self._point(name + _NEXT, folders[name])
+                self._succeed(name)
+                continue
             if self.exists(name):
                 self._add_columns(name, df)
             self._point(name, folders[name])
         return folders
 
+    def _succeed(self, name: str) -> None:
+        """Let the table prepared under the next name take the place of ``name``."""
+        self._forget(name)
+        self.exists(name)
+
     def _add_columns(self, name: str, df: DataFrame) -> None:
         known = self.table(name).columns
         added = [field for field in df.dtypes if field[0] not in known]
@@ -105,8 +132,64 @@ class Warehouse:
 
     def drop(self, name: str) -> None:
         """Forget table ``name`` (its folders stay on storage)."""
+        self._forget(name + _NEXT)
+        self._forget(name)
+
+    def _forget(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
+    # -- keyed tables ------------------------------------------------------------
+    def buckets(self, name: str) -> int:
+        """In how many key buckets table ``name`` is kept; 0 for a table in one piece."""
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
+        return int({r["key"]: r["value"] for r in properties}.get(BUCKET, 0))
+
+    def merge_by_key(
+        self, name: str, rows: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> int:
+        """Replace table ``name`` by ``merge(stored, rows)``; returns how many rows were written.
+
+        ``merge`` gets the stored rows and those of ``rows``, and may only change rows whose
+        key is in ``rows``.  It is given one bucket's worth of keys or many, never a part of
+        the rows of a key.  All buckets are written before any is replaced; if the switch
+        itself stops half-way, the same call finishes it.
+
+        A table is rewritten whole while it is small, and when it has outgrown its buckets
+        fourfold.
+        """
+        observation = Observation()
+
+        def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return merge(stored, new).observe(observation, F.count(F.lit(1)).alias("n"))
+
+        def placed(df: DataFrame, buckets: int) -> DataFrame:
+            # As text, a key has the same bucket whatever its numeric type.
+            hashed = F.xxhash64(*[F.col(k).cast("string") for k in keys])
+            return df.withColumn(BUCKET, F.pmod(hashed, F.lit(buckets)).cast("string"))
+
+        stored, buckets, wanted = self.table(name), self.buckets(name), 1
+        size = stored.count()
+        while wanted < MAX_BUCKETS and wanted * self.bucket_rows < size:
+            wanted *= 2
+        if buckets and wanted < 4 * buckets:
+            folder = self.staging_folder(name)
+            placed(rows, buckets).write.parquet(folder)
+            rows = self.spark.read.parquet(folder)
+            touched = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+            if not touched:
+                return 0
+            held = self.spark.table(self.qualified(name)).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
+            result = placed(merged(held, rows.drop(BUCKET)), buckets)
+            self.write_partitions(name, result.repartition(BUCKET), BUCKET)
+        elif wanted > 1:
+            self._forget(name + _NEXT)
+            self.write_partitions(name + _NEXT, placed(merged(stored, rows), wanted).repartition(BUCKET), BUCKET)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name + _NEXT)} SET TBLPROPERTIES ('{BUCKET}' = '{wanted}')")
+            self._succeed(name)
+        else:
+            self.publish(name, merged(stored, rows))
+        return int(observation.get.get("n", 0))
+
     # -- run-partitioned tables ------------------------------------------------
     def write_partition(self, name: str, df: DataFrame, column: str, value: str) -> None:
         """Make ``df`` the contents of partition ``column=value`` of table ``name``.
@@ -134,17 +217,23 @@ class Warehouse:
     def _point_partitions(self, name: str, rows: DataFrame, column: str, folders: Mapping[str, str]) -> None:
         """Point partitions of table ``name``, created for ``rows`` if need be, at their new folders."""
         qualified = self.qualified(name)
-        if not self.exists(name):
+        created = not self.exists(name)
+        if created:
             self.spark.sql(
                 f"CREATE TABLE {qualified} ({_fields(rows.dtypes)}, `{column}` string) USING parquet "
                 f"PARTITIONED BY (`{column}`) LOCATION '{self.root}/{name}/_table'"
             )
         self._add_columns(name, rows)
+        places = {}
         for value, folder in folders.items():
             text = value.replace("\\", "\\\\").replace("'", "\\'")
-            partition = f"PARTITION (`{column}` = '{text}')"
-            self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {partition} LOCATION '{folder}'")
-            self.spark.sql(f"ALTER TABLE {qualified} {partition} SET LOCATION '{folder}'")
+            places[f"PARTITION (`{column}` = '{text}')"] = folder
+        if places:
+            added = " ".join(f"{partition} LOCATION '{folder}'" for partition, folder in places.items())
+            self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {added}")
+        if not created:
+            for partition, folder in places.items():
+                self.spark.sql(f"ALTER TABLE {qualified} {partition} SET LOCATION '{folder}'")
         self.spark.sql(f"REFRESH TABLE {qualified}")
 
     def staging_folder(self, name: str) -> str:
