@@ -19,7 +19,7 @@ from shelfstar.functions import headers
 from shelfstar.operators import checks, merge, quality, reports, sketches
 from shelfstar.operators import anomaly, forecast, identity, matching, sequences
 from shelfstar.operators import objects as quality_objects
-from shelfstar.plans import archive, conform, daily, history, landing, loads, revenue, staging
+from shelfstar.plans import archive, conform, daily, history, landing, loads, revenue, runs, staging
 from shelfstar.schemas import PRODUCTS, SALES, USERS
 from shelfstar.session import DEFAULT_RUN_ID, DEFAULT_RUN_TS, configure, materialize, read_table
 from shelfstar.sinks.warehouse import Warehouse
@@ -532,9 +532,23 @@ def backfill_daily_loads(spark, source_dir):
     wh = Warehouse.fresh(configure(spark), "backfill")
     daily.register_targets(wh, source_dir.rstrip("/"))
     daily.backfill(wh, *[_t(spark, source_dir, e.staging_table) for e in (PRODUCTS, USERS, SALES)])
-    return loads.facts_by_load(wh).select(
-        *loads.FACT_COLUMNS, F.col(loads.LOAD_PARTITION).cast("date").alias("loaded_on")
-    )
+    return _facts_by_day(wh)
+
+
+def _facts_by_day(wh):
+    loaded_on = F.col(loads.LOAD_PARTITION).cast("date").alias("loaded_on")
+    return loads.facts_by_load(wh).select(*loads.FACT_COLUMNS, loaded_on)
+
+
+def undo_daily_load(spark, source_dir, day="2024-06-10"):
+    """The fact table after all daily loads, once the load of ``day`` was taken back from it and the dimensions."""
+    wh = Warehouse.fresh(configure(spark), "undo")
+    daily.register_targets(wh, source_dir.rstrip("/"))
+    staged = {e: history.by_day(_t(spark, source_dir, e.staging_table)) for e in (PRODUCTS, USERS, SALES)}
+    before = {e: _t(spark, source_dir, e.target_table) for e in (PRODUCTS, USERS)}
+    runs.load_runs(wh, staged)
+    runs.undo_run(wh, day, staged, before)
+    return _facts_by_day(wh)
 
 
 def update_revenue_report(spark, source_dir):

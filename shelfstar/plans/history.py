@@ -8,7 +8,7 @@ the upsert of the line's own run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstar.functions.compare import as_text, differs, latest_first, smallest_first
@@ -45,6 +45,14 @@ def versions(staged: DataFrame, entity: Entity, keep: tuple[str, ...] = ()) -> D
 
 
 # -- dimensions -----------------------------------------------------------------
+def last_versions(rows: DataFrame, entity: Entity, stamp: Column) -> DataFrame:
+    """The dimension's row of each key as the last run that had it wrote it; ``stamp`` is the time of a version's run."""
+    row = F.struct(*entity.attribute_columns, "source_system", stamp.alias("updated_at"))
+    last = rows.groupBy(*entity.keys).agg(F.max_by(row, RUN).alias("_row"))
+    columns = [*entity.business_columns, "source_system", "updated_at"]
+    return last.select(*entity.keys, "_row.*").select(*columns)
+
+
 def dimension_changes(rows: DataFrame, before: DataFrame, entity: Entity) -> DataFrame:
     """``(<keys>, run_id, old, new)`` for every version in ``rows``.
 

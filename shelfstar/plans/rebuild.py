@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfstar.plans import history, loads, staging
 from shelfstar.plans.archive import archive_name
-from shelfstar.schemas import DIMENSION_COLUMNS, FACT_COLUMNS, PRODUCTS, SALES, USERS, Entity
+from shelfstar.schemas import FACT_COLUMNS, PRODUCTS, SALES, USERS, Entity
 from shelfstar.session import materialize
 from shelfstar.sinks.warehouse import Warehouse
 
@@ -20,13 +20,6 @@ def _staged(wh: Warehouse, entity: Entity, feeds: Sequence[staging.Feed]) -> Dat
     return staging.stage_entity(entity, lambda feed: wh.table(archive_name(feed.table)), feeds, keep)
 
 
-def _last_versions(versions: DataFrame, entity: Entity) -> DataFrame:
-    """The dimension after the last run: each key as the last run that had it wrote it, stamped with its time."""
-    row = F.struct(*entity.attribute_columns, "source_system", F.col("archived_at").alias("updated_at"))
-    last = versions.groupBy(*entity.keys).agg(F.max_by(row, history.RUN).alias("_row"))
-    return last.select(*entity.keys, "_row.*").select(*DIMENSION_COLUMNS[entity.name])
-
-
 def rebuild_from_archive(wh: Warehouse, feeds: Sequence[staging.Feed] = staging.FEEDS) -> None:
     """Replace both dimensions and the fact table by what all archived runs give, in the order of their ids.
 
@@ -41,8 +34,8 @@ def rebuild_from_archive(wh: Warehouse, feeds: Sequence[staging.Feed] = staging.
     fact = history.first_lines(lines).select(*FACT_COLUMNS, F.col(history.RUN).alias(loads.LOAD_PARTITION))
     wh.publish_all(
         {
-            PRODUCTS.target_table: _last_versions(products, PRODUCTS),
-            USERS.target_table: _last_versions(users, USERS),
+            PRODUCTS.target_table: history.last_versions(products, PRODUCTS, F.col("archived_at")),
+            USERS.target_table: history.last_versions(users, USERS, F.col("archived_at")),
             loads.BASE_TABLE: fact,
         }
     )

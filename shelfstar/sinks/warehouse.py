@@ -42,6 +42,11 @@ def _fields(dtypes: list[tuple[str, str]]) -> str:
     return ", ".join(f"`{n}` {t}" for n, t in dtypes)
 
 
+def _partition(column: str, value: str) -> str:
+    text = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"PARTITION (`{column}` = '{text}')"
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str, database: str):
         if not re.fullmatch(r"[a-z_][a-z0-9_]*", database):
@@ -180,7 +185,7 @@ class Warehouse:
                 return 0
             held = self.spark.table(self.qualified(name)).filter(F.col(BUCKET).isin(touched)).drop(BUCKET)
             result = placed(merged(held, rows.drop(BUCKET)), buckets)
-            self.write_partitions(name, result.repartition(BUCKET), BUCKET)
+            self.write_partitions(name, result.repartition(BUCKET), BUCKET, touched)
         elif wanted > 1:
             self._forget(name + _NEXT)
             self.write_partitions(name + _NEXT, placed(merged(stored, rows), wanted).repartition(BUCKET), BUCKET)
@@ -203,8 +208,11 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(folder)
         self._point_partitions(name, df, column, {value: folder})
 
-    def write_partitions(self, name: str, df: DataFrame, column: str) -> list[str]:
-        """Like :meth:`write_partition` for every value of ``column`` in ``df``, in one write; returns the values."""
+    def write_partitions(self, name: str, df: DataFrame, column: str, replaced: Sequence[str] = ()) -> list[str]:
+        """Like :meth:`write_partition` for every value of ``column`` in ``df``, in one write; returns the values.
+
+        Partitions named in ``replaced`` go if ``df`` has no row for them.
+        """
         folder = f"{self.root}/{name}/{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").partitionBy(column).parquet(folder)
         rows = df.drop(column)
@@ -212,6 +220,8 @@ class Warehouse:
         files = self.spark.read.schema(df.schema).parquet(folder).groupBy(column).agg(F.min("_metadata.file_path")).collect()
         folders = {value: unquote(file).rpartition("/")[0] for value, file in files}
         self._point_partitions(name, rows, column, folders)
+        for value in sorted(set(replaced) - set(folders)):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {_partition(column, value)}")
         return sorted(folders)
 
     def _point_partitions(self, name: str, rows: DataFrame, column: str, folders: Mapping[str, str]) -> None:
@@ -224,10 +234,7 @@ class Warehouse:
                 f"PARTITIONED BY (`{column}`) LOCATION '{self.root}/{name}/_table'"
             )
         self._add_columns(name, rows)
-        places = {}
-        for value, folder in folders.items():
-            text = value.replace("\\", "\\\\").replace("'", "\\'")
-            places[f"PARTITION (`{column}` = '{text}')"] = folder
+        places = {_partition(column, value): folder for value, folder in folders.items()}
         if places:
             added = " ".join(f"{partition} LOCATION '{folder}'" for partition, folder in places.items())
             self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {added}")
