@@ -19,8 +19,8 @@ from shelfstar.functions import headers
 from shelfstar.operators import checks, merge, quality, reports, sketches
 from shelfstar.operators import anomaly, forecast, identity, matching, sequences
 from shelfstar.operators import objects as quality_objects
-from shelfstar.plans import archive, conform, daily, history, landing, loads, revenue, runs, staging
-from shelfstar.schemas import PRODUCTS, SALES, USERS
+from shelfstar.plans import archive, columns, conform, daily, history, landing, loads, persons, revenue, runs, staging
+from shelfstar.schemas import ENTITIES, PRODUCTS, SALES, USERS
 from shelfstar.session import DEFAULT_RUN_ID, DEFAULT_RUN_TS, configure, materialize, read_table
 from shelfstar.sinks.warehouse import Warehouse
 from shelfstar.sources import jdbc, json_docs
@@ -599,12 +599,32 @@ def rerun_after_failure(spark, source_dir):
     return daily.rerun_after_failure(wh, raw, manifest, DEFAULT_RUN_ID, DEFAULT_RUN_TS, "load_sales")
 
 
+def adopt_new_column(spark, source_dir, source="customers_csv", column="loyalty_tier", type_name="string"):
+    """The source's dimension after a load that brings in a column which its files had all along."""
+    wh, raw, manifest = _daily_warehouse(spark, source_dir, "adopt")
+    entity, feeds = columns.adopt_column(wh, manifest, source, column, type_name)
+    landing.refresh_landing(wh, raw, manifest, run_id=DEFAULT_RUN_ID, entities={**ENTITIES, entity.name: entity})
+    loads.load_dimension(wh, entity, daily.staged(wh, entity, feeds), "2024-07-01 15:13:00", DEFAULT_RUN_ID, "latest")
+    return wh.table(entity.target_table)
+
+
 # -- identities and anomalies --------------------------------------------------
 def link_user_identities(spark, source_dir):
     """Person groups of users sharing a normalized e-mail or phone."""
     return identity.link_user_identities(_t(spark, source_dir, "dim_users"), _staged(spark, source_dir, USERS))
 
 
+def merge_linked_users(spark, source_dir):
+    """One record for each person, after an upsert of the staged users, with the number of their sale lines."""
+    wh = Warehouse.fresh(configure(spark), "persons")
+    daily.register_targets(wh, source_dir.rstrip("/"))
+    staged = _t(spark, source_dir, "stg_users")
+    linked = identity.link_user_identities(wh.table("dim_users"), staged)
+    loads.load_users(wh, staged, "2024-07-01 15:13:00", DEFAULT_RUN_ID, "latest")
+    persons.merge_users(wh, linked)
+    return wh.table(persons.PERSONS_TABLE)
+
+
 def sales_anomaly_scores(spark, source_dir):
     """z-scores of staged lines against each product's stored history."""
     return anomaly.sales_anomaly_scores(

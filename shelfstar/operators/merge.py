@@ -192,8 +192,8 @@ def upsert_scd1(
 
 
 def latest_staged(staged: DataFrame, entity: Entity) -> DataFrame:
-    """One staged row per key: the newest, ties by business columns then source."""
-    tie = entity.attribute_columns + ["source_system"]
+    """One staged row per key: the newest, ties by business columns, then source, then columns adopted later."""
+    tie = [c for c in entity.attribute_columns if c not in entity.added] + ["source_system", *entity.added]
     return latest_per_key(staged, entity.keys, "source_loaded_at", tie)
 
 

@@ -6,7 +6,7 @@ column lists from an :class:`Entity`, so another entity is another preset.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +21,11 @@ class Entity:
     columns: tuple[tuple[str, str], ...]
     staging_table: str
     target_table: str
+    added: tuple[str, ...] = ()  # columns adopted later, which decide last between staged rows of a key
+
+    def with_column(self, name: str, type_name: str) -> Entity:
+        """The same entity with one more column."""
+        return replace(self, columns=(*self.columns, (name, type_name)), added=(*self.added, name))
 
     @property
     def business_columns(self) -> list[str]:

@@ -101,7 +101,7 @@ class Warehouse:
                 self._succeed(name)
                 continue
             if self.exists(name):
-                self._add_columns(name, df)
+                self.add_columns(name, df.dtypes)
             self._point(name, folders[name])
         return folders
 
@@ -110,9 +110,10 @@ class Warehouse:
         self._forget(name)
         self.exists(name)
 
-    def _add_columns(self, name: str, df: DataFrame) -> None:
+    def add_columns(self, name: str, columns: Sequence[tuple[str, str]]) -> None:
+        """Give table ``name`` those of ``columns`` (name and type) that it lacks; stored rows have NULL there."""
         known = self.table(name).columns
-        added = [field for field in df.dtypes if field[0] not in known]
+        added = [field for field in columns if field[0] not in known]
         if added:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({_fields(added)})")
 
@@ -233,7 +234,7 @@ class Warehouse:
                 f"CREATE TABLE {qualified} ({_fields(rows.dtypes)}, `{column}` string) USING parquet "
                 f"PARTITIONED BY (`{column}`) LOCATION '{self.root}/{name}/_table'"
             )
-        self._add_columns(name, rows)
+        self.add_columns(name, rows.dtypes)
         places = {_partition(column, value): folder for value, folder in folders.items()}
         if places:
             added = " ".join(f"{partition} LOCATION '{folder}'" for partition, folder in places.items())
