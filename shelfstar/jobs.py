@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfstar.functions import headers
 
 from shelfstar.operators import checks, merge, quality, reports, sketches
-from shelfstar.operators import anomaly, forecast, identity, matching, sequences
+from shelfstar.operators import anomaly, forecast, identity, matching, recommend, sequences
 from shelfstar.operators import objects as quality_objects
 from shelfstar.plans import archive, columns, conform, daily, history, landing, loads, persons, revenue, runs, staging
 from shelfstar.schemas import ENTITIES, PRODUCTS, SALES, USERS
@@ -637,6 +637,11 @@ def match_products(spark, source_dir):
     return matching.matching_products(upsert_products_latest(spark, source_dir))
 
 
+def recommend_products(spark, source_dir):
+    """Ten products for each customer that they have not bought, now and as of four weeks ago."""
+    return recommend.recommend_products(_t(spark, source_dir, "fact_sales"))
+
+
 def find_purchase_sequences(spark, source_dir):
     """Orders of categories in which at least one customer in a hundred buys."""
     return sequences.purchase_sequences(_t(spark, source_dir, "fact_sales"), _t(spark, source_dir, "dim_products"))
