@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfstar.llm.common import text_slices
-from shelfstar.llm.words import ALPHANUMERIC, joined, span_hashes, word_spans
+from shelfstar.llm.words import ALPHANUMERIC, joined, mixed, span_hashes, word_spans
 
 #: Items with fewer words than this occur by chance in clean documents and are never reported.
 MIN_WORDS = 5
@@ -39,6 +39,8 @@ SAMPLES = 8  # keys taken from each embedding
 STEPS_IN_KEY = 4
 SEED = 11
 AT_ONCE = 1 << 18  # windows embedded together
+MOST = 1 << 20  # candidates listed before equal ones are merged
+LONG = 10_000  # words of a text in which repeated stretches are looked for
 
 
 def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -162,42 +164,71 @@ class Items:
         return (words ^ items.astype(np.uint64) * np.uint64(0xD1342543DE82EF95)) >> np.uint64(42)
 
     def candidates(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Text, item, and the word at which the item would start, where a window shares a key."""
+        """Text, item, and the word at which the item would start, where a window shares a key.
+
+        They come for one run of windows at a time, each once, in ascending order; equal
+        ones are merged while they arrive.  Where a long text repeats itself, only the first
+        of windows with the same surroundings is searched: the others find the same, later.
+        """
         text_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+        # An item may start before its text does; with this much room between texts a place still tells the text.
+        room, count = int(np.diff(self.starts).max(initial=1)), len(self.starts) - 1
+        first_place = starts[:-1] + room * np.arange(len(starts) - 1)
         for width, apart, walks, indexes in self.groups:
             inside = np.arange(len(words)) - starts[text_of]
             last = starts[text_of + 1] - width - starts[text_of]
             windows = np.flatnonzero((inside % apart == 0) & (inside <= last))
+            longest = int(np.diff(self.starts)[indexes[0][2]].max())
+            windows = windows[_first_met(words, starts, windows, longest + int(self.share * longest) + 1)]
             for begin in range(0, len(windows), AT_ONCE):
                 at = windows[begin : begin + AT_ONCE]
+                merged, size, limit = [np.empty(0, np.int64)], 0, MOST
                 for (bits, known, item, offset), found in zip(indexes, keys(words, at, width, walks)):
                     maybe = np.flatnonzero(bits[found >> np.uint64(44)])
                     first = np.searchsorted(known, found[maybe])
                     times = np.searchsorted(known, found[maybe], side="right") - first
-                    if times.any():
-                        near = np.repeat(first, times) + _counting(times)
-                        place = np.repeat(at[maybe], times)
-                        yield text_of[place], item[near], place - offset[near]
+                    upto = np.cumsum(times)
+                    for part in np.split(np.arange(len(times)), np.searchsorted(upto, np.arange(MOST, upto[-1:].sum(), MOST))):
+                        near = np.repeat(first[part], times[part]) + _counting(times[part])
+                        place = np.repeat(at[maybe[part]], times[part])
+                        merged.append((place - offset[near] + room * (text_of[place] + 1)) * count + item[near])
+                        size += len(near)
+                        if size > limit:
+                            merged = [np.unique(np.concatenate(merged))]
+                            size, limit = len(merged[0]), MOST + 2 * len(merged[0])
+                place, item = np.divmod(np.unique(np.concatenate(merged)), count)
+                if len(place):
+                    text = np.searchsorted(first_place, place, side="right") - 1
+                    yield text, item, place - room * (text + 1)
 
     def matches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Text, item, edits and first word of every item found in a text, its best place only."""
         words, starts = words_of(texts)
-        found = [np.stack(x, axis=1) for x in self.candidates(words, starts)]
-        if not found:
-            return tuple(np.empty((4, 0), np.int64))
-        text, item, place = np.concatenate(found).T
-        # The place in all texts' words comes first, so equal candidates stand together.
-        order = np.lexsort([item, place])
-        text, item, place = text[order], item[order], place[order]
-        new = np.ones(len(text), bool)
-        new[1:] = (place[1:] != place[:-1]) | (item[1:] != item[:-1]) | (text[1:] != text[:-1])
-        text, item, place = text[new], item[new], place[new]
+        best = np.empty((4, 0), np.int64)
+        for text, item, place in self.candidates(words, starts):
+            edits = self._edits(words, starts, text, item, place)
+            good = edits <= self._most(item)
+            found = np.stack([text, item, edits, np.maximum(place - starts[text], 0)])[:, good]
+            best = np.concatenate([best, found], axis=1)
+            best = best[:, np.lexsort([best[3], best[2], best[1], best[0]])]
+            new = np.ones(best.shape[1], bool)
+            new[1:] = (best[0, 1:] != best[0, :-1]) | (best[1, 1:] != best[1, :-1])
+            best = best[:, new]
+        return tuple(best)
+
+    def _most(self, item: np.ndarray) -> np.ndarray:
+        """How many edits each of these items may have."""
+        return (self.share * np.diff(self.starts)[item] + 1e-9).astype(np.int64)
+
+    def _edits(
+        self, words: np.ndarray, starts: np.ndarray, text: np.ndarray, item: np.ndarray, place: np.ndarray
+    ) -> np.ndarray:
+        """The edits between each candidate's item and the best part of its text near the place; the item's size if too many."""
         sizes = np.diff(self.starts)[item]
-        most = (self.share * sizes + 1e-9).astype(np.int64)
         edits = sizes.copy()
         for size in np.unique(sizes):
             same = np.flatnonzero(sizes == size)
-            room = int(most[same[0]])
+            room = int(self._most(item[same[:1]])[0])
             for part in np.array_split(same, -(-len(same) * int(size) // (1 << 19))):
                 at = place[part, None] + np.arange(-room, size + room)
                 within = (at >= starts[text[part], None]) & (at < starts[text[part] + 1, None])
@@ -207,12 +238,28 @@ class Items:
                 part, region = part[enough], region[enough]
                 if len(part):
                     edits[part] = edit_distances(self.words[self.starts[item[part], None] + np.arange(size)], region)
-        good = edits <= most
-        order = np.lexsort([place[good], edits[good], item[good], text[good]])
-        text, item, edits, place = (x[good][order] for x in (text, item, edits, place))
-        best = np.ones(len(text), bool)
-        best[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1])
-        return text[best], item[best], edits[best], np.maximum(place - starts[text], 0)[best]
+        return edits
+
+
+def _first_met(words: np.ndarray, starts: np.ndarray, windows: np.ndarray, reach: int) -> np.ndarray:
+    """Which windows are the first of their text with the same ``reach`` words before and after their start.
+
+    Only LONG texts are looked at; in others every window counts as new.
+    """
+    new = np.ones(len(windows), bool)
+    for text in np.flatnonzero(np.diff(starts) > LONG):
+        around, step = words[starts[text] : starts[text + 1]], 1
+        # Each round a position's hash covers twice as many words from there on.
+        while step < 2 * reach:
+            after = np.zeros_like(around)
+            after[:-step] = around[step:]
+            around, step = mixed(around + mixed(after + np.uint64(step))), 2 * step
+        own = np.arange(*np.searchsorted(windows, starts[text : text + 2]))
+        own = own[windows[own] - starts[text] >= reach]
+        first = np.unique(around[windows[own] - starts[text] - reach], return_index=True)[1]
+        new[own] = False
+        new[own[first]] = True
+    return new
 
 
 def _counting(times: np.ndarray) -> np.ndarray:

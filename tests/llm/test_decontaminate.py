@@ -1,5 +1,7 @@
 """Benchmark search against a comparison of every item with every document."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -92,3 +94,17 @@ def test_missing_and_short_texts_match_nothing(spark, odd_docs, no_docs):
 def test_words_ignore_case_and_punctuation():
     found, _ = decontaminate.words_of(pa.array(["Zoë's cat, ZOË'S (cat)"]))
     assert list(found[:3]) == list(found[3:])
+
+
+def test_a_long_text_of_one_word_needs_little_memory():
+    items = ["word " * 6, "word " * 100, "other words that are not in it"]
+    hashes, starts = decontaminate.words_of(pa.array(items))
+    search = decontaminate.Items([1, 2, 3], hashes, starts, 0.2)
+    text = pa.array(["", "word " * 200_000])
+    search.matches(pa.array(["word " * 1000]))
+    tracemalloc.start()
+    found = list(zip(*search.matches(text)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [(1, 0, 0, 0), (1, 1, 0, 0)]
+    assert peak < 300 << 20
