@@ -22,15 +22,15 @@ WORD = r"[^\x20\x09-\x0D]+"
 ROWS_AT_ONCE = 2000
 
 
-def small_batches(spark: SparkSession) -> None:
-    """Lets no Arrow batch of the session have more than ROWS_AT_ONCE rows.
+def small_batches(spark: SparkSession, most: int = ROWS_AT_ONCE) -> None:
+    """Lets no Arrow batch of the session have more than ``most`` rows.
 
     With Spark's own limit of 10,000 a batch of long texts takes tens of megabytes,
     several times over, in each task; it is cut to slices of texts in any case.
     """
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(name)) <= ROWS_AT_ONCE:
-        spark.conf.set(name, str(ROWS_AT_ONCE))
+    if not 0 < int(spark.conf.get(name)) <= most:
+        spark.conf.set(name, str(most))
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm.common import give_back, small_batches, text_slices
+from shelfstar.llm.common import ROWS_AT_ONCE, give_back, small_batches, text_slices
 from shelfstar.llm.words import span_hashes
 
 #: A space beside other white space belongs to it in the byte-level split, so a text is not cut there.
@@ -61,11 +61,12 @@ class Encoder:
     Known words are told apart by 64-bit hashes.
     """
 
-    def __init__(self, tokenizer_file: str, special_as_text: bool = False):
+    def __init__(self, tokenizer_file: str, special_as_text: bool = False, most_known: int = KNOWN_WORDS):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = special_as_text
+        self.most_known = most_known
         added = sorted(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
         self.uncut = "|".join([UNSAFE_SPACE, *map(re.escape, added)])
         self.hashes = np.empty(0, np.uint64)  # of known words, sorted
@@ -100,7 +101,7 @@ class Encoder:
         spans[known] = self.spans[place[known]]
         new = np.flatnonzero(~known)
         spans[new], stop = self._add(words.take(pa.array(new)), self.used, " ")
-        kept = new[: max(0, KNOWN_WORDS - len(self.hashes))]
+        kept = new[: max(0, self.most_known - len(self.hashes))]
         if len(kept):
             order = kept[np.argsort(hashes[kept])]
             self.hashes = np.insert(self.hashes, place[order], hashes[order])
@@ -129,22 +130,26 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str, special_as_text: bool) -> Encoder:
-    return Encoder(tokenizer_file, special_as_text)
+def _encoder(tokenizer_file: str, special_as_text: bool, most_known: int) -> Encoder:
+    return Encoder(tokenizer_file, special_as_text, most_known)
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, special_as_text: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_file: str, end_id: int, special_as_text: bool = False, low_memory: bool = False
+) -> DataFrame:
     """``(part, before, doc_id, n_tokens, tokens)`` in ascending order of ``doc_id``, nulls first.
 
     ``tokens`` are the ids of the whole text and then ``end_id``; a missing
     text has only that.  Documents that share a doc_id stand in the order of
     their texts' hashes, so that no text has to be sampled for the ranges.
+
+    With ``low_memory`` a task works on fewer texts at once and keeps fewer words, which leaves room for a job's other steps in the same Python workers but takes longer.
     """
 
     def encoded(batches):
         part, before = TaskContext.get().partitionId(), 0
-        encoder = _encoder(tokenizer_file, special_as_text)
-        for batch in text_slices(batches, 1 << 22):
+        encoder = _encoder(tokenizer_file, special_as_text, 500_000 if low_memory else KNOWN_WORDS)
+        for batch in text_slices(batches, 1 << 21 if low_memory else 1 << 22):
             ids, counts = encoder.encode(batch["text"])
             ends = np.cumsum(counts, dtype=np.int64)
             ids = np.insert(ids, ends, end_id)
@@ -161,7 +166,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, special_
             )
             before += int(ends[-1])
 
-    small_batches(docs.sparkSession)
+    small_batches(docs.sparkSession, 1000 if low_memory else ROWS_AT_ONCE)
     kind = dict(docs.dtypes)["doc_id"]
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     order = ["doc_id", F.xxhash64("text")]
@@ -172,9 +177,12 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, special_
     )
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, special_as_text: bool = False) -> None:
-    """Encodes ``docs`` and writes the files to the new folder ``path``."""
-    encode_documents(docs, tokenizer_file, end_id, special_as_text).write.options(**FILE_OPTIONS).parquet(path)
+def write_tokens(
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, special_as_text: bool = False, low_memory: bool = False
+) -> None:
+    """Encodes ``docs`` as :func:`encode_documents` does and writes the files to the new folder ``path``."""
+    rows = encode_documents(docs, tokenizer_file, end_id, special_as_text, low_memory)
+    rows.write.options(**FILE_OPTIONS).parquet(path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:

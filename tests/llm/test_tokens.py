@@ -64,3 +64,11 @@ def test_white_space_of_all_kinds_is_encoded_as_in_one_piece(tokenizer):
     ids, counts = tokens.Encoder(jobs.tokenizer_file()).encode(pa.array(texts))
     parts = np.split(ids, np.cumsum(counts)[:-1])
     assert [p.tolist() for p in parts] == [plain_ids(tokenizer, t)[:-1] for t in texts]
+
+
+def test_low_memory_gives_the_same_tokens(spark, odd_docs):
+    usual, careful = (
+        tokens.encode_documents(odd_docs, jobs.tokenizer_file(), jobs.END_ID, low_memory=low).select("doc_id", "tokens").collect()
+        for low in (False, True)
+    )
+    assert sorted(map(str, usual)) == sorted(map(str, careful))
