@@ -37,7 +37,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Writes token files; one row for each document in them, with its place."""
     path = new_run_folder(spark, "tokens")
-    tokens.write_tokens(docs, path, jobs.tokenizer_file(), jobs.END_ID)
+    tokens.write_tokens(docs, path, jobs.tokenizer_file(), jobs.END_ID, low_memory=True)
     return tokens.token_digests(spark, path)
 
 
