@@ -215,3 +215,9 @@ def test_a_table_cannot_take_both_formats():
     csv = landing.Source("a", "object", "a.csv", "lnd_x", "users", 1, True)
     with pytest.raises(landing.MixedFormats):
         landing.landing_tables([csv, landing.Source("b", "object", "b.json", "lnd_x", "users", 2, True)])
+
+
+def test_csv_bodies_are_parsed_once(spark, capsys):
+    jobs.csv_source(spark, f"{data_root()}/sf0.01").explain()
+    # Once for the records of a body and once for the fields of a record.
+    assert capsys.readouterr().out.count("regexp_extract_all(") == 2
