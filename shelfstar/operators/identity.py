@@ -2,14 +2,12 @@
 
 Records are linked when they share a normalized e-mail address or phone
 number, transitively.  This is connected components on the bipartite graph
-user id -- contact token, computed by min-label propagation: each round, every
-token takes the smallest label of its users and every user the smallest label
-of its tokens, and then the label of its label (pointer jumping, which halves
-long chains every round).  A round is a few aggregations and equi-joins; the
-labels are checkpointed to the session's reliable checkpoint folder each round,
-so the lineage stays one round long and a lost executor recomputes at most one
-round.  Rounds grow with the logarithm of the longest chain of links, not with
-the data.
+user id -- contact token.  Each round, every user points at the smallest user that
+shares a token with them, pointers are followed to their end, and the users that
+reach the same end become one.  Tokens left with a single user link nothing and are
+dropped, first of all those that only one user ever had.  At least half of the users
+still linked go in every round, so all rounds together cost little more than the first,
+and users without links are never moved at all.
 """
 
 from __future__ import annotations
@@ -17,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstar.operators.merge import FANOUT, hot_keys, lookup_join
-from shelfstar.session import ensure_checkpoint_dir
+from shelfstar.operators.merge import lookup_join
+from shelfstar.session import new_run_folder
 
 MIN_PHONE_DIGITS = 7
 
@@ -40,52 +38,55 @@ def contact_edges(records: DataFrame) -> DataFrame:
     return email.unionByName(phone).filter(F.col("token").isNotNull()).distinct()
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the session's shared folder, so that nothing behind it is worked out again."""
+    folder = new_run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    """The edges of tokens that several users have, with the smallest user of each token as ``least``."""
+    tokens = edges.groupBy("token").agg(F.min("user_id").alias("least"), F.max("user_id").alias("_most"))
+    shared = tokens.filter("least < _most").select("token", "least")
+    return lookup_join(edges, shared, "token").filter("least is not null")
+
+
+def _followed(pointers: DataFrame) -> DataFrame:
+    """``(user_id, label)`` with every pointer followed to its end; each step doubles the way."""
+    while True:
+        ahead = pointers.select(F.col("user_id").alias("label"), F.col("label").alias("_next"))
+        step = _stored(
+            lookup_join(pointers, ahead, "label").select(
+                "user_id", F.col("_next").alias("label"), (F.col("_next") < F.col("label")).alias("_moved")
+            ),
+            "pointers",
+        )
+        pointers = step.drop("_moved")
+        if step.filter("_moved").isEmpty():
+            return pointers
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(user_id, person_id) with person_id the smallest user_id of its component."""
-    ensure_checkpoint_dir(vertices.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    # Tokens shared by a large share of all links (at most 1 / HOT_SHARE of
-    # them, so the list is a bounded broadcast) are spread over FANOUT salts:
-    # their edges get a salt once, and their label is repeated per salt.
-    hot = F.broadcast(hot_keys(edges, "token").withColumn("_hot", F.lit(True)).checkpoint(eager=True))
-    spread = F.pmod(F.xxhash64("user_id", "token"), F.lit(FANOUT)).cast("int")
-    edges = (
-        edges.join(hot, on="token", how="left")
-        .select("user_id", "token", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).alias("_salt"))
-        .checkpoint(eager=True)
-    )
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(FANOUT - 1))).otherwise(F.array(F.lit(0)))
-    labels = vertices.select("user_id", F.col("user_id").alias("label")).checkpoint(eager=True)
+    rounds, edges = [], _stored(edges, "links")
     while True:
-        token_label = edges.join(labels, on="user_id").groupBy("token").agg(F.min("label").alias("tl"))
-        repeated = token_label.join(hot, on="token", how="left").select(
-            "token", "tl", F.explode(copies).alias("_salt")
-        )
-        offered = (
-            edges.join(repeated, on=["token", "_salt"])
-            .groupBy("user_id")
-            .agg(F.min("tl").alias("offer"))
-        )
-        proposed = labels.join(offered, on="user_id", how="left").select(
-            "user_id",
-            "label",
-            F.least("label", F.coalesce("offer", "label")).alias("_new"),
-        )
-        parents = proposed.select(F.col("user_id").alias("_new"), F.col("_new").alias("_jump"))
-        # Once a large group has formed, most users share one label.
-        step = lookup_join(proposed, parents, "_new").select(
-            "user_id",
-            F.least("_new", F.coalesce("_jump", "_new")).alias("_next"),
-            "label",
-        ).select(
-            "user_id",
-            F.col("_next").alias("label"),
-            (F.col("_next") < F.col("label")).alias("_moved"),
-        ).checkpoint(eager=True)
-        moved = step.filter("_moved").limit(1).count()
-        labels = step.drop("_moved")
-        if not moved:
-            return labels.select("user_id", F.col("label").alias("person_id"))
+        edges = _stored(_smallest_neighbours(edges), "links")
+        if edges.isEmpty():
+            break
+        labels = _followed(edges.groupBy("user_id").agg(F.min("least").alias("label")))
+        rounds.append(labels)
+        merged = lookup_join(edges.select("user_id", "token"), labels, "user_id")
+        edges = merged.select(F.col("label").alias("user_id"), "token").distinct()
+    found = None
+    for labels in reversed(rounds):
+        if found is not None:
+            later = found.select(F.col("user_id").alias("label"), F.col("label").alias("_last"))
+            labels = lookup_join(labels, later, "label").select("user_id", F.coalesce("_last", "label").alias("label"))
+        found = labels
+    if found is None:
+        return vertices.select("user_id", F.col("user_id").alias("person_id"))
+    return vertices.join(found, "user_id", "left").select("user_id", F.coalesce("label", "user_id").alias("person_id"))
 
 
 def link_user_identities(users: DataFrame, staged_users: DataFrame) -> DataFrame:

@@ -74,3 +74,13 @@ def test_one_phone_shared_by_most_users(spark):
     assert all(got[i] == 1 for i in range(300) if i % 10)
     assert got[0] == 0 and got[5000] == 0
     assert all(got[i] == i for i in range(10, 300, 10))
+
+
+def test_users_without_links_are_left_out_of_the_search(spark, monkeypatch):
+    # Made-up users without a common contact.
+    from shelfstar.operators import identity
+
+    monkeypatch.setattr(identity, "_followed", None)
+    users = spark.createDataFrame([(i, f"user{i}@example.com", None) for i in range(20)], "user_id bigint, email string, phone string")
+    got = {r.user_id: r.person_id for r in identity.link_user_identities(users, users).collect()}
+    assert got == {i: i for i in range(20)}
