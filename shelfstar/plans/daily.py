@@ -16,9 +16,10 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfstar.operators.merge import insert_if_absent, split_null_keys
 from shelfstar.plans import archive, landing, loads, staging
 from shelfstar.schemas import ENTITIES, PRODUCTS, SALES, USERS, Entity
 from shelfstar.sinks.warehouse import Warehouse
@@ -158,6 +159,14 @@ RUN_TIME = dt.time(15, 13)
 FINISHED_RUNS = "finished_runs"
 
 
+def _first_deliveries(wh: Warehouse, sales: DataFrame) -> DataFrame:
+    """The lines of each key that the fact table lacks, from the first day that has it, and all with a NULL key."""
+    rows, bad = split_null_keys(sales, SALES.keys)
+    new = insert_if_absent(loads.fact_table(wh), rows, SALES.keys)
+    first = F.min("_day").over(Window.partitionBy(*SALES.keys))
+    return new.withColumn("_first", first).filter("_day = _first").drop("_first").unionByName(bad)
+
+
 def backfill(
     wh: Warehouse,
     products: DataFrame,
@@ -169,40 +178,52 @@ def backfill(
 
     Undated rows belong to the last day of their table.  Each run upserts its products
     and users and then loads its sales, so lines get the prices of their day and later
-    days never change them.  The rows are written by day first, and a run reads only its
-    own.  Finished days are recorded: called again, it goes on with the first day that is
+    days never change them.  The rows are written by day first, without the sale lines
+    that a stored line or an earlier day keeps out, and a run reads only its own.  So a
+    run's work depends on its rows, not on the size of the tables: its upserts are kept
+    beside the dimensions and brought into them after the last run
+    (:func:`shelfstar.plans.loads.dimension` reads both).
+
+    Finished days are recorded: called again, it goes on with the first day that is
     not.  ``after_run`` is called with the run id of each day before the day counts as
     finished.  Returns the days loaded by this call.
     """
+    done = {r[0] for r in wh.table(FINISHED_RUNS).collect()} if wh.exists(FINISHED_RUNS) else set()
     staged_by_day, days = {}, set()
     for entity, rows in ((PRODUCTS, products), (USERS, users), (SALES, sales)):
         last = rows.agg(F.max("source_loaded_at")).first()[0]
-        loaded_on = F.to_date(F.coalesce("source_loaded_at", F.lit(last)))
+        dated = rows.withColumn("_day", F.to_date(F.coalesce("source_loaded_at", F.lit(last))))
+        days |= {r[0] for r in dated.select("_day").distinct().collect()}
+        if done:
+            dated = dated.filter(~F.col("_day").isin(list(done)))
+        if entity is SALES:
+            dated = _first_deliveries(wh, dated)
         path = wh.staging_folder(f"days-{entity.name}")
-        dated = rows.withColumn("_day", loaded_on)
         dated.write.partitionBy("_day").parquet(path)
-        stored = wh.spark.read.schema(dated.schema).parquet(path)
-        staged_by_day[entity.name] = stored
-        days |= {r[0] for r in stored.select("_day").distinct().collect()}
-    done = {r[0] for r in wh.table(FINISHED_RUNS).collect()} if wh.exists(FINISHED_RUNS) else set()
+        staged_by_day[entity.name] = wh.spark.read.schema(dated.schema).parquet(path)
     todo = sorted(days - done - {None})
-    for day in todo:
-        run_id, run_ts = day.isoformat(), dt.datetime.combine(day, RUN_TIME)
-
-        def of_day(entity):
-            return staged_by_day[entity.name].filter(F.col("_day") == day).drop("_day")
-
-        with ThreadPoolExecutor(2) as both:
-            upserts = [
-                both.submit(loads.load_dimension, wh, entity, of_day(entity), run_ts, run_id, "latest")
-                for entity in (PRODUCTS, USERS)
-            ]
-        for upsert in upserts:
-            upsert.result()
-        loads.load_sales(wh, of_day(SALES), run_id)
-        if after_run:
-            after_run(run_id)
-        wh.write_partition(FINISHED_RUNS, wh.spark.createDataFrame([(day,)], "day date"), "run_id", run_id)
+    try:
+        for day in todo:
+            run_id, run_ts = day.isoformat(), dt.datetime.combine(day, RUN_TIME)
+
+            def of_day(entity):
+                return staged_by_day[entity.name].filter(F.col("_day") == day).drop("_day")
+
+            with ThreadPoolExecutor(2) as both:
+                upserts = [
+                    both.submit(loads.load_dimension, wh, entity, of_day(entity), run_ts, run_id, "latest", beside=True)
+                    for entity in (PRODUCTS, USERS)
+                ]
+            for upsert in upserts:
+                upsert.result()
+            of_run = loads.facts_by_load(wh).filter(F.col(loads.LOAD_PARTITION) == run_id)
+            loads.load_sales(wh, of_day(SALES), run_id, stored=of_run)
+            if after_run:
+                after_run(run_id)
+            wh.write_partition(FINISHED_RUNS, wh.spark.createDataFrame([(day,)], "day date"), "run_id", run_id)
+    finally:
+        for entity in (PRODUCTS, USERS):
+            loads.fold_upserts(wh, entity)
     return todo
 
 

@@ -70,7 +70,7 @@ def _changed_lines(wh: Warehouse, run_id: str) -> DataFrame:
 
 def _moved_products(wh: Warehouse, run_id: str) -> DataFrame:
     """``(product_id, category, was)`` for products that now have another category than they were counted under."""
-    now = wh.table(PRODUCTS.target_table).select("product_id", "category")
+    now = loads.dimension(wh, PRODUCTS).select("product_id", "category")
     if wh.exists(MOVES_TABLE):
         earlier = wh.table(MOVES_TABLE).filter(F.col(RUN) < run_id)
         counted = earlier.groupBy("product_id").agg(F.max_by("category", RUN).alias("was"))
@@ -83,7 +83,7 @@ def _record(wh: Warehouse, run_id: str, lines: DataFrame) -> None:
     wh.write_partition(SUMS_TABLE, _summed(lines, "sale_date", "product_id"), RUN, run_id)
     wh.write_partition(MOVES_TABLE, _moved_products(wh, run_id), RUN, run_id)
     sums, this_run = wh.table(SUMS_TABLE), F.col(RUN) == run_id
-    categories = wh.table(PRODUCTS.target_table).select("product_id", "category")
+    categories = loads.dimension(wh, PRODUCTS).select("product_id", "category")
     new = sums.filter(this_run).join(categories, "product_id", "left")
     moves = wh.table(MOVES_TABLE).filter(this_run).drop(RUN)
     moved = sums.filter(F.col(RUN) < run_id).join(moves, "product_id")

@@ -79,6 +79,25 @@ def test_runs_loaded_at_once_equal_daily_loads(spark, staged):
         assert _contents(at_once) == _contents(one_by_one)
 
 
+def test_a_backfill_rewrites_a_dimension_once_and_can_stop(spark, staged, monkeypatch):
+    expected, wh = _warehouse(spark), _warehouse(spark)
+    runs.load_runs(expected, {e: history.by_day(rows) for e, rows in staged.items()})
+    merged, merge = [], wh.merge_by_key
+    monkeypatch.setattr(wh, "merge_by_key", lambda name, *rest: merged.append(name) or merge(name, *rest))
+
+    def stop(run_id):
+        prices = {r["product_id"]: r["price"] for r in loads.dimension(wh, PRODUCTS).collect()}
+        assert prices[1] == (D("1.00") if run_id == "2024-06-01" else D("9.00"))
+        if run_id == "2024-06-02":
+            raise OSError("stopped")
+
+    with pytest.raises(OSError):
+        daily.backfill(wh, *staged.values(), stop)
+    assert sorted(merged) == ["dim_products", "dim_users"]
+    assert [d.day for d in daily.backfill(wh, *staged.values())] == [2, 3, 4]
+    assert _contents(wh) == _contents(expected)
+
+
 @pytest.mark.parametrize("bucket_rows", [1_000_000, 1])
 def test_a_day_taken_back_was_never_there(spark, staged, bucket_rows):
     by_day = {e: history.by_day(rows) for e, rows in staged.items()}
