@@ -12,6 +12,8 @@ a stop: it replaces its partitions and counts nothing twice.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,28 +70,46 @@ def _changed_lines(wh: Warehouse, run_id: str) -> DataFrame:
     return rows
 
 
-def _moved_products(wh: Warehouse, run_id: str) -> DataFrame:
-    """``(product_id, category, was)`` for products that now have another category than they were counted under."""
-    now = loads.dimension(wh, PRODUCTS).select("product_id", "category")
+def _moved_products(wh: Warehouse, run_id: str, counted_upto: str | None) -> DataFrame:
+    """``(product_id, category, was)`` for products that now have another category than they were counted under.
+
+    While upserts are kept beside the dimension, only those after run ``counted_upto`` are looked at.
+    """
+    few = counted_upto is not None and wh.exists(loads.upserts_table(PRODUCTS))
+    products = loads.upserts_after(wh, PRODUCTS, counted_upto) if few else loads.dimension(wh, PRODUCTS)
+    now = products.select("product_id", "category")
     if wh.exists(MOVES_TABLE):
         earlier = wh.table(MOVES_TABLE).filter(F.col(RUN) < run_id)
+        if few:
+            earlier = earlier.join(now.select("product_id"), "product_id", "left_semi")
         counted = earlier.groupBy("product_id").agg(F.max_by("category", RUN).alias("was"))
     else:
         counted = now.limit(0).withColumnRenamed("category", "was")
     return now.join(counted, "product_id", "full").filter(~F.col("category").eqNullSafe(F.col("was")))
 
 
-def _record(wh: Warehouse, run_id: str, lines: DataFrame) -> None:
-    wh.write_partition(SUMS_TABLE, _summed(lines, "sale_date", "product_id"), RUN, run_id)
-    wh.write_partition(MOVES_TABLE, _moved_products(wh, run_id), RUN, run_id)
-    sums, this_run = wh.table(SUMS_TABLE), F.col(RUN) == run_id
-    categories = loads.dimension(wh, PRODUCTS).select("product_id", "category")
-    new = sums.filter(this_run).join(categories, "product_id", "left")
-    moves = wh.table(MOVES_TABLE).filter(this_run).drop(RUN)
-    moved = sums.filter(F.col(RUN) < run_id).join(moves, "product_id")
-    columns = ["sale_date", "category", *MEASURES]
-    left = _negated(moved.drop("category").withColumnRenamed("was", "category"))
-    changes = new.select(*columns).unionByName(moved.select(*columns)).unionByName(left.select(*columns))
+def _moved(sums: DataFrame, moves: DataFrame) -> DataFrame:
+    """What ``moves`` of their products change in ``sums`` by category: they join the new one and leave the old."""
+    sides = F.array(F.struct("category", F.lit(1).alias("sign")), F.struct(F.col("was").alias("category"), F.lit(-1).alias("sign")))
+    rows = sums.join(moves.select("product_id", sides.alias("_sides")), "product_id")
+    rows = rows.select("sale_date", *MEASURES, F.inline("_sides"))
+    return rows.select("sale_date", "category", *[(F.col(m) * F.col("sign")).cast(t).alias(m) for m, t in MEASURES.items()])
+
+
+def _record(wh: Warehouse, run_id: str, lines: DataFrame, counted_upto: str | None = None) -> None:
+    with ThreadPoolExecutor(2) as both:
+        writes = [
+            both.submit(wh.write_partition, SUMS_TABLE, _summed(lines, "sale_date", "product_id"), RUN, run_id),
+            both.submit(wh.write_partition, MOVES_TABLE, _moved_products(wh, run_id, counted_upto), RUN, run_id),
+        ]
+    for write in writes:
+        write.result()
+    sums, moves, run = wh.table(SUMS_TABLE), wh.table(MOVES_TABLE), F.col(RUN)
+    # Every product starts without a category.  So new lines follow all its moves, and earlier ones that of this run.
+    new = sums.filter(run == run_id)
+    unmoved = new.select("sale_date", F.lit(None).cast("string").alias("category"), *MEASURES)
+    changes = unmoved.unionByName(_moved(new, moves.filter(run <= run_id)))
+    changes = changes.unionByName(_moved(sums.filter(run < run_id), moves.filter(run == run_id)))
     wh.write_partition(CHANGES_TABLE, _summed(changes, "sale_date", "category"), RUN, run_id)
 
 
@@ -104,10 +124,10 @@ def update_report(wh: Warehouse, run_id: str) -> None:
 
     Raises ValueError if a later run is counted already.
     """
-    newest = wh.table(CHANGES_TABLE).agg(F.max(RUN)).first()[0] or START
-    if run_id < newest:
-        raise ValueError(f"run {run_id!r} comes before {newest!r}, which the report counts already")
-    _record(wh, run_id, _changed_lines(wh, run_id))
+    counted = [START, *(r[0] for r in wh.table(CHANGES_TABLE).select(RUN).distinct().collect())]
+    if run_id < max(counted):
+        raise ValueError(f"run {run_id!r} comes before {max(counted)!r}, which the report counts already")
+    _record(wh, run_id, _changed_lines(wh, run_id), max(run for run in counted if run < run_id))
 
 
 def stored_report(wh: Warehouse) -> DataFrame:

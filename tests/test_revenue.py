@@ -97,3 +97,20 @@ def test_a_stopped_update_counts_no_line_twice(wh, monkeypatch):
     monkeypatch.setattr(wh, "write_partition", write)
     revenue.update_report(wh, "2024-02-01")
     check(wh)
+
+
+def test_an_update_looks_only_at_products_written_since_the_last_one(wh, monkeypatch):
+    runs = {
+        "2024-02-01": ([product(1, "games"), product(9, "toys")], [line(7, 3, 1), line(8, 1, 9)]),
+        "2024-02-02": ([product(1, None)], [line(9, 3, 1), line(10, 1, 3)]),
+    }
+    for run_id, (products, sales) in runs.items():
+        now = dt.datetime.fromisoformat(run_id)
+        staged = wh.spark.createDataFrame(products, PRODUCT_ROWS)
+        loads.load_dimension(wh, PRODUCTS, staged, now, run_id, "latest", beside=True)
+        loads.load_sales(wh, wh.spark.createDataFrame([(*s, now) for s in sales], STAGED), run_id)
+        with monkeypatch.context() as patch:
+            patch.delattr(loads, "dimension")
+            revenue.update_report(wh, run_id)
+    loads.fold_upserts(wh, PRODUCTS)
+    check(wh)
