@@ -154,9 +154,9 @@ class Items:
                 indexes = []
                 for found in keys(self.words, self.starts[item] + offset, width, walks):
                     order = np.argsort(found)
-                    bits = np.zeros(1 << 20, bool)
-                    bits[found >> np.uint64(44)] = True
-                    indexes.append((bits, found[order], item[order], offset[order]))
+                    bits = np.zeros(_filter_size(len(found)), bool)
+                    bits[_in_filter(found, bits)] = True
+                    indexes.append((bits, found[order], item[order].astype(np.int32), offset[order].astype(np.int32)))
                 self.groups.append((width, apart, walks, indexes))
             low = high
 
@@ -184,7 +184,7 @@ class Items:
                 at = windows[begin : begin + AT_ONCE]
                 merged, size, limit = [np.empty(0, np.int64)], 0, MOST
                 for (bits, known, item, offset), found in zip(indexes, keys(words, at, width, walks)):
-                    maybe = np.flatnonzero(bits[found >> np.uint64(44)])
+                    maybe = np.flatnonzero(bits[_in_filter(found, bits)])
                     first = np.searchsorted(known, found[maybe])
                     times = np.searchsorted(known, found[maybe], side="right") - first
                     upto = np.cumsum(times)
@@ -262,6 +262,16 @@ def _first_met(words: np.ndarray, starts: np.ndarray, windows: np.ndarray, reach
     return new
 
 
+def _filter_size(count: int) -> int:
+    """A power of two with 16 to 32 places for each key, so that a task's many filters grow with the items only."""
+    return 1 << min(20, max(1, count).bit_length() + 4)
+
+
+def _in_filter(found: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Where each key stands in the filter ``bits``: its first binary digits."""
+    return found >> np.uint64(65 - len(bits).bit_length())
+
+
 def _counting(times: np.ndarray) -> np.ndarray:
     """0, 1, ... up to each number of ``times``, one after the other."""
     return np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstar.llm.common import give_back, small_batches, text_slices
+from shelfstar.llm.common import small_batches, text_slices
 
 ORDER = 4
 BITS = 6
@@ -95,13 +95,9 @@ class Model:
     def cross_entropy(self, found: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """For each text and language the mean nats for each symbol."""
         grams = _grams(found, ORDER)
-        place = _places()
-        place[grams] = 1
-        different = np.flatnonzero(place).astype(np.uint32)
-        place[different] = np.arange(len(different))
+        different = np.unique(grams)
         cost = self.nats(different).T.astype(np.float32)
-        at = place[grams]
-        place[different] = 0
+        at = np.searchsorted(different, grams)
         lengths = np.diff(starts)
         out = np.zeros((len(lengths), len(cost)))
         for k, column in enumerate(cost):
@@ -122,19 +118,6 @@ class Model:
         return np.where(none, -1, best), np.where(none, 0.0, score), fits
 
 
-@lru_cache(maxsize=1)
-def _places() -> np.ndarray:
-    """An array with a place for every ORDER-gram, shared by the slices of one task; users leave it all zeros."""
-    return np.zeros(1 << BITS * ORDER, np.int32)
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Text slices; after the last one the worker, which lives on, gives the array of places back."""
-    yield from text_slices(batches)
-    _places.cache_clear()
-    give_back()
-
-
 def _terms(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray, missing: float) -> np.ndarray:
     known, rows = table
     place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
@@ -217,7 +200,7 @@ def learn(samples: DataFrame, kept: float = 0.999) -> Model:
     model = fit(languages, places, rows["gram"].to_numpy().astype(np.uint32), rows["n"].to_numpy())
 
     def measure(batches: Iterator[pa.RecordBatch]):
-        for batch in _slices(batches):
+        for batch in text_slices(batches):
             found, starts = symbols_of(batch["text"])
             lengths = np.diff(starts)
             whole = np.searchsorted(LENGTHS, lengths, side="right") - 1
@@ -253,7 +236,7 @@ def in_known_languages(docs: DataFrame, model: Model) -> DataFrame:
     """The rows of ``docs`` whose text is accepted as one of the model's languages."""
 
     def choose(batches: Iterator[pa.RecordBatch]):
-        for batch in _slices(batches):
+        for batch in text_slices(batches):
             yield batch.filter(pa.array(model.judge(batch["text"])[2]))
 
     return docs.mapInArrow(choose, docs.schema)
@@ -271,7 +254,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     names = pa.array([*model.languages, UNDETERMINED])
 
     def label(batches: Iterator[pa.RecordBatch]):
-        for batch in _slices(batches):
+        for batch in text_slices(batches):
             place, score, fits = model.judge(batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, names.take(pa.array(place % len(names))), pa.array(score), pa.array(fits)],

@@ -108,3 +108,11 @@ def test_a_long_text_of_one_word_needs_little_memory():
     tracemalloc.stop()
     assert found == [(1, 0, 0, 0), (1, 1, 0, 0)]
     assert peak < 300 << 20
+
+
+def test_the_index_of_a_few_items_takes_little_memory():
+    draw = np.random.default_rng(12)
+    sizes = [20, 30, 45, 60]
+    words, starts = draw.integers(1 << 63, size=sum(sizes), dtype=np.uint64), np.cumsum([0, *sizes])
+    items = decontaminate.Items(list(range(len(sizes))), words, starts, 0.2)
+    assert sum(part.nbytes for *_, indexes in items.groups for index in indexes for part in index) < 1 << 20

@@ -19,6 +19,7 @@ import subprocess
 import tarfile
 import textwrap
 import threading
+import tracemalloc
 import typing
 import unittest
 import zipfile
@@ -109,3 +110,14 @@ def test_real_sentences_in_other_languages_are_rejected(spark):
     assert not fits.any(), [t for t, f in zip(FOREIGN, fits) if f]
     _, _, fits = model.judge(pa.array(["All human beings are born free and equal in dignity and rights. They are endowed with reason."]))
     assert fits.all()
+
+
+def test_judging_a_short_text_takes_little_memory():
+    grams = np.array([1, 2, 3], np.uint32)
+    model = language.fit(["en", "fr"], np.array([0, 1, 1]), grams, np.array([3, 2, 1]))
+    model.judge(pa.array(["warm up"]))
+    tracemalloc.start()
+    model.judge(pa.array(["a few words"]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1 << 20
