@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstar.operators.merge import lookup_join
-from shelfstar.session import new_run_folder
+from shelfstar.session import stored
 
 MIN_PHONE_DIGITS = 7
 
@@ -38,13 +38,6 @@ def contact_edges(records: DataFrame) -> DataFrame:
     return email.unionByName(phone).filter(F.col("token").isNotNull()).distinct()
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the session's shared folder, so that nothing behind it is worked out again."""
-    folder = new_run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     """The edges of tokens that several users have, with the smallest user of each token as ``least``."""
     tokens = edges.groupBy("token").agg(F.min("user_id").alias("least"), F.max("user_id").alias("_most"))
@@ -56,7 +49,7 @@ def _followed(pointers: DataFrame) -> DataFrame:
     """``(user_id, label)`` with every pointer followed to its end; each step doubles the way."""
     while True:
         ahead = pointers.select(F.col("user_id").alias("label"), F.col("label").alias("_next"))
-        step = _stored(
+        step = stored(
             lookup_join(pointers, ahead, "label").select(
                 "user_id", F.col("_next").alias("label"), (F.col("_next") < F.col("label")).alias("_moved")
             ),
@@ -69,9 +62,9 @@ def _followed(pointers: DataFrame) -> DataFrame:
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(user_id, person_id) with person_id the smallest user_id of its component."""
-    rounds, edges = [], _stored(edges, "links")
+    rounds, edges = [], stored(edges, "links")
     while True:
-        edges = _stored(_smallest_neighbours(edges), "links")
+        edges = stored(_smallest_neighbours(edges), "links")
         if edges.isEmpty():
             break
         labels = _followed(edges.groupBy("user_id").agg(F.min("least").alias("label")))

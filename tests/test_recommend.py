@@ -58,3 +58,15 @@ def test_small_circles_and_full_baskets(spark):
 def test_no_sales(spark):
     empty = spark.createDataFrame([], "customer_id bigint, product_id bigint, sale_date date")
     assert recommend.recommend_products(empty).count() == 0
+
+
+def test_a_customer_needs_one_row_for_the_lookup(spark):
+    # Made-up purchases of one circle; customer 0 owns the best sellers and has to look further down.
+    pairs = {(c, p) for c in range(1, 40) for p in range(60) if p <= c} | {(0, p) for p in range(25)}
+    ranks = spark.createDataFrame([(1, p + 1, p) for p in range(60)], "circle bigint, rank int, product_id bigint")
+    wanted = spark.createDataFrame([(7, 1, [1, 3]), (8, 1, [20, 21])], "customer_id bigint, circle bigint, free array<int>")
+    near = recommend._from_heads(wanted, ranks, 20).collect()
+    assert [(r["customer_id"], r["own"]) for r in near] == [(7, [0, 2])]
+    assert [r["own"] for r in recommend._from_ranking(wanted, ranks, 20).collect()] == [[19, 20]]
+    got, _ = recommend.recommended(spark.createDataFrame(sorted(pairs), "customer_id bigint, product_id bigint"))
+    assert {r["customer_id"]: r["products"] for r in got.collect()} == plain(pairs, {c for c, _ in pairs})
