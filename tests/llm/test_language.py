@@ -115,7 +115,7 @@ def test_real_sentences_in_other_languages_are_rejected(spark):
 def test_judging_a_short_text_takes_little_memory():
     grams = np.array([1, 2, 3], np.uint32)
     model = language.fit(["en", "fr"], np.array([0, 1, 1]), grams, np.array([3, 2, 1]))
-    model.judge(pa.array(["warm up"]))
+    language.symbols_of(pa.array(["its table is made once"]))
     tracemalloc.start()
     model.judge(pa.array(["a few words"]))
     peak = tracemalloc.get_traced_memory()[1]
