@@ -124,7 +124,7 @@ def update_report(wh: Warehouse, run_id: str) -> None:
 
     Raises ValueError if a later run is counted already.
     """
-    counted = [START, *(r[0] for r in wh.table(CHANGES_TABLE).select(RUN).distinct().collect())]
+    counted = [START, *wh.partitions(CHANGES_TABLE)]
     if run_id < max(counted):
         raise ValueError(f"run {run_id!r} comes before {max(counted)!r}, which the report counts already")
     _record(wh, run_id, _changed_lines(wh, run_id), max(run for run in counted if run < run_id))

@@ -167,3 +167,27 @@ def test_streams_keep_each_others_rows(spark, tmp_path):
         staged.filter(part).coalesce(1).write.parquet(str(tmp_path / name))
         facts.stream_sales_to_fact(wh, str(tmp_path / name), ddl, str(tmp_path / f"checkpoint-{name}"))
     assert {(r.sale_id, r.product_id) for r in loads.fact_table(wh).collect()} == set(EXPECTED_SALES)
+
+
+def test_corrections_replace_all_loads_with_changed_lines_in_one_write(spark, monkeypatch):
+    def line(sale, product, quantity, loaded_at=None):
+        return (sale, None, 0, product, 0, quantity, D("1.00"), None, "csv", loaded_at)
+
+    ddl = SALE_DDL + ", source_loaded_at timestamp_ntz"
+    wh = Warehouse.fresh(spark, "test_corrections")
+    loads.seed_fact(wh, spark.createDataFrame([line(1, 1, 1), line(2, 1, 1)], ddl), "a")
+    for load, sales in (("b", [line(3, 1, 1), line(3, 2, None)]), ("c", [line(4, 1, 1)])):
+        wh.write_partition(loads.FACT_TABLE, spark.createDataFrame(sales, ddl).drop("source_loaded_at"), "load_id", load)
+    wh.publish(loads.BASE_TABLE, spark.createDataFrame([line(5, 1, 1), line(6, 1, 1)], ddl).drop("source_loaded_at"))
+    # Made-up deliveries: one key twice, NULL keys, an unknown key, and a line that says the same as before.
+    late = [line(1, 1, 7, T1), line(1, 1, 8, T2), line(3, 2, 9), line(None, 1, 5), line(3, None, 5), line(99, 1, 5), line(4, 1, 1), line(5, 1, 6)]
+    written = []
+    for method in ("write_partition", "write_partitions"):
+        write = getattr(wh, method)
+        monkeypatch.setattr(wh, method, lambda name, *rest, write=write: written.append(name) or write(name, *rest))
+    for changed in ({(1, 1), (3, 2), (5, 1)}, {(1, 1), (3, 2), (5, 1)}):
+        keys = loads.correct_facts(wh, spark.createDataFrame(late, ddl), "fix", RUN).collect()
+        assert {tuple(k) for k in keys} == changed and len(keys) == 3
+        got = sorted((r.load_id or "", r.sale_id, r.product_id, r.quantity) for r in loads.facts_by_load(wh).collect())
+        assert got == [("", 5, 1, 6), ("", 6, 1, 1), ("a", 1, 1, 8), ("a", 2, 1, 1), ("b", 3, 1, 1), ("b", 3, 2, 9), ("c", 4, 1, 1)]
+    assert written.count(loads.FACT_TABLE) == 1

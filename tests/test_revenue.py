@@ -114,3 +114,14 @@ def test_an_update_looks_only_at_products_written_since_the_last_one(wh, monkeyp
             revenue.update_report(wh, run_id)
     loads.fold_upserts(wh, PRODUCTS)
     check(wh)
+
+
+def test_a_run_that_changed_nothing_is_counted_too(wh):
+    for run_id, sales in (("2024-02-01", [line(7, 3, 1)]), ("2024-02-02 09:00:00", [])):
+        run(wh, run_id, sales=sales)
+        revenue.update_report(wh, run_id)
+    assert sorted(wh.partitions(revenue.CHANGES_TABLE)) == [revenue.START, "2024-02-01", "2024-02-02 09:00:00"]
+    with pytest.raises(ValueError, match="comes before"):
+        revenue.update_report(wh, "2024-02-01")
+    revenue.update_report(wh, "2024-02-02 09:00:00")
+    check(wh)
