@@ -12,7 +12,7 @@ duplicating facts, archives or landing rows.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfstar.operators.merge import insert_if_absent, split_null_keys
-from shelfstar.plans import archive, landing, loads, staging
+from shelfstar.plans import archive, history, landing, loads, staging
 from shelfstar.schemas import ENTITIES, PRODUCTS, SALES, USERS, Entity
 from shelfstar.sinks.warehouse import Warehouse
 
@@ -167,6 +167,16 @@ def _first_deliveries(wh: Warehouse, sales: DataFrame) -> DataFrame:
     return new.withColumn("_first", first).filter("_day = _first").drop("_first").unionByName(bad)
 
 
+def _prices_by_day(wh: Warehouse, staged_by_day: Mapping[str, DataFrame]) -> DataFrame:
+    """``(run_id, product_id, price)``: the prices that each day's sale lines lack, as that day's upsert leaves them."""
+    products, sales = [staged_by_day[e.name].withColumn(history.RUN, F.col("_day").cast("string")) for e in (PRODUCTS, SALES)]
+    prices = history.price_history(history.versions(products, PRODUCTS), loads.dimension(wh, PRODUCTS))
+    asked = history.asked_prices(sales, prices)
+    path = wh.staging_folder("days-prices")
+    asked.write.partitionBy(history.RUN).parquet(path)
+    return wh.spark.read.schema(asked.schema).parquet(path)
+
+
 def backfill(
     wh: Warehouse,
     products: DataFrame,
@@ -179,10 +189,10 @@ def backfill(
     Undated rows belong to the last day of their table.  Each run upserts its products
     and users and then loads its sales, so lines get the prices of their day and later
     days never change them.  The rows are written by day first, without the sale lines
-    that a stored line or an earlier day keeps out, and a run reads only its own.  So a
-    run's work depends on its rows, not on the size of the tables: its upserts are kept
-    beside the dimensions and brought into them after the last run
-    (:func:`shelfstar.plans.loads.dimension` reads both).
+    that a stored line or an earlier day keeps out, and with them the product prices that
+    a day's lines lack, and a run reads only its own.  So a run's work depends on its rows,
+    not on the size of the tables: its upserts are kept beside the dimensions and brought
+    into them after the last run (:func:`shelfstar.plans.loads.dimension` reads both).
 
     Finished days are recorded: called again, it goes on with the first day that is
     not.  ``after_run`` is called with the run id of each day before the day counts as
@@ -191,9 +201,9 @@ def backfill(
     done = {r[0] for r in wh.table(FINISHED_RUNS).collect()} if wh.exists(FINISHED_RUNS) else set()
     staged_by_day, days = {}, set()
     for entity, rows in ((PRODUCTS, products), (USERS, users), (SALES, sales)):
-        last = rows.agg(F.max("source_loaded_at")).first()[0]
+        last, of_table = rows.agg(F.max("source_loaded_at"), F.collect_set(F.to_date("source_loaded_at"))).first()
         dated = rows.withColumn("_day", F.to_date(F.coalesce("source_loaded_at", F.lit(last))))
-        days |= {r[0] for r in dated.select("_day").distinct().collect()}
+        days |= set(of_table)
         if done:
             dated = dated.filter(~F.col("_day").isin(list(done)))
         if entity is SALES:
@@ -201,7 +211,8 @@ def backfill(
         path = wh.staging_folder(f"days-{entity.name}")
         dated.write.partitionBy("_day").parquet(path)
         staged_by_day[entity.name] = wh.spark.read.schema(dated.schema).parquet(path)
-    todo = sorted(days - done - {None})
+    todo = sorted(days - done)
+    prices = _prices_by_day(wh, staged_by_day)
     try:
         for day in todo:
             run_id, run_ts = day.isoformat(), dt.datetime.combine(day, RUN_TIME)
@@ -217,7 +228,8 @@ def backfill(
             for upsert in upserts:
                 upsert.result()
             of_run = loads.facts_by_load(wh).filter(F.col(loads.LOAD_PARTITION) == run_id)
-            loads.load_sales(wh, of_day(SALES), run_id, stored=of_run)
+            of_products = prices.filter(F.col(history.RUN) == run_id).drop(history.RUN)
+            loads.load_sales(wh, of_day(SALES), run_id, stored=of_run, products=of_products)
             if after_run:
                 after_run(run_id)
             wh.write_partition(FINISHED_RUNS, wh.spark.createDataFrame([(day,)], "day date"), "run_id", run_id)

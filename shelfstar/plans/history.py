@@ -129,6 +129,17 @@ def price_history(products: DataFrame, before: DataFrame | None = None) -> DataF
     return rows.groupBy("product_id").agg(F.collect_list(F.struct(RUN, "price")).alias("prices"))
 
 
+def _price_upto_run() -> Column:
+    """The price that a row's run finds among ``prices``: that of the last run up to its own which wrote one."""
+    return F.array_max(F.filter("prices", lambda version: version[RUN] <= F.col(RUN)))["price"]
+
+
+def asked_prices(sales: DataFrame, prices: DataFrame) -> DataFrame:
+    """``(run_id, product_id, price)`` for the products whose price a staged line of the run lacks, once each."""
+    asked = stage_projection(sales, SALES, (RUN,)).filter("unit_price is null").select(RUN, "product_id").distinct()
+    return asked.join(prices, "product_id").select(RUN, "product_id", _price_upto_run().alias("price"))
+
+
 def priced_lines(sales: DataFrame, prices: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Staged lines of all runs with missing prices and totals filled, and ``filled``, the price they were given.
 
@@ -137,8 +148,7 @@ def priced_lines(sales: DataFrame, prices: DataFrame, keep: tuple[str, ...] = ()
     rows, _ = split_null_keys(stage_projection(sales, SALES, (RUN, *keep)), SALES.keys)
     asking = rows.withColumn("_missing_for", F.when(F.col("unit_price").isNull(), F.col("product_id")))
     known = lookup_join(asking, prices.withColumnRenamed("product_id", "_missing_for"), "_missing_for")
-    upto = F.filter("prices", lambda version: version[RUN] <= F.col(RUN))
-    found = known.withColumn("filled", F.array_max(upto)["price"]).drop("_missing_for", "prices")
+    found = known.withColumn("filled", _price_upto_run()).drop("_missing_for", "prices")
     return derive_total(found.withColumn("unit_price", F.coalesce("unit_price", "filled")))
 
 

@@ -108,6 +108,17 @@ def test_a_backfill_rewrites_a_dimension_once_and_can_stop(spark, staged, monkey
     assert _contents(wh) == _contents(expected)
 
 
+def test_a_backfill_reads_the_product_dimension_once_for_all_days(spark, staged, monkeypatch):
+    wh, read, dimension = _warehouse(spark), [], loads.dimension
+    monkeypatch.setattr(loads, "dimension", lambda *args: read.append(args) or dimension(*args))
+    assert len(daily.backfill(wh, *staged.values())) == 4
+    assert len(read) == 1
+    prices = {r["sale_id"]: r["unit_price"] for r in loads.fact_table(wh).collect()}
+    # Lines get the newest price that their day knows; those of an unknown product get none.
+    assert (prices[1], prices[4], prices[5], prices[7]) == (D("1.00"), D("9.00"), D("2.00"), D("9.00"))
+    assert (prices[8], prices[9], prices[12]) == (D("4.00"), D("5.00"), None)
+
+
 @pytest.mark.parametrize("bucket_rows", [1_000_000, 1])
 def test_a_day_taken_back_was_never_there(spark, staged, bucket_rows):
     by_day = {e: history.by_day(rows) for e, rows in staged.items()}
