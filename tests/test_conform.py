@@ -3,6 +3,7 @@
 import pytest
 
 from shelfstar import jobs
+from shelfstar.plans import conform
 from tests import brute
 from tests.conftest import data_root
 
@@ -66,3 +67,22 @@ def test_drift_and_coercion(spark, folder):
     assert {d for d in got_drift if d[0] in ids} == drift
     got_bad = {tuple(r) for r in jobs.coerce_types(spark, source).collect()}
     assert {b for b in got_bad if b[0] in ids} == bad
+
+
+def test_types_are_checked_with_one_parse_of_each_body(spark):
+    # Made-up files; all but the first and the last are left out as a whole.
+    sales = "Sale ID,Quantity,Unit Price,Sale Date,Note\n1,30.0,$5,2024-02-30,x\n2,7,1.5,2024-02-01,\n,,,,\n3,x,1.555\n3,x,1.5,,\n"
+    files = [
+        (1, "sales", 200, sales), (2, "sales", 200, "quantity,Quantity\nx,y\n"), (3, "sales", 200, "a,b\n1,2\n"),
+        (4, None, 200, "quantity\nx\n"), (5, "sales", 200, ""), (6, "sales", 404, sales), (7, "users", 200, None), (8, "users", 200, "age\nold\n"),
+    ]
+    rows = [(number, "landing", entity, status, "csv", body) for number, entity, status, body in files]
+    objects = spark.createDataFrame(rows, "object_id bigint, landing_table string, entity string, http_status int, format string, body string")
+    found = conform.coerce_types(objects)
+    assert {tuple(r) for r in found.collect()} == {
+        (1, "quantity", "int", 3, "30.0"), (1, "unit_price", "decimal(18,2)", 2, "$5"),
+        (1, "sale_date", "date", 1, "2024-02-30"), (8, "age", "int", 1, "old"),
+    }
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(body") == 1
+    for report in (conform.conform_to_table, conform.schema_drift_report):
+        assert {r["object_id"] for r in report(objects).collect()} == {1, 8}
